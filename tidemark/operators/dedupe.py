@@ -34,12 +34,16 @@ def mark_kept(
     """
     eligible = F.lit(True) if eligible is None else eligible
     names = [f"p{i}" for i in range(len(precedence))]
-    best = F.max(F.struct(*[p.alias(n) for p, n in zip(precedence, names)])).alias("best")
+    competes = F.coalesce(eligible, F.lit(False)) & F.col(key).isNotNull()
+    # Ineligible rows contribute null, which max ignores; filtering them out
+    # instead would let the optimizer copy the whole validation expression
+    # into a pushed-down filter.
+    best = F.max(F.when(competes, F.struct(*[p.alias(n) for p, n in zip(precedence, names)]))).alias("best")
     id_fields = names[len(names) - len(row_id) :]
     winners = (
-        df.where(eligible & F.col(key).isNotNull())
-        .groupBy(key)
+        df.groupBy(key)
         .agg(best)
+        .where(F.col("best").isNotNull())
         .select(*[F.col(f"best.{n}").alias(c) for n, c in zip(id_fields, row_id)], F.lit(True).alias("_winner"))
     )
     copies = Window.partitionBy(*row_id).orderBy(*row_id)

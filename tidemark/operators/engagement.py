@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.contracts import SENTINEL
 from tidemark.functions import address_domain, list_items
+from tidemark.functions.times import minutes_between
 
 
 def _happened(c: str):
@@ -87,19 +88,27 @@ def hard_bounce_list(feed: DataFrame) -> DataFrame:
     return hard.groupBy("email").agg(F.count("*").alias("rows"), F.max("source_file").alias("last_file"))
 
 
-def open_delay_quantiles(accepted: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def open_delay_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of send-to-open minutes per campaign.
 
+    ``rows`` carries ``jyv``, ``sent``, ``opened`` and ``use`` (whether the row
+    counts).  Unused rows yield a null delay instead of being filtered, so
+    the optimizer never copies the validation expression into a filter.
     ``percentile_approx`` with ``accuracy`` 10,000 has a rank error of at most
-    1/10,000 of the rows, and merges partial sketches, so one large campaign
+    1/10,000 of the rows and merges partial sketches, so one large campaign
     never needs its delays in one place.
     """
-    delay = F.timestamp_diff("MINUTE", F.col("sent"), F.col("opened")).cast("double")
-    rows = accepted.where(F.col("sent").isNotNull() & F.col("opened").isNotNull() & (F.col("opened") >= F.col("sent")))
-    return rows.groupBy("jyv").agg(
-        F.count("*").alias("rows"),
-        F.percentile_approx(delay, 0.5, accuracy).cast("double").alias("p50"),
-        F.percentile_approx(delay, 0.9, accuracy).cast("double").alias("p90"),
+    counts = F.coalesce(F.col("use"), F.lit(False)) & F.col("sent").isNotNull() & F.col("opened").isNotNull()
+    counts = counts & (F.col("opened") >= F.col("sent"))
+    delay = F.when(counts, minutes_between(F.col("sent"), F.col("opened")))
+    return (
+        rows.groupBy("jyv")
+        .agg(
+            F.count(delay).alias("rows"),
+            F.percentile_approx(delay, 0.5, accuracy).cast("double").alias("p50"),
+            F.percentile_approx(delay, 0.9, accuracy).cast("double").alias("p90"),
+        )
+        .where(F.col("rows") > 0)
     )
 
 

@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import seconds_between
+
 # The daily load runs at noon; a file landed after noon of its business day waits for the next run.
 LOAD_HOUR = 12
 # Longest a load attempt may run, in seconds.
 LOAD_TIME_LIMIT_SECONDS = 900
 
 
-def _seconds_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / 1e6
-
-
 def pending_files(files: DataFrame, runs: DataFrame) -> DataFrame:
     """Files none of whose arrivals has a successful load attempt."""
     attempts = files.select("landing_id", "file_name", "feed", "run_date", "landed_at").join(
@@ -38,7 +36,7 @@ def pending_files(files: DataFrame, runs: DataFrame) -> DataFrame:
 
 def run_notifications(runs: DataFrame, files: DataFrame) -> DataFrame:
     """Final state and duration of each finished attempt, flagging the time limit."""
-    seconds = _seconds_between(F.col("started_at"), F.col("finished_at"))
+    seconds = seconds_between(F.col("started_at"), F.col("finished_at"))
     return (
         runs.where(F.col("status").isNotNull())
         .join(files.select("landing_id", "file_name", "feed"), "landing_id", "left")

@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import seconds_between
+
 # Event types the site and mail trackers emit.
 EVENT_TYPES = ("page_view", "landing", "add_to_cart", "checkout", "purchase", "open", "click", "unsubscribe")
 
@@ -113,7 +115,7 @@ def daily_unique_visitors(hits: DataFrame, rsd: float = 0.01) -> DataFrame:
 def late_arrivals(hits: DataFrame) -> DataFrame:
     """Per event day: hits, late (over an hour), early (before the event) and the worst delay."""
     h = distinct_hits(hits.select("hit_id", "hit_ts", "received_ts"))
-    delay = F.timestamp_diff("MICROSECOND", F.col("hit_ts"), F.col("received_ts")).cast("double") / 1e6
+    delay = seconds_between(F.col("hit_ts"), F.col("received_ts"))
     return h.groupBy(F.to_date("hit_ts").alias("day")).agg(
         F.count("*").alias("hits"),
         F.count_if(F.col("received_ts") > F.col("hit_ts") + F.expr("INTERVAL 1 HOUR")).alias("late"),

@@ -344,9 +344,10 @@ def open_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     those of the raw text, so each date is parsed once more from its
     fixed-width normal form.
     """
-    accepted = prepare_statistics(_feed(spark, root, "mail_feed")).where(F.col("reason").isNull())
-    parts = with_date_parts(accepted.select("jyv", "fecha_envio", "fecha_open"), {"_s": "fecha_envio", "_o": "fecha_open"})
-    rows = parts.select("jyv", coerce_parts(F.col("_s")).alias("sent"), coerce_parts(F.col("_o")).alias("opened"))
+    prepared = prepare_statistics(_feed(spark, root, "mail_feed"))
+    cols = prepared.select("jyv", "fecha_envio", "fecha_open", F.col("reason").isNull().alias("use"))
+    parts = with_date_parts(cols, {"_s": "fecha_envio", "_o": "fecha_open"})
+    rows = parts.select("jyv", "use", coerce_parts(F.col("_s")).alias("sent"), coerce_parts(F.col("_o")).alias("opened"))
     return engagement.open_delay_quantiles(rows)
 
 
