@@ -51,6 +51,7 @@ from tidemark.plans.loads import backup_raw_lines, run_statistics_load, run_visi
 from tidemark.plans.warehouse import Warehouse
 from tidemark.session import new_run_dir, shared_root
 from tidemark.sources import read_table, table_path
+from tidemark.sources.jdbc import Connection, execute, jdbc_scan, jdbc_upsert, key_predicates
 from tidemark.sources.landed import as_feed_rows, parse_landed, schema_drift
 
 
@@ -502,3 +503,37 @@ def visitor_hits_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def shared_ip_clusters(spark: SparkSession, root: str) -> DataFrame:
     shared_root(spark)
     return hits_ops.shared_ip_clusters(_hits(spark, root))
+
+
+# --- relational target -------------------------------------------------------------------
+
+# Column types of the stored visitor table in a relational database.
+VISITOR_SQL_TYPES = {
+    "email": "VARCHAR(255)",
+    "fecha_primera_vista": "VARCHAR(16)",
+    "fecha_ultima_vista": "VARCHAR(16)",
+    "vistas_totales": "BIGINT",
+    "vistas_anio_actual": "BIGINT",
+    "vistas_mes_actual": "BIGINT",
+}
+
+
+def visitor_jdbc_upsert(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Apply the visitor load's changed rows to a database table by key in one transaction.
+
+    Without a URL, an embedded Derby database in a fresh run folder stands in
+    for the target (visible only to this process); the stored table is
+    loaded into it first.  Returns the database table read back.
+    """
+    driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    if url is None:
+        url = "jdbc:derby:" + new_run_dir(spark, "derby") + ";create=true"
+    conn = Connection(url, {"driver": driver})
+    cols = ", ".join(f"{c} {t}" + (" PRIMARY KEY" if c == "email" else "") for c, t in VISITOR_SQL_TYPES.items())
+    execute(spark, conn, [f"CREATE TABLE VISITOR ({cols})"])
+    feed, stored = _visitor_inputs(spark, root)
+    jdbc_upsert(stored, conn, "VISITOR", "email", VISITOR_SQL_TYPES)
+    changes = visitor_changes(batches.visitor_kept(batches.visitor_batch(feed)), stored).drop("change")
+    jdbc_upsert(changes, conn, "VISITOR", "email", VISITOR_SQL_TYPES)
+    table = jdbc_scan(spark, conn, "VISITOR", key_predicates("email"))
+    return table.select(*[table[c.upper()].alias(c) for c in VISITOR_SQL_TYPES])
