@@ -537,3 +537,14 @@ def visitor_jdbc_upsert(spark: SparkSession, root: str, url: str | None = None)
     jdbc_upsert(changes, conn, "VISITOR", "email", VISITOR_SQL_TYPES)
     table = jdbc_scan(spark, conn, "VISITOR", key_predicates("email"))
     return table.select(*[table[c.upper()].alias(c) for c in VISITOR_SQL_TYPES])
+
+
+def daily_scheduled_run(spark: SparkSession, root: str) -> DataFrame:
+    """The noon run after the latest arrival: back up, load both feeds, log errors, record states."""
+    from tidemark.plans.daily import next_noon, scheduled_run
+
+    lines, files = _landed(spark, root)
+    runs = read_table(spark, root, "load_runs")
+    latest = files.agg(F.max("landed_at").alias("t")).first()["t"]
+    wh = _warehouse(spark, root)
+    return scheduled_run(wh, lines, files, runs, next_noon(latest))

@@ -27,6 +27,9 @@ from tidemark.plans import batches
 from tidemark.plans.warehouse import Warehouse
 
 
+BACKUP_SCHEMA = "file_name string, line_no bigint, line string, run_date date"
+
+
 @dataclass
 class LoadResult:
     feed: str
@@ -98,4 +101,4 @@ def backup_raw_lines(wh: Warehouse, lines: DataFrame, files: DataFrame) -> DataF
     except Exception:
         pass
     rows.write.mode("append").partitionBy("run_date").parquet(dest)
-    return wh.spark.read.parquet(dest).select("run_date", "file_name", "line_no", "line")
+    return wh.spark.read.schema(BACKUP_SCHEMA).parquet(dest).select("run_date", "file_name", "line_no", "line")
