@@ -28,7 +28,12 @@ ALLOWED_LATENESS_HOURS = 2
 
 
 def read_hits(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(HIT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    return (
+        spark.readStream.schema(HIT_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("recursiveFileLookup", "true")
+        .parquet(source)
+    )
 
 
 def arrival_clock(ts):

@@ -75,6 +75,7 @@ def incremental_ingest(
     stream = (
         spark.readStream.schema(feed_row_schema(contract))
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("recursiveFileLookup", "true")
         .parquet(landing)
     )
     query = (
