@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.contracts import SENTINEL
 
 DATE_PATTERN = r"^([0-9]{1,2}| [1-9])/([0-9]{1,2})/([0-9]{4})[ \t\n\x0B\f\r]+([0-9]{1,2}):([0-9]{1,2})\z"
+SEPARATORS = r"[/: \t\n\x0B\f\r]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,9 +35,11 @@ def date_parts(c: Column | str) -> Column:
     """
     c = _col(c)
     matched = F.coalesce(c.rlike(DATE_PATTERN), F.lit(False))
-    packed = F.split(F.regexp_replace(c, DATE_PATTERN, "$1/$2/$3/$4/$5"), "/")
+    # Text of the date shape splits into exactly five digit runs once the
+    # optional leading space of the day is dropped.
+    packed = F.split(F.ltrim(c), SEPARATORS)
     names = ("day", "month", "year", "hour", "minute")
-    fields = [F.trim(F.try_element_at(packed, F.lit(i + 1))).try_cast("int").alias(n) for i, n in enumerate(names)]
+    fields = [F.try_element_at(packed, F.lit(i + 1)).try_cast("int").alias(n) for i, n in enumerate(names)]
     return F.when(matched, F.struct(*fields))
 
 

@@ -188,10 +188,10 @@ def statistics_rejects(spark: SparkSession, root: str) -> DataFrame:
 def _warehouse(spark: SparkSession, root: str, with_store: bool = True) -> Warehouse:
     """A fresh warehouse under the shared checkpoint folder, started from the input tables."""
     wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    tables = {"errors": table_path(root, "error_log")}
     if with_store:
-        wh.register("visitor", table_path(root, "visitor_store"))
-        wh.register("statistics", table_path(root, "mail_store"))
-    wh.register_error_log(table_path(root, "error_log"))
+        tables.update({"visitor": table_path(root, "visitor_store"), "statistics": table_path(root, "mail_store")})
+    wh.register_many(tables)
     return wh
 
 

@@ -36,6 +36,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._ledger: list | None = None
 
     # -- paths -------------------------------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -46,23 +47,43 @@ class Warehouse:
         return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
     # -- ledger --------------------------------------------------------------------------
+    def _all_ledger_rows(self) -> list:
+        """Ledger rows (one per committed batch: small), read once and kept in step with commits."""
+        if self._ledger is None:
+            try:
+                self._ledger = self.spark.read.parquet(self.path("ledger")).collect()
+            except Exception:
+                self._ledger = []
+        return self._ledger
+
     def _ledger_rows(self, feed: str) -> list:
-        try:
-            df = self.spark.read.parquet(self.path("ledger"))
-        except Exception:
-            return []
-        return df.where(F.col("feed") == feed).orderBy("committed_at", "run_id").collect()
+        rows = [r for r in self._all_ledger_rows() if r["feed"] == feed]
+        return sorted(rows, key=lambda r: (r["committed_at"], r["run_id"]))
+
+    def _commit_rows(self, rows: list[tuple]) -> None:
+        df = self.spark.createDataFrame(rows, LEDGER_SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(self.path("ledger"))
+        self._all_ledger_rows().extend(df.collect())
 
     def commit(self, feed: str, batch_id: str, run_id: str, path: str, mode: str) -> None:
         """Record one applied batch; ``mode`` is ``snapshot`` (replaces) or ``append`` (adds a part)."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = [(feed, batch_id, run_id, path, mode, now)]
-        self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("ledger"))
+        self._commit_rows([(feed, batch_id, run_id, path, mode, now)])
 
     def register(self, feed: str, path: str) -> None:
         """Start a feed's table from an existing Parquet table (read in place, never rewritten)."""
-        if not self._ledger_rows(feed):
-            self.commit(feed, f"initial:{path}", "initial", path, "snapshot")
+        self.register_many({feed: path})
+
+    def register_many(self, tables: dict[str, str]) -> None:
+        """Register several starting tables with one ledger write."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [
+            (feed, f"initial:{path}", "initial", path, "snapshot", now)
+            for feed, path in tables.items()
+            if not self._ledger_rows(feed)
+        ]
+        if rows:
+            self._commit_rows(rows)
 
     def applied(self, feed: str, batch_id: str) -> bool:
         return any(r["batch_id"] == batch_id for r in self._ledger_rows(feed))
