@@ -165,3 +165,18 @@ def test_statistics_warehouse_load(spark, scratch):
     result = run_statistics_load(wh, feed)
     assert result.table.count() == 1
     assert run_statistics_load(wh, feed).table.count() == 1
+
+
+def test_broadcast_and_shuffle_merges_agree(spark, data_dir):
+    import os
+
+    from tidemark.operators.merge import new_records
+    from tidemark.sources import read_table
+
+    root = os.path.join(data_dir, "sf0.001")
+    kept = batches.visitor_kept(batches.visitor_batch(read_table(spark, root, "visit_feed")))
+    store = read_table(spark, root, "visitor_store")
+    assert _rows(upsert_visitors(kept, store, small_batch=True)) == _rows(upsert_visitors(kept, store))
+    skept = batches.statistics_kept(batches.statistics_batch(read_table(spark, root, "mail_feed")))
+    sstore = read_table(spark, root, "mail_store")
+    assert _rows(new_records(skept, sstore, small_batch=True)) == _rows(new_records(skept, sstore))

@@ -48,10 +48,32 @@ def _visitor_values(merge: str) -> dict[str, Column]:
     return out
 
 
-def upsert_visitors(kept: DataFrame, stored: DataFrame, merge: str = "design") -> DataFrame:
-    """The next visitor table: untouched stored rows, merged matches and inserted new keys."""
+def upsert_visitors(kept: DataFrame, stored: DataFrame, merge: str = "design", small_batch: bool = False) -> DataFrame:
+    """The next visitor table: untouched stored rows, merged matches and inserted new keys.
+
+    By default one full outer join (both sides shuffled on the key).  With
+    ``small_batch`` - for callers that have counted the batch against a
+    broadcast bound - the batch is broadcast instead and the stored table is
+    never shuffled: stored rows split into untouched (anti join) and matched
+    (inner join) on executors that already hold them, and only the batch's
+    new keys are added.
+    """
     values = _visitor_values(merge)
-    return _sides(kept, stored, "email", "full_outer").select(*[v.alias(n) for n, v in values.items()])
+    if not small_batch:
+        return _sides(kept, stored, "email", "full_outer").select(*[v.alias(n) for n, v in values.items()])
+    batch = F.broadcast(kept)
+    untouched = stored.join(F.broadcast(kept.select("email")), "email", "left_anti")
+    matched = batch.alias("k").join(stored.alias("s"), F.col("k.email") == F.col("s.email"), "inner").select(
+        *[v.alias(n) for n, v in values.items()]
+    )
+    inserted = kept.join(stored_keys_in(stored, kept, small_batch=True), "email", "left_anti")
+    return untouched.unionByName(matched).unionByName(inserted.select(*stored.columns))
+
+
+def stored_keys_in(stored: DataFrame, kept: DataFrame, key: str = "email", small_batch: bool = False) -> DataFrame:
+    """Stored keys that occur in the batch (at most the batch's size)."""
+    keys = kept.select(key)
+    return stored.select(key).join(F.broadcast(keys) if small_batch else keys, key, "left_semi")
 
 
 def visitor_changes(kept: DataFrame, stored: DataFrame, merge: str = "design") -> DataFrame:
@@ -61,8 +83,14 @@ def visitor_changes(kept: DataFrame, stored: DataFrame, merge: str = "design") -
     return _sides(kept, stored, "email", "left").select(*[v.alias(n) for n, v in values.items()], change.alias("change"))
 
 
-def new_records(kept: DataFrame, stored: DataFrame, key: str = "email") -> DataFrame:
-    """Batch rows whose key is not stored yet; a stored key is never updated."""
+def new_records(kept: DataFrame, stored: DataFrame, key: str = "email", small_batch: bool = False) -> DataFrame:
+    """Batch rows whose key is not stored yet; a stored key is never updated.
+
+    With ``small_batch`` the stored keys are first cut down to those in the
+    (broadcast) batch, so the stored table is scanned but not shuffled.
+    """
+    if small_batch:
+        return kept.join(stored_keys_in(stored, kept, key, small_batch=True), key, "left_anti")
     return kept.join(stored.select(key), key, "left_anti")
 
 

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.contracts import STATISTICS, VISITOR
+from tidemark.contracts import STATISTICS, VISITOR, FeedContract
 from tidemark.operators.merge import new_records, upsert_visitors
 from tidemark.plans import batches
 from tidemark.plans.warehouse import Warehouse
@@ -45,6 +45,25 @@ def batch_id_of(feed: DataFrame, feed_name: str) -> str:
     return f"{feed_name}:" + ",".join(names)
 
 
+# Largest kept batch, in bytes, that is broadcast to the stored table's executors.
+BROADCAST_BATCH_BYTES = 256 * 1024 * 1024
+
+
+def max_row_bytes(contract: FeedContract) -> int:
+    """Upper bound of one stored row's size: every text at its width, 4 bytes per character."""
+    size = 64
+    for c in contract.columns:
+        t = contract.stored_types.get(c)
+        size += 8 if t is not None else 4 * contract.widths.get(c, 16)
+    return size
+
+
+def _fits_broadcast(staged: DataFrame, contract: FeedContract) -> bool:
+    """Count the staged batch's kept rows (reading at most the bound plus one) against the byte bound."""
+    limit = BROADCAST_BATCH_BYTES // max_row_bytes(contract)
+    return staged.where(F.col("kept")).limit(limit + 1).count() <= limit
+
+
 def _stage(wh: Warehouse, batch: DataFrame, run_id: str) -> DataFrame:
     path = wh.path("staging", run_id)
     batch.write.mode("errorifexists").parquet(path)
@@ -64,7 +83,7 @@ def run_visitor_load(
     wh.append_errors(batches.visitor_errors(staged), run_id)
     kept = batches.visitor_kept(staged)
     out = wh.path("tables", "visitor", run_id)
-    upsert_visitors(kept, stored, merge).write.parquet(out)
+    upsert_visitors(kept, stored, merge, small_batch=_fits_broadcast(staged, VISITOR)).write.parquet(out)
     wh.record_totals(batches.control_totals(staged, stored, "visitor"), run_id)
     wh.commit("visitor", batch_id, run_id, out, "snapshot")
     return LoadResult("visitor", batch_id, run_id, True, wh.table("visitor", VISITOR.stored_schema))
@@ -80,7 +99,7 @@ def run_statistics_load(wh: Warehouse, feed: DataFrame, batch_id: str | None = N
     staged = _stage(wh, batches.statistics_batch(feed), run_id)
     wh.append_errors(batches.statistics_errors(staged), run_id)
     out = wh.path("tables", "statistics", run_id)
-    new_records(batches.statistics_kept(staged), stored).write.parquet(out)
+    new_records(batches.statistics_kept(staged), stored, small_batch=_fits_broadcast(staged, STATISTICS)).write.parquet(out)
     wh.record_totals(batches.control_totals(staged, stored, "statistics"), run_id)
     wh.commit("statistics", batch_id, run_id, out, "append")
     return LoadResult("statistics", batch_id, run_id, True, wh.table("statistics", STATISTICS.stored_schema))
