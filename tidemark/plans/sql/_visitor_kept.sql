@@ -1,46 +1,22 @@
--- (fragment) accepted, deduplicated visitor feed rows in stored shape
-f AS (
-  SELECT *,
-    COALESCE(regexp_matches(email, '^[^@]+@[^@]+\.[^@]+'), false) AND length(email) <= 255 AS accepted
-  FROM visit_feed
-),
-d AS (
-  SELECT DISTINCT raw FROM (
-    SELECT fecha_primera_vista AS raw FROM visit_feed UNION ALL SELECT fecha_ultima_vista FROM visit_feed)
-),
-dp AS (
-  SELECT raw,
-    TRY_CAST(trim(regexp_extract(raw, '^([0-9]{1,2}| [1-9])/([0-9]{1,2})/([0-9]{4})[ \t\n\v\f\r]+([0-9]{1,2}):([0-9]{1,2})$', 1)) AS INT) AS dd,
-    TRY_CAST(regexp_extract(raw, '^([0-9]{1,2}| [1-9])/([0-9]{1,2})/([0-9]{4})[ \t\n\v\f\r]+([0-9]{1,2}):([0-9]{1,2})$', 2) AS INT) AS mm,
-    TRY_CAST(regexp_extract(raw, '^([0-9]{1,2}| [1-9])/([0-9]{1,2})/([0-9]{4})[ \t\n\v\f\r]+([0-9]{1,2}):([0-9]{1,2})$', 3) AS INT) AS yy,
-    TRY_CAST(regexp_extract(raw, '^([0-9]{1,2}| [1-9])/([0-9]{1,2})/([0-9]{4})[ \t\n\v\f\r]+([0-9]{1,2}):([0-9]{1,2})$', 4) AS INT) AS hh,
-    TRY_CAST(regexp_extract(raw, '^([0-9]{1,2}| [1-9])/([0-9]{1,2})/([0-9]{4})[ \t\n\v\f\r]+([0-9]{1,2}):([0-9]{1,2})$', 5) AS INT) AS mi
-  FROM d
-),
-dn AS (
-  SELECT raw,
-    CASE WHEN yy BETWEEN 1 AND 9999 AND mm BETWEEN 1 AND 12 AND dd >= 1
-          AND dd <= day(last_day(make_date(yy, mm, 1))) AND hh BETWEEN 0 AND 23 AND mi BETWEEN 0 AND 59
-         THEN printf('%02d/%02d/%04d %02d:%02d', dd, mm, yy, hh, mi) ELSE '01/01/1000 00:00' END AS norm
-  FROM dp
-),
-a AS (
-  SELECT f.email, f.source_file, f.line_no,
-    COALESCE(n1.norm, '01/01/1000 00:00') AS first_v, COALESCE(n2.norm, '01/01/1000 00:00') AS last_v,
+-- (fragment) vb: visitor feed rows with normalised values, reason and kept flag; k: kept rows (needs {dates})
+vf AS (
+  SELECT f.*, n1.norm AS first_v, n2.norm AS last_v,
     COALESCE(CASE WHEN regexp_matches(f.vistas_totales, '^ *[+-]?[0-9]+ *$') THEN TRY_CAST(trim(f.vistas_totales) AS BIGINT) END, 0) AS c_tot,
     COALESCE(CASE WHEN regexp_matches(f.vistas_anio_actual, '^ *[+-]?[0-9]+ *$') THEN TRY_CAST(trim(f.vistas_anio_actual) AS BIGINT) END, 0) AS c_year,
-    COALESCE(CASE WHEN regexp_matches(f.vistas_mes_actual, '^ *[+-]?[0-9]+ *$') THEN TRY_CAST(trim(f.vistas_mes_actual) AS BIGINT) END, 0) AS c_month
-  FROM f
-  LEFT JOIN dn n1 ON n1.raw = f.fecha_primera_vista
-  LEFT JOIN dn n2 ON n2.raw = f.fecha_ultima_vista
-  WHERE f.accepted
+    COALESCE(CASE WHEN regexp_matches(f.vistas_mes_actual, '^ *[+-]?[0-9]+ *$') THEN TRY_CAST(trim(f.vistas_mes_actual) AS BIGINT) END, 0) AS c_month,
+    CASE WHEN NOT COALESCE(regexp_matches(f.email, '^[^@]+@[^@]+\.[^@]+'), false) THEN 'bad_address'
+         WHEN length(f.email) > 255 THEN 'too_long' END AS pre_reason,
+    row_number() OVER (PARTITION BY f.source_file, f.line_no) AS occ
+  FROM visit_feed f
+  LEFT JOIN dn n1 ON n1.raw IS NOT DISTINCT FROM f.fecha_primera_vista
+  LEFT JOIN dn n2 ON n2.raw IS NOT DISTINCT FROM f.fecha_ultima_vista
+),
+vb AS (
+  SELECT *, COALESCE(pre_reason, CASE WHEN NOT kept THEN 'duplicate_key' END) AS reason FROM (
+    SELECT *, pre_reason IS NULL AND row_number() OVER (
+      PARTITION BY email, pre_reason IS NULL
+      ORDER BY CASE WHEN last_v = '01/01/1000 00:00' THEN 0 ELSE 1 END DESC, ts_last DESC NULLS LAST,
+               source_file DESC, line_no DESC, occ) = 1 AS kept
+    FROM (SELECT vf.*, n.ts AS ts_last FROM vf LEFT JOIN dn n ON n.raw IS NOT DISTINCT FROM vf.fecha_ultima_vista))
 ),
-k AS (
-  SELECT * FROM (
-    SELECT a.*, row_number() OVER (
-      PARTITION BY email
-      ORDER BY CASE WHEN last_v = '01/01/1000 00:00' THEN 0 ELSE 1 END DESC,
-               substr(last_v, 7, 4) || substr(last_v, 4, 2) || substr(last_v, 1, 2) || substr(last_v, 12, 2) || substr(last_v, 15, 2) DESC,
-               source_file DESC, line_no DESC) AS rn
-    FROM a) WHERE rn = 1
-)
+k AS (SELECT * FROM vb WHERE kept)
