@@ -113,7 +113,7 @@ def backup_raw_lines(wh: Warehouse, lines: DataFrame, files: DataFrame) -> DataF
     """
     dest = wh.path("backup")
     run_dates = files.select("file_name", "run_date").distinct()
-    rows = lines.join(run_dates, "file_name").select("run_date", "file_name", "line_no", "line")
+    rows = lines.join(run_dates, "file_name", "left").select("run_date", "file_name", "line_no", "line")
     try:
         done = wh.spark.read.parquet(dest).select("file_name").distinct()
         rows = rows.join(done, "file_name", "left_anti")
