@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import seconds_between
+from tidemark.operators.util import broadcast_if_small
 
 # Event types the site and mail trackers emit.
 EVENT_TYPES = ("page_view", "landing", "add_to_cart", "checkout", "purchase", "open", "click", "unsubscribe")
@@ -105,11 +106,29 @@ def visit_sessions(hits: DataFrame) -> DataFrame:
     )
 
 
-def daily_unique_visitors(hits: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact distinct hits and approximate distinct addresses (HyperLogLog++) per day."""
-    return hits.groupBy(F.to_date("hit_ts").alias("day")).agg(
+def daily_unique_visitors(hits: DataFrame, rsd: float = 0.005, exact_below: int = 1000) -> DataFrame:
+    """Exact distinct hits and approximately distinct addresses per day.
+
+    Addresses are counted with HyperLogLog++ sketches (``rsd`` 0.5%, merged
+    from partial sketches, so no day is gathered in one task).  A sketch's
+    error is relative only in expectation; on days whose estimate is below
+    ``exact_below`` a single hash collision can already exceed a few percent,
+    so those (small, by definition cheap) days are recounted exactly.
+    """
+    day = F.to_date("hit_ts").alias("day")
+    approx = hits.groupBy(day).agg(
         F.count_distinct("hit_id").alias("hits"), F.approx_count_distinct("email", rsd).alias("visitors")
     )
+    small = broadcast_if_small(approx.where(F.col("visitors") < exact_below).select("day"))
+    exact = (
+        hits.withColumn("day", F.to_date("hit_ts"))
+        .join(small, "day", "left_semi")
+        .groupBy("day")
+        .agg(F.count_distinct("email").alias("exact"))
+    )
+    return approx.join(exact, "day", "left").select(
+        "day", "hits", F.coalesce(F.col("exact"), F.col("visitors")).alias("visitors")
+    )
 
 
 def late_arrivals(hits: DataFrame) -> DataFrame:
