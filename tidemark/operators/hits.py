@@ -116,9 +116,10 @@ def daily_unique_visitors(hits: DataFrame, rsd: float = 0.005, exact_below: int
     so those (small, by definition cheap) days are recounted exactly.
     """
     day = F.to_date("hit_ts").alias("day")
-    approx = hits.groupBy(day).agg(
-        F.count_distinct("hit_id").alias("hits"), F.approx_count_distinct("email", rsd).alias("visitors")
-    )
+    # Hits are deduplicated first so both counts are plain aggregates: mixing a
+    # DISTINCT aggregate with a sketch would give every (day, hit) group its own sketch.
+    unique = distinct_hits(hits.select("hit_id", "email", "hit_ts"))
+    approx = unique.groupBy(day).agg(F.count("*").alias("hits"), F.approx_count_distinct("email", rsd).alias("visitors"))
     small = broadcast_if_small(approx.where(F.col("visitors") < exact_below).select("day"))
     exact = (
         hits.withColumn("day", F.to_date("hit_ts"))
