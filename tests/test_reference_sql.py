@@ -38,5 +38,6 @@ def tables(request, data_dir):
 def test_job_matches_reference_sql(spark, tables, name):
     root, con = tables
     df = getattr(jobs, name)(spark, root)
-    want = con.execute(f"SELECT {', '.join(df.columns)} FROM ({reference_sql(name)})").fetchall()
+    cols = ", ".join(f'"{c}"' for c in df.columns)
+    want = con.execute(f"SELECT {cols} FROM ({reference_sql(name)})").fetchall()
     assert _rows(df.collect()) == _rows(want)
