@@ -24,8 +24,14 @@ SESSION_GAP = "INTERVAL 30 MINUTES"
 
 
 def distinct_hits(hits: DataFrame) -> DataFrame:
-    """One row per ``hit_id`` (copies carry identical values)."""
-    return hits.dropDuplicates(["hit_id"])
+    """One row per ``hit_id``.
+
+    Re-delivered copies carry identical values, so removing duplicate rows
+    over the selected columns is the same as keeping one row per id - and it
+    plans as a hash aggregate on the row itself, where keeping the first row
+    per id would need a sort-based aggregate of the text columns.
+    """
+    return hits.distinct()
 
 
 def minute_text(ts: Column) -> Column:
@@ -77,32 +83,42 @@ def event_type_pivot(hits: DataFrame) -> DataFrame:
 def visit_sessions(hits: DataFrame) -> DataFrame:
     """Sessions per address: a new one starts after more than 30 minutes without a hit.
 
-    1. Within each (address, hour) slice, hits are ordered and cut at gaps.
-    2. The slice-local sessions (far fewer rows than hits) are ordered per
-       address and merged across slice borders by the same gap rule.
-    3. Hits take their merged session's start, and sessions are counted
-       (distinct pages as a two-level aggregate).
+    1. Within each (address, hour) slice, hits are ordered and cut at gaps
+       into slice-local pieces, and reduced to one row per piece and page.
+    2. The pieces (far fewer rows than hits) are ordered per address and
+       merged across slice borders by the same gap rule, giving each piece
+       its session start.
+    3. The piece-page rows take their session's start and are summed; the
+       distinct pages are counted as a two-level aggregate.
+
+    The hits are read, deduplicated and windowed once; both later steps read
+    the checkpointed piece-page aggregate.
     """
     gap = F.expr(SESSION_GAP)
     h = distinct_hits(hits.select("hit_id", "email", "hit_ts", "page")).where(F.col("email").isNotNull())
     h = h.withColumns({"_day": F.to_date("hit_ts"), "_hour": F.hour("hit_ts")})
-    slice_key = ["email", "_day", "_hour"]
-    w = Window.partitionBy(*slice_key).orderBy("hit_ts", "hit_id")
+    piece_key = ["email", "_day", "_hour", "_local"]
+    w = Window.partitionBy("email", "_day", "_hour").orderBy("hit_ts", "hit_id")
     prev = F.lag("hit_ts").over(w)
     cut = F.when(prev.isNull() | (F.col("hit_ts") > prev + gap), 1).otherwise(0)
     local = h.withColumn("_cut", cut).withColumn("_local", F.sum("_cut").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = local.groupBy(*slice_key, "_local").agg(F.min("hit_ts").alias("_start"), F.max("hit_ts").alias("_end"))
+    # Checkpointed: both later steps read it, and the hits are windowed only once.
+    piece_pages = (
+        local.groupBy(*piece_key, "page")
+        .agg(F.min("hit_ts").alias("_first"), F.max("hit_ts").alias("_last"), F.count("*").alias("_hits"))
+        .checkpoint()
+    )
+    pieces = piece_pages.groupBy(*piece_key).agg(F.min("_first").alias("_start"), F.max("_last").alias("_end"))
     w2 = Window.partitionBy("email").orderBy("_start")
     prev_end = F.max("_end").over(w2.rowsBetween(Window.unboundedPreceding, -1))
     starts_new = F.when(prev_end.isNull() | (F.col("_start") > prev_end + gap), F.col("_start"))
-    merged = pieces.withColumn("_new", starts_new).withColumn(
-        "session_start", F.max("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0))
+    mapping = pieces.withColumn("_new", starts_new).select(
+        *piece_key, F.max("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)).alias("session_start")
     )
-    mapping = merged.select(*slice_key, "_local", "session_start")
     return (
-        local.join(mapping, [*slice_key, "_local"])
+        piece_pages.join(mapping, piece_key)
         .groupBy("email", "session_start")
-        .agg(F.max("hit_ts").alias("session_end"), F.count("*").alias("hits"), F.count_distinct("page").alias("pages"))
+        .agg(F.max("_last").alias("session_end"), F.sum("_hits").alias("hits"), F.count_distinct("page").alias("pages"))
     )
 
 

@@ -480,6 +480,7 @@ def event_type_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def visit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    shared_root(spark)
     return hits_ops.visit_sessions(_hits(spark, root))
 
 
