@@ -29,20 +29,28 @@ def _finish(marked: DataFrame) -> DataFrame:
     return marked.withColumn("reason", reason)
 
 
-def visitor_batch(feed: DataFrame) -> DataFrame:
-    """Visitor feed rows marked kept or rejected; latest last visit wins per address."""
-    prepared = prepare_visitors(feed)
+def mark_visitors(prepared: DataFrame) -> DataFrame:
+    """Mark prepared visitor rows kept or rejected; latest last visit wins per address."""
     precedence = [date_sort_key(F.col("fecha_ultima_vista")), F.col("source_file"), F.col("line_no")]
     return _finish(mark_kept(prepared, "email", precedence, eligible=F.col("reason").isNull()))
 
 
-def statistics_batch(feed: DataFrame) -> DataFrame:
-    """Engagement feed rows marked kept or rejected; latest open date wins per address."""
-    prepared = prepare_statistics(feed)
+def mark_statistics(prepared: DataFrame) -> DataFrame:
+    """Mark prepared engagement rows kept or rejected; latest open date wins per address."""
     precedence = [date_sort_key(F.col("fecha_open")), F.col("source_file"), F.col("line_no")]
     return _finish(mark_kept(prepared, "email", precedence, eligible=F.col("reason").isNull()))
 
 
+def visitor_batch(feed: DataFrame) -> DataFrame:
+    """Visitor feed rows marked kept or rejected; latest last visit wins per address."""
+    return mark_visitors(prepare_visitors(feed))
+
+
+def statistics_batch(feed: DataFrame) -> DataFrame:
+    """Engagement feed rows marked kept or rejected; latest open date wins per address."""
+    return mark_statistics(prepare_statistics(feed))
+
+
 def visitor_kept(batch: DataFrame) -> DataFrame:
     return visitor_stored_shape(batch.where(F.col("kept")))
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.contracts import STATISTICS, VISITOR, FeedContract
 from tidemark.operators.merge import new_records, upsert_visitors
+from tidemark.operators.validate import prepare_statistics, prepare_visitors
 from tidemark.plans import batches
 from tidemark.plans.warehouse import Warehouse
 
@@ -64,12 +65,23 @@ def _fits_broadcast(staged: DataFrame, contract: FeedContract) -> bool:
     return staged.where(F.col("kept")).limit(limit + 1).count() <= limit
 
 
-def _stage(wh: Warehouse, batch: DataFrame, run_id: str) -> DataFrame:
-    path = wh.path("staging", run_id)
-    batch.write.mode("errorifexists").parquet(path)
+def _stage(wh: Warehouse, frame: DataFrame, run_id: str, name: str) -> DataFrame:
+    path = wh.path("staging", run_id, name)
+    frame.write.mode("errorifexists").parquet(path)
     return wh.spark.read.parquet(path)
 
 
+def _staged_batch(wh: Warehouse, feed: DataFrame, run_id: str, prepare, mark) -> DataFrame:
+    """Validate once into staging, then mark kept rows from the staged copy.
+
+    Marking reads the validated rows twice (the per-address winners and the
+    rows themselves); staging them first means the validation expressions
+    run once per feed row.
+    """
+    prepared = _stage(wh, prepare(feed), run_id, "prepared")
+    return _stage(wh, mark(prepared), run_id, "batch")
+
+
 def run_visitor_load(
     wh: Warehouse, feed: DataFrame, batch_id: str | None = None, merge: str = "design"
 ) -> LoadResult:
@@ -79,7 +91,7 @@ def run_visitor_load(
         return LoadResult("visitor", batch_id, "", False, wh.table("visitor", VISITOR.stored_schema))
     run_id = wh.new_run_id()
     stored = wh.table("visitor", VISITOR.stored_schema)
-    staged = _stage(wh, batches.visitor_batch(feed), run_id)
+    staged = _staged_batch(wh, feed, run_id, prepare_visitors, batches.mark_visitors)
     wh.append_errors(batches.visitor_errors(staged), run_id)
     kept = batches.visitor_kept(staged)
     out = wh.path("tables", "visitor", run_id)
@@ -96,7 +108,7 @@ def run_statistics_load(wh: Warehouse, feed: DataFrame, batch_id: str | None = N
         return LoadResult("statistics", batch_id, "", False, wh.table("statistics", STATISTICS.stored_schema))
     run_id = wh.new_run_id()
     stored = wh.table("statistics", STATISTICS.stored_schema)
-    staged = _stage(wh, batches.statistics_batch(feed), run_id)
+    staged = _staged_batch(wh, feed, run_id, prepare_statistics, batches.mark_statistics)
     wh.append_errors(batches.statistics_errors(staged), run_id)
     out = wh.path("tables", "statistics", run_id)
     new_records(batches.statistics_kept(staged), stored, small_batch=_fits_broadcast(staged, STATISTICS)).write.parquet(out)

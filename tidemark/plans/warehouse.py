@@ -22,7 +22,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.contracts import ERROR_LOG_SCHEMA
@@ -63,7 +63,8 @@ class Warehouse:
     def _commit_rows(self, rows: list[tuple]) -> None:
         df = self.spark.createDataFrame(rows, LEDGER_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self.path("ledger"))
-        self._all_ledger_rows().extend(df.collect())
+        names = [f.split()[0] for f in LEDGER_SCHEMA.split(", ")]
+        self._all_ledger_rows().extend(Row(**dict(zip(names, r))) for r in rows)
 
     def commit(self, feed: str, batch_id: str, run_id: str, path: str, mode: str) -> None:
         """Record one applied batch; ``mode`` is ``snapshot`` (replaces) or ``append`` (adds a part)."""
