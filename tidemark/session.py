@@ -28,11 +28,14 @@ def build_session(master: str = "local[*]", app_name: str = "tidemark", **conf:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a folder under the system
-    temporary directory is set as the checkpoint directory.
+    Checkpoints and run tables must live where every executor can read them.
+    A local session without the setting gets a folder under the system
+    temporary directory; a cluster session without it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), "tidemark-checkpoints")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
