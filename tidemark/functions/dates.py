@@ -39,7 +39,8 @@ def date_parts(c: Column | str) -> Column:
     # optional leading space of the day is dropped.
     packed = F.split(F.ltrim(c), SEPARATORS)
     names = ("day", "month", "year", "hour", "minute")
-    fields = [F.try_element_at(packed, F.lit(i + 1)).try_cast("int").alias(n) for i, n in enumerate(names)]
+    # Only evaluated for text of the date shape, where every piece is 1-4 ASCII digits.
+    fields = [F.element_at(packed, i + 1).cast("int").alias(n) for i, n in enumerate(names)]
     return F.when(matched, F.struct(*fields))
 
 
@@ -65,7 +66,13 @@ def parts_valid(p: Column) -> Column:
 
 def normalize_parts(p: Column) -> Column:
     """Zero-padded text of valid parts, else the sentinel."""
-    text = F.format_string("%02d/%02d/%04d %02d:%02d", p["day"], p["month"], p["year"], p["hour"], p["minute"])
+    def pad(c: Column, n: int) -> Column:
+        return F.lpad(c.cast("string"), n, "0")
+
+    text = F.concat(
+        pad(p["day"], 2), F.lit("/"), pad(p["month"], 2), F.lit("/"), pad(p["year"], 4), F.lit(" "),
+        pad(p["hour"], 2), F.lit(":"), pad(p["minute"], 2),
+    )
     return F.when(parts_valid(p), text).otherwise(F.lit(SENTINEL))
 
 

@@ -63,16 +63,18 @@ def prepare_statistics(feed: DataFrame) -> DataFrame:
     from the address test.
     """
     c = STATISTICS
+    # First projection: parse each date and counter once; the second refers to the results.
+    values = {f"{k}{VALUE_SUFFIX}": parse_counter(F.col(k)) for k in c.counter_columns}
+    feed = with_date_parts(feed, {f"_dp_{d}": d for d in c.date_columns}).withColumns(values)
     valid = is_valid_address(F.col("email"))
-    feed = with_date_parts(feed, {f"_dp_{d}": d for d in c.date_columns})
     dates = {d: normalize_parts(F.col(f"_dp_{d}")) for d in c.date_columns}
-    values = {f"{k}{VALUE_SUFFIX}": parse_counter(F.col(k)) for k in c.counter_columns}
     too_long = F.lit(False)
     for col_name, width in c.widths.items():
         too_long = too_long | F.coalesce(F.char_length(col_name) > width, F.lit(False))
     not_a_number = F.lit(False)
     for k in c.counter_columns:
-        not_a_number = not_a_number | ~counter_ok(F.col(k))
+        blank = F.col(k).isNull() | (F.trim(F.col(k)) == F.lit(""))
+        not_a_number = not_a_number | (~blank & F.col(f"{k}{VALUE_SUFFIX}").isNull())
     reason = _first_reason(
         [
             ("bad_address", ~valid),
@@ -81,7 +83,7 @@ def prepare_statistics(feed: DataFrame) -> DataFrame:
             ("not_a_number", not_a_number),
         ]
     )
-    out = feed.withColumns({**dates, **values, "badmail_flag": ~valid, "reason": reason})
+    out = feed.withColumns({**dates, "badmail_flag": ~valid, "reason": reason})
     return out.drop(*[f"_dp_{d}" for d in c.date_columns])
 
 
