@@ -26,3 +26,13 @@ def seconds_between(start: Column, end: Column) -> Column:
 def minutes_between(start: Column, end: Column) -> Column:
     """``end - start`` in minutes, as a double."""
     return seconds_between(start, end) / 60
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, taken as wall-clock text.
+
+    ``F.lit`` of a Python datetime makes a zoned timestamp through the
+    process's local zone, and casting it back goes through the session zone;
+    parsing the text keeps the wall-clock value whatever either zone is.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import seconds_between
+from tidemark.functions.times import ntz_literal, seconds_between
 from tidemark.operators.util import broadcast_if_small
 
 # Event types the site and mail trackers emit.
@@ -41,7 +41,7 @@ def minute_text(ts: Column) -> Column:
 
 def visits_from_hits(hits: DataFrame, as_of: dt.datetime) -> DataFrame:
     """First and last visit and calendar-correct total, year and month counts per address."""
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    cutoff = ntz_literal(as_of)
     h = distinct_hits(hits.select("hit_id", "email", "hit_ts")).where(F.col("email").isNotNull() & (F.col("hit_ts") <= cutoff))
     in_year = F.year("hit_ts") == as_of.year
     in_month = in_year & (F.month("hit_ts") == as_of.month)

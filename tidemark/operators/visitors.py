@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.contracts import VISITOR
+from tidemark.functions.times import ntz_literal
 
 
 def activity_bands(table: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def engagement_profile(visitors: DataFrame, statistics: DataFrame) -> DataFrame:
 def audit_columns(kept: DataFrame, run_id: str, loaded_at) -> DataFrame:
     """Stamp rows with the run id and load time (same on every row of a run)."""
     return kept.withColumns(
-        {"run_id": F.lit(run_id), "loaded_at": F.lit(loaded_at).cast("timestamp_ntz")}
+        {"run_id": F.lit(run_id), "loaded_at": ntz_literal(loaded_at)}
     )
 
 

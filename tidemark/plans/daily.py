@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.contracts import STATISTICS, VISITOR
+from tidemark.functions.times import ntz_literal
 from tidemark.plans.loads import backup_raw_lines, run_statistics_load, run_visitor_load
 from tidemark.plans.warehouse import Warehouse
 from tidemark.sources.landed import as_feed_rows, parse_landed
@@ -37,9 +38,9 @@ def due_files(files: DataFrame, runs: DataFrame, landed: DataFrame, run_at: dt.d
         .distinct()
     )
     present = landed.select("file_name").distinct()
-    cutoff = F.lit(run_at).cast("timestamp_ntz")
+    cutoff = ntz_literal(run_at)
     arrivals = files.where(F.col("landed_at") <= cutoff).join(present, "file_name", "left_semi")
-    since_last = F.col("landed_at") > F.lit(last_start).cast("timestamp_ntz") if last_start else F.lit(True)
+    since_last = F.col("landed_at") > ntz_literal(last_start) if last_start else F.lit(True)
     never_loaded = arrivals.join(succeeded, "file_name", "left_anti")
     return arrivals.where(since_last).unionByName(never_loaded).select("file_name", "feed", "run_date").distinct()
 
