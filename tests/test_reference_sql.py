@@ -41,3 +41,20 @@ def test_job_matches_reference_sql(spark, tables, name):
     cols = ", ".join(f'"{c}"' for c in df.columns)
     want = con.execute(f"SELECT {cols} FROM ({reference_sql(name)})").fetchall()
     assert _rows(df.collect()) == _rows(want)
+
+
+ZONE_SENSITIVE = ["late_landings", "load_run_notifications", "late_arrival_report", "visits_from_hits", "pending_file_loads"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_zone(spark, tables, name):
+    root, con = tables
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = getattr(jobs, name)(spark, root).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    df = getattr(jobs, name)(spark, root)
+    cols = ", ".join(f'"{c}"' for c in df.columns)
+    want = con.execute(f"SELECT {cols} FROM ({reference_sql(name)})").fetchall()
+    assert _rows(rows) == _rows(want)
