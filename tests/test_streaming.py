@@ -39,3 +39,27 @@ def test_ingest_each_file_once(spark, scratch):
     assert got["u@example.com"]["fecha_ultima_vista"] == "03/01/2024 10:00"
     assert got["w@example.com"]["vistas_totales"] == 4
     assert len(wh.applied_batches("visitor")) == 3
+
+
+def test_hourly_windows_with_buckets(spark, scratch):
+    import datetime as dt
+
+    from tidemark.streaming.hits import HIT_SCHEMA, end_of_stream_marker, run_hourly_windows, window_rows
+
+    t = dt.datetime
+    # Made-up hits: a re-delivered copy, a hit 3 hours late, and two addresses in one hour.
+    rows = [
+        (1, "a@x.com", t(2025, 1, 1, 10, 5), t(2025, 1, 1, 10, 6), "page_view", "/", None, None, None),
+        (1, "a@x.com", t(2025, 1, 1, 10, 5), t(2025, 1, 1, 10, 6), "page_view", "/", None, None, None),
+        (2, "b@x.com", t(2025, 1, 1, 10, 50), t(2025, 1, 1, 12, 59), "click", "/b", None, None, None),
+        (3, None, t(2025, 1, 1, 10, 55), t(2025, 1, 1, 11, 0), "landing", "/c", None, None, None),
+        (4, "a@x.com", t(2025, 1, 1, 11, 1), t(2025, 1, 1, 11, 2), "open", None, None, None, None),
+        (5, "c@x.com", t(2025, 1, 1, 10, 30), t(2025, 1, 1, 13, 30), "open", None, None, None, None),
+    ]
+    landing = os.path.join(scratch, "hits")
+    spark.createDataFrame(rows, HIT_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "s0"))
+    marker = spark.createDataFrame([end_of_stream_marker(t(2025, 2, 1))], HIT_SCHEMA)
+    marker.coalesce(1).write.parquet(os.path.join(landing, "s1"))
+    got = {r["window_start"]: (r["hits"], r["emails"], r["late"]) for r in
+           run_hourly_windows(spark, landing, os.path.join(scratch, "sink"), os.path.join(scratch, "cp")).collect()}
+    assert got == {t(2025, 1, 1, 10): (3, 2, 1), t(2025, 1, 1, 11): (1, 1, 0)}

@@ -79,9 +79,19 @@ def run_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str) -> D
 WINDOW_OUTPUT = "window_start timestamp_ntz, window_end timestamp_ntz, hits long, emails long, late long"
 WINDOW_STATE = "hits long, emails array<string>"
 
+# Each window's state is split over address buckets (by address hash), so one
+# busy hour is counted by several tasks; distinct addresses never span
+# buckets, so the buckets' distinct counts add up exactly.  By default there
+# is one bucket per this many cores of the cluster.
+CORES_PER_BUCKET = 8
+
+
+def default_buckets(spark: SparkSession) -> int:
+    return max(1, spark.sparkContext.defaultParallelism // CORES_PER_BUCKET)
+
 
 def _window_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per hourly window: gather on-time hits until the window closes, count late ones as they come.
+    """Per hourly window and address bucket: gather on-time hits until the window closes.
 
     On-time hits (arrived at most two hours after the window end) accumulate
     in state; when the arrival-time watermark passes that deadline the
@@ -89,41 +99,58 @@ def _window_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     are emitted as increments immediately, so the window's row never
     needs revising.
     """
-    (start,) = key
-    start = pd.Timestamp(start)
+    start = pd.Timestamp(key[0])
     end = start + pd.Timedelta(hours=1)
+    deadline = end + pd.Timedelta(hours=ALLOWED_LATENESS_HOURS)
     if state.hasTimedOut:
         hits, emails = state.get
         state.remove()
-        yield pd.DataFrame([{"window_start": start, "window_end": end, "hits": hits, "emails": len(emails), "late": 0}])
+        yield pd.DataFrame({"window_start": [start], "window_end": [end], "hits": [hits], "emails": [len(emails)], "late": [0]})
         return
     hits, emails = state.get if state.exists else (0, [])
     seen = set(emails)
     late = 0
+    limit = deadline.to_datetime64()
     for pdf in batches:
-        on_time = pdf["received_ts"] <= end + pd.Timedelta(hours=ALLOWED_LATENESS_HOURS)
-        hits += int(on_time.sum())
-        late += int((~on_time).sum())
-        seen.update(pdf.loc[on_time, "email"].dropna().tolist())
-    deadline = end + pd.Timedelta(hours=ALLOWED_LATENESS_HOURS)
+        on_time = pdf["received_ts"].to_numpy() <= limit
+        n = int(on_time.sum())
+        hits += n
+        late += len(on_time) - n
+        if n:
+            seen.update(e for e in pdf["email"].to_numpy()[on_time] if isinstance(e, str))
     deadline_ms = int(deadline.timestamp() * 1000)
+    rows = {"window_start": [], "window_end": [], "hits": [], "emails": [], "late": []}
+
+    def emit(h: int, e: int, lt: int) -> None:
+        for k, v in zip(rows, (start, end, h, e, lt)):
+            rows[k].append(v)
+
     if hits and deadline_ms <= state.getCurrentWatermarkMs():
         # The window closed while this batch was read: emit its on-time row now.
         if state.exists:
             state.remove()
-        yield pd.DataFrame([{"window_start": start, "window_end": end, "hits": hits, "emails": len(seen), "late": 0}])
+        emit(hits, len(seen), 0)
     elif hits:
-        state.update((hits, sorted(seen)))
+        state.update((hits, list(seen)))
         state.setTimeoutTimestamp(deadline_ms)
     if late:
-        yield pd.DataFrame([{"window_start": start, "window_end": end, "hits": 0, "emails": 0, "late": late}])
+        emit(0, 0, late)
+    if rows["hits"]:
+        yield pd.DataFrame(rows)
 
 
-def window_rows(hits: DataFrame) -> DataFrame:
-    """Streaming rows of on-time window totals (once per window) and late increments."""
+def window_rows(hits: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Streaming rows of on-time window totals (once per window and bucket) and late increments."""
+    buckets = buckets or default_buckets(hits.sparkSession)
     deduped = dedupe_hits(hits).where(F.col("hit_ts").isNotNull())
-    keyed = deduped.select(F.date_trunc("hour", "hit_ts").alias("window_start"), "email", "received_ts", "arrival")
-    return keyed.groupBy("window_start").applyInPandasWithState(
+    keyed = deduped.select(
+        F.date_trunc("hour", "hit_ts").alias("window_start"),
+        F.pmod(F.xxhash64("email"), F.lit(buckets)).alias("bucket"),
+        "email",
+        "received_ts",
+        "arrival",
+    )
+    return keyed.groupBy("window_start", "bucket").applyInPandasWithState(
         _window_counts, WINDOW_OUTPUT, WINDOW_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
