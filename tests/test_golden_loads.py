@@ -180,3 +180,14 @@ def test_broadcast_and_shuffle_merges_agree(spark, data_dir):
     skept = batches.statistics_kept(batches.statistics_batch(read_table(spark, root, "mail_feed")))
     sstore = read_table(spark, root, "mail_store")
     assert _rows(new_records(skept, sstore, small_batch=True)) == _rows(new_records(skept, sstore))
+
+
+def test_random_error_ids_are_consistent_within_a_document(spark):
+    import json
+
+    from tidemark.operators.quarantine import error_documents, visitor_payload
+
+    batch = batches.visitor_batch(visitor_feed(spark, VISITOR_FEED))
+    docs = error_documents(batch.where(~F.col("kept")), "visitor", visitor_payload(), random_ids=True).collect()
+    assert len({d["error_id"] for d in docs}) == len(docs) == 3
+    assert all(json.loads(d["malformacion"])["uuid"] == d["error_id"] for d in docs)

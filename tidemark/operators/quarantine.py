@@ -39,12 +39,18 @@ def statistics_payload() -> Column:
     return F.struct(*[F.col("badmail_flag").alias(c) if c == "badmail" else F.col(c) for c in STATISTICS.columns])
 
 
-def error_documents(rejects: DataFrame, feed: str, payload: Column) -> DataFrame:
+def error_documents(rejects: DataFrame, feed: str, payload: Column, random_ids: bool = False) -> DataFrame:
     """``source_file, line_no, reason, payload, error_id, malformacion`` for rejected rows.
 
-    ``rejects`` must carry ``reason`` and ``occurrence`` (copy number).
+    ``rejects`` must carry ``reason`` and ``occurrence`` (copy number).  Ids
+    are deterministic hashes unless ``random_ids`` asks for random UUIDs (a
+    rerun then logs its rejects again under new ids).
     """
-    eid = error_id(feed)
+    if random_ids:
+        rejects = rejects.withColumn("_error_id", F.expr("uuid()"))
+        eid = F.col("_error_id")
+    else:
+        eid = error_id(feed)
     return rejects.select(
         "source_file",
         "line_no",
