@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.contracts import SENTINEL
 from tidemark.functions import coerce_date, counter_ok, counter_or_zero, is_valid_address, normalize_date, parse_counter
 
+# Made-up addresses, dates and counters for the tests.
 ADDRESSES = [
     ("a@b.co", True), ("a b@c d.e f", True), ("a@b.c@d", True), ("a@..c", True),
     ("a@@b.co", False), ("@a@b.co", False), ("a@b@c.de", False), ("a@b", False),
