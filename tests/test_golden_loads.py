@@ -191,3 +191,23 @@ def test_random_error_ids_are_consistent_within_a_document(spark):
     docs = error_documents(batch.where(~F.col("kept")), "visitor", visitor_payload(), random_ids=True).collect()
     assert len({d["error_id"] for d in docs}) == len(docs) == 3
     assert all(json.loads(d["malformacion"])["uuid"] == d["error_id"] for d in docs)
+
+
+@pytest.mark.parametrize("small_batch", [False, True])
+def test_case_insensitive_key_option(spark, small_batch):
+    # Made-up rows: the feed writes a stored address with other letter case.
+    feed = visitor_feed(spark, [("Ana@Example.com", "05/01/2024 09:00", "20/01/2024 18:30", "3", "2", "1")])
+    store = visitor_store(spark, VISITOR_STORE)
+    exact = upsert_visitors(batches.visitor_kept(batches.visitor_batch(feed)), store, small_batch=small_batch)
+    assert {r["email"] for r in exact.collect()} == {"ana@example.com", "zoe@example.com", "Ana@Example.com"}
+    kept = batches.visitor_kept(batches.visitor_batch(feed, collation="UNICODE_CI_AI"))
+    folded = {r["email"]: r for r in upsert_visitors(kept, store, small_batch=small_batch, collation="UNICODE_CI_AI").collect()}
+    assert set(folded) == {"ana@example.com", "zoe@example.com"}
+    assert folded["ana@example.com"]["vistas_totales"] == 41
+
+
+def test_collated_batch_keeps_one_row_per_folded_address(spark):
+    rows = [("ana@example.com", "01/01/2024 00:00", "05/01/2024 00:00", "1", "1", "1"),
+            ("ANA@example.com", "01/01/2024 00:00", "09/01/2024 00:00", "2", "2", "2")]
+    kept = batches.visitor_kept(batches.visitor_batch(visitor_feed(spark, rows), collation="UNICODE_CI_AI")).collect()
+    assert [r["email"] for r in kept] == ["ANA@example.com"]

@@ -23,10 +23,13 @@ def mark_kept(
     precedence: Sequence[Column],
     eligible: Column | None = None,
     row_id: Sequence[str] = ("source_file", "line_no"),
+    collation: str | None = None,
 ) -> DataFrame:
     """Add ``occurrence`` (copy number within ``row_id``) and ``kept`` (one true per key).
 
-    Only ``eligible`` rows (all when None) compete.  ``precedence`` lists
+    Keys compare exactly, or under ``collation`` (for example
+    ``UNICODE_CI_AI``, ignoring case and accents) when given.  Only
+    ``eligible`` rows (all when None) compete.  ``precedence`` lists
     columns compared in order, greatest wins; it must end with the ``row_id``
     columns so that ties are broken.  Rows equal in ``row_id`` must be
     identical copies; exactly one copy of the winner is kept.  Rows with a
@@ -40,8 +43,9 @@ def mark_kept(
     # into a pushed-down filter.
     best = F.max(F.when(competes, F.struct(*[p.alias(n) for p, n in zip(precedence, names)]))).alias("best")
     id_fields = names[len(names) - len(row_id) :]
+    group_key = F.collate(F.col(key), collation) if collation else F.col(key)
     winners = (
-        df.groupBy(key)
+        df.groupBy(group_key.alias("_key"))
         .agg(best)
         .where(F.col("best").isNotNull())
         .select(*[F.col(f"best.{n}").alias(c) for n, c in zip(id_fields, row_id)], F.lit(True).alias("_winner"))

@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from tidemark.contracts import VISITOR
 
 
-def _sides(kept: DataFrame, stored: DataFrame, key: str, how: str) -> DataFrame:
-    return kept.alias("k").join(stored.alias("s"), F.col(f"k.{key}") == F.col(f"s.{key}"), how)
+def _key(side: str, key: str, collation: str | None) -> Column:
+    c = F.col(f"{side}.{key}")
+    return F.collate(c, collation) if collation else c
+
+
+def _sides(kept: DataFrame, stored: DataFrame, key: str, how: str, collation: str | None = None) -> DataFrame:
+    """Join batch (k) and stored (s) rows on the key, exactly or under a collation."""
+    return kept.alias("k").join(stored.alias("s"), _key("k", key, collation) == _key("s", key, collation), how)
 
 
 def _visitor_values(merge: str) -> dict[str, Column]:
@@ -22,7 +28,8 @@ def _visitor_values(merge: str) -> dict[str, Column]:
     k_missing = F.col("k.email").isNull()
     s_missing = F.col("s.email").isNull()
     first, last = VISITOR.date_columns
-    out: dict[str, Column] = {"email": F.coalesce(F.col("k.email"), F.col("s.email"))}
+    # A matched key keeps its stored text (they differ only under a collation).
+    out: dict[str, Column] = {"email": F.coalesce(F.col("s.email"), F.col("k.email"))}
     if merge == "design":
         # Matched: first visit stays stored, last visit from the batch, stored counters + 1.
         out[first] = F.when(k_missing | ~s_missing, F.col(f"s.{first}")).otherwise(F.col(f"k.{first}"))
@@ -48,7 +55,9 @@ def _visitor_values(merge: str) -> dict[str, Column]:
     return out
 
 
-def upsert_visitors(kept: DataFrame, stored: DataFrame, merge: str = "design", small_batch: bool = False) -> DataFrame:
+def upsert_visitors(
+    kept: DataFrame, stored: DataFrame, merge: str = "design", small_batch: bool = False, collation: str | None = None
+) -> DataFrame:
     """The next visitor table: untouched stored rows, merged matches and inserted new keys.
 
     By default one full outer join (both sides shuffled on the key).  With
@@ -56,31 +65,36 @@ def upsert_visitors(kept: DataFrame, stored: DataFrame, merge: str = "design", s
     broadcast bound - the batch is broadcast instead and the stored table is
     never shuffled: stored rows split into untouched (anti join) and matched
     (inner join) on executors that already hold them, and only the batch's
-    new keys are added.
+    new keys are added.  Keys compare exactly unless a ``collation`` is given.
     """
     values = _visitor_values(merge)
     if not small_batch:
-        return _sides(kept, stored, "email", "full_outer").select(*[v.alias(n) for n, v in values.items()])
-    batch = F.broadcast(kept)
-    untouched = stored.join(F.broadcast(kept.select("email")), "email", "left_anti")
-    matched = batch.alias("k").join(stored.alias("s"), F.col("k.email") == F.col("s.email"), "inner").select(
-        *[v.alias(n) for n, v in values.items()]
-    )
-    inserted = kept.join(stored_keys_in(stored, kept, small_batch=True), "email", "left_anti")
+        return _sides(kept, stored, "email", "full_outer", collation).select(*[v.alias(n) for n, v in values.items()])
+    batch_keys = F.broadcast(kept.select(F.col("email").alias("_bk")))
+    untouched = stored.join(batch_keys, _eq(F.col("email"), F.col("_bk"), collation), "left_anti")
+    matched = F.broadcast(kept).alias("k").join(stored.alias("s"), _key("k", "email", collation) == _key("s", "email", collation))
+    matched = matched.select(*[v.alias(n) for n, v in values.items()])
+    # Stored keys that occur in the batch (at most the batch's size), found without shuffling the store.
+    seen = stored.select(F.col("email").alias("_sk")).join(batch_keys, _eq(F.col("_sk"), F.col("_bk"), collation), "left_semi")
+    inserted = kept.join(seen, _eq(F.col("email"), F.col("_sk"), collation), "left_anti")
     return untouched.unionByName(matched).unionByName(inserted.select(*stored.columns))
 
 
+def _eq(a: Column, b: Column, collation: str | None) -> Column:
+    return (F.collate(a, collation) == F.collate(b, collation)) if collation else (a == b)
+
+
 def stored_keys_in(stored: DataFrame, kept: DataFrame, key: str = "email", small_batch: bool = False) -> DataFrame:
     """Stored keys that occur in the batch (at most the batch's size)."""
     keys = kept.select(key)
     return stored.select(key).join(F.broadcast(keys) if small_batch else keys, key, "left_semi")
 
 
-def visitor_changes(kept: DataFrame, stored: DataFrame, merge: str = "design") -> DataFrame:
+def visitor_changes(kept: DataFrame, stored: DataFrame, merge: str = "design", collation: str | None = None) -> DataFrame:
     """Only the rows an upsert must apply, with ``change`` = 'insert' or 'update'."""
     values = _visitor_values(merge)
     change = F.when(F.col("s.email").isNull(), F.lit("insert")).otherwise(F.lit("update"))
-    return _sides(kept, stored, "email", "left").select(*[v.alias(n) for n, v in values.items()], change.alias("change"))
+    return _sides(kept, stored, "email", "left", collation).select(*[v.alias(n) for n, v in values.items()], change.alias("change"))
 
 
 def new_records(kept: DataFrame, stored: DataFrame, key: str = "email", small_batch: bool = False) -> DataFrame:

@@ -29,10 +29,10 @@ def _finish(marked: DataFrame) -> DataFrame:
     return marked.withColumn("reason", reason)
 
 
-def mark_visitors(prepared: DataFrame) -> DataFrame:
+def mark_visitors(prepared: DataFrame, collation: str | None = None) -> DataFrame:
     """Mark prepared visitor rows kept or rejected; latest last visit wins per address."""
     precedence = [date_sort_key(F.col("fecha_ultima_vista")), F.col("source_file"), F.col("line_no")]
-    return _finish(mark_kept(prepared, "email", precedence, eligible=F.col("reason").isNull()))
+    return _finish(mark_kept(prepared, "email", precedence, eligible=F.col("reason").isNull(), collation=collation))
 
 
 def mark_statistics(prepared: DataFrame) -> DataFrame:
@@ -41,9 +41,9 @@ def mark_statistics(prepared: DataFrame) -> DataFrame:
     return _finish(mark_kept(prepared, "email", precedence, eligible=F.col("reason").isNull()))
 
 
-def visitor_batch(feed: DataFrame) -> DataFrame:
+def visitor_batch(feed: DataFrame, collation: str | None = None) -> DataFrame:
     """Visitor feed rows marked kept or rejected; latest last visit wins per address."""
-    return mark_visitors(prepare_visitors(feed))
+    return mark_visitors(prepare_visitors(feed), collation)
 
 
 def statistics_batch(feed: DataFrame) -> DataFrame:
@@ -67,14 +67,16 @@ def statistics_errors(batch: DataFrame) -> DataFrame:
     return error_documents(batch.where(~F.col("kept")), "statistics", statistics_payload())
 
 
-def control_totals(batch: DataFrame, stored: DataFrame, feed: str) -> DataFrame:
+def control_totals(batch: DataFrame, stored: DataFrame, feed: str, collation: str | None = None) -> DataFrame:
     """Rows read, rejected, duplicate, inserted, updated and skipped, and whether they add up.
 
     One aggregate over the batch left-semi-marked with the stored keys; the
     stored side contributes only its key column.
     """
     keys = stored.select(F.col("email").alias("_stored_email"), F.lit(True).alias("_stored"))
-    flagged = batch.join(keys, batch["email"] == keys["_stored_email"], "left")
+    a, b = batch["email"], keys["_stored_email"]
+    cond = (F.collate(a, collation) == F.collate(b, collation)) if collation else (a == b)
+    flagged = batch.join(keys, cond, "left")
     is_stored = F.coalesce(F.col("_stored"), F.lit(False))
     kept = F.col("kept")
     matched = F.count_if(kept & is_stored)

@@ -83,20 +83,25 @@ def _staged_batch(wh: Warehouse, feed: DataFrame, run_id: str, prepare, mark) ->
 
 
 def run_visitor_load(
-    wh: Warehouse, feed: DataFrame, batch_id: str | None = None, merge: str = "design"
+    wh: Warehouse, feed: DataFrame, batch_id: str | None = None, merge: str = "design", collation: str | None = None
 ) -> LoadResult:
-    """Validate, quarantine and upsert one visitor batch into the warehouse table."""
+    """Validate, quarantine and upsert one visitor batch into the warehouse table.
+
+    ``collation`` (for example ``UNICODE_CI_AI``) makes the address key
+    ignore case and accents, as a database's default collation may; by
+    default addresses compare exactly.
+    """
     batch_id = batch_id or batch_id_of(feed, "visitor")
     if wh.applied("visitor", batch_id):
         return LoadResult("visitor", batch_id, "", False, wh.table("visitor", VISITOR.stored_schema))
     run_id = wh.new_run_id()
     stored = wh.table("visitor", VISITOR.stored_schema)
-    staged = _staged_batch(wh, feed, run_id, prepare_visitors, batches.mark_visitors)
+    staged = _staged_batch(wh, feed, run_id, prepare_visitors, lambda p: batches.mark_visitors(p, collation))
     wh.append_errors(batches.visitor_errors(staged), run_id)
     kept = batches.visitor_kept(staged)
     out = wh.path("tables", "visitor", run_id)
-    upsert_visitors(kept, stored, merge, small_batch=_fits_broadcast(staged, VISITOR)).write.parquet(out)
-    wh.record_totals(batches.control_totals(staged, stored, "visitor"), run_id)
+    upsert_visitors(kept, stored, merge, _fits_broadcast(staged, VISITOR), collation).write.parquet(out)
+    wh.record_totals(batches.control_totals(staged, stored, "visitor", collation), run_id)
     wh.commit("visitor", batch_id, run_id, out, "snapshot")
     return LoadResult("visitor", batch_id, run_id, True, wh.table("visitor", VISITOR.stored_schema))
 
