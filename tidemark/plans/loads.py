@@ -16,6 +16,7 @@ and records control totals, in that order:
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,9 +42,12 @@ class LoadResult:
 
 
 def batch_id_of(feed: DataFrame, feed_name: str) -> str:
-    """A batch is named by its feed and the sorted names of its source files."""
+    """A batch is named by its feed and the sorted names of its source files (hashed when long)."""
     names = sorted(r["source_file"] for r in feed.select("source_file").distinct().collect())
-    return f"{feed_name}:" + ",".join(names)
+    joined = ",".join(names)
+    if len(joined) > 512:
+        joined = f"{len(names)} files sha256 " + hashlib.sha256(joined.encode("utf-8")).hexdigest()
+    return f"{feed_name}:{joined}"
 
 
 # Largest kept batch, in bytes, that is broadcast to the stored table's executors.
