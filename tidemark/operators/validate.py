@@ -87,18 +87,14 @@ def prepare_statistics(feed: DataFrame) -> DataFrame:
     return out.drop(*[f"_dp_{d}" for d in c.date_columns])
 
 
-def visitor_stored_shape(prepared: DataFrame) -> DataFrame:
-    """Prepared visitor rows as stored: normalised dates and non-null counters."""
+def visitor_stored_columns() -> list[Column]:
+    """Prepared visitor columns as stored: normalised dates and non-null counters."""
     c = VISITOR
-    return prepared.select(
-        "email",
-        *c.date_columns,
-        *[F.col(f"{k}{VALUE_SUFFIX}").alias(k) for k in c.counter_columns],
-    )
+    return [F.col("email"), *[F.col(d) for d in c.date_columns], *[F.col(f"{k}{VALUE_SUFFIX}").alias(k) for k in c.counter_columns]]
 
 
-def statistics_stored_shape(prepared: DataFrame) -> DataFrame:
-    """Prepared engagement rows as stored: badmail false, dates normalised, counters typed."""
+def statistics_stored_columns() -> list[Column]:
+    """Prepared engagement columns as stored: badmail false, dates normalised, counters typed."""
     cols = []
     for k in STATISTICS.columns:
         if k == "badmail":
@@ -107,7 +103,15 @@ def statistics_stored_shape(prepared: DataFrame) -> DataFrame:
             cols.append(F.col(f"{k}{VALUE_SUFFIX}").alias(k))
         else:
             cols.append(F.col(k))
-    return prepared.select(*cols)
+    return cols
+
+
+def visitor_stored_shape(prepared: DataFrame) -> DataFrame:
+    return prepared.select(*visitor_stored_columns())
+
+
+def statistics_stored_shape(prepared: DataFrame) -> DataFrame:
+    return prepared.select(*statistics_stored_columns())
 
 
 def strict_split(feed: DataFrame, key: str, date_columns: tuple[str, ...]) -> DataFrame:

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import date_sort_key
-from tidemark.operators.dedupe import mark_kept
+from tidemark.operators.dedupe import best_rows, mark_kept
 from tidemark.operators.quarantine import error_documents, statistics_payload, visitor_payload
 from tidemark.operators.validate import (
     prepare_statistics,
     prepare_visitors,
+    statistics_stored_columns,
     statistics_stored_shape,
+    visitor_stored_columns,
     visitor_stored_shape,
 )
 
@@ -51,6 +53,30 @@ def statistics_batch(feed: DataFrame) -> DataFrame:
     return mark_statistics(prepare_statistics(feed))
 
 
+def _visitor_precedence():
+    return [date_sort_key(F.col("fecha_ultima_vista")), F.col("source_file"), F.col("line_no")]
+
+
+def _statistics_precedence():
+    return [date_sort_key(F.col("fecha_open")), F.col("source_file"), F.col("line_no")]
+
+
+def visitor_kept_rows(feed: DataFrame, collation: str | None = None, lineage: bool = False) -> DataFrame:
+    """Only the kept visitor rows (stored shape), from one partial aggregate per address.
+
+    ``lineage`` adds the kept row's ``source_file`` and ``line_no``.
+    """
+    cols = visitor_stored_columns() + ([F.col("source_file"), F.col("line_no")] if lineage else [])
+    eligible = F.col("reason").isNull()
+    return best_rows(prepare_visitors(feed), "email", _visitor_precedence(), cols, eligible, collation)
+
+
+def statistics_kept_rows(feed: DataFrame) -> DataFrame:
+    """Only the kept engagement rows (stored shape), from one partial aggregate per address."""
+    eligible = F.col("reason").isNull()
+    return best_rows(prepare_statistics(feed), "email", _statistics_precedence(), statistics_stored_columns(), eligible)
+
+
 def visitor_kept(batch: DataFrame) -> DataFrame:
     return visitor_stored_shape(batch.where(F.col("kept")))
 

@@ -119,18 +119,18 @@ def _visitor_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
 def visitor_loaded_table(spark: SparkSession, root: str, merge: str = "design") -> DataFrame:
     """The visitor table after one batch, computed without writing."""
     feed, stored = _visitor_inputs(spark, root)
-    return upsert_visitors(batches.visitor_kept(batches.visitor_batch(feed)), stored, merge)
+    return upsert_visitors(batches.visitor_kept_rows(feed), stored, merge)
 
 
 def visitor_initial_load(spark: SparkSession, root: str) -> DataFrame:
     """First load into an empty table: every kept row as it is."""
-    return batches.visitor_kept(batches.visitor_batch(_feed(spark, root, "visit_feed")))
+    return batches.visitor_kept_rows(_feed(spark, root, "visit_feed"))
 
 
 def visitor_changed_rows(spark: SparkSession, root: str) -> DataFrame:
     """New and updated keys only, labelled ``insert`` or ``update``."""
     feed, stored = _visitor_inputs(spark, root)
-    return visitor_changes(batches.visitor_kept(batches.visitor_batch(feed)), stored)
+    return visitor_changes(batches.visitor_kept_rows(feed), stored)
 
 
 def visitor_batch_dedupe(spark: SparkSession, root: str) -> DataFrame:
@@ -166,16 +166,16 @@ def _statistics_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
 def statistics_loaded_table(spark: SparkSession, root: str) -> DataFrame:
     """The statistics table after one insert-only batch, computed without writing."""
     feed, stored = _statistics_inputs(spark, root)
-    return insert_only(batches.statistics_kept(batches.statistics_batch(feed)), stored)
+    return insert_only(batches.statistics_kept_rows(feed), stored)
 
 
 def statistics_initial_load(spark: SparkSession, root: str) -> DataFrame:
-    return batches.statistics_kept(batches.statistics_batch(_feed(spark, root, "mail_feed")))
+    return batches.statistics_kept_rows(_feed(spark, root, "mail_feed"))
 
 
 def statistics_new_records(spark: SparkSession, root: str) -> DataFrame:
     feed, stored = _statistics_inputs(spark, root)
-    return new_records(batches.statistics_kept(batches.statistics_batch(feed)), stored)
+    return new_records(batches.statistics_kept_rows(feed), stored)
 
 
 def statistics_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -293,14 +293,7 @@ def custom_rule_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def audited_visitor_rows(spark: SparkSession, root: str) -> DataFrame:
     """Kept visitor rows stamped with run id, load time and source file."""
-    b = batches.visitor_batch(_feed(spark, root, "visit_feed")).where(F.col("kept"))
-    rows = b.select(
-        "email",
-        *VISITOR.date_columns,
-        *[F.col(f"{c}{VALUE_SUFFIX}").alias(c) for c in VISITOR.counter_columns],
-        "source_file",
-        "line_no",
-    )
+    rows = batches.visitor_kept_rows(_feed(spark, root, "visit_feed"), lineage=True)
     loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     return audit_columns(rows, Warehouse.new_run_id(), loaded_at)
 
@@ -354,7 +347,7 @@ def open_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def statistics_skipped_changes(spark: SparkSession, root: str) -> DataFrame:
     feed, stored = _statistics_inputs(spark, root)
-    kept = batches.statistics_kept(batches.statistics_batch(feed))
+    kept = batches.statistics_kept_rows(feed)
     return engagement.skipped_changes(kept, stored, [c for c in STATISTICS.columns if c != "email"])
 
 
