@@ -201,3 +201,32 @@ def test_error_log_append(spark, root):
     new = [r for r in out if r["id"] not in existing]
     assert len(new) == rejects and all(r["id"] > top for r in new)
     assert all(existing[r["id"]] == r["malformacion"] for r in out if r["id"] in existing)
+
+
+@pytest.mark.parametrize("contract", [VISITOR, STATISTICS], ids=["visitor", "statistics"])
+def test_landed_load_is_the_daily_load_of_parsed_rows(spark, root, contract):
+    """Landed files parsed in Python, then loaded by the reference SQL of the daily load."""
+    import duckdb
+    import pandas as pd
+
+    from tidemark.plans.sql import reference_sql
+
+    parsed = _parse(root, contract)
+    feed_rows = [dict(zip(contract.columns, vals[1:]), source_file=f, line_no=n)
+                 for (f, n), vals in parsed.items() if vals[0] == "ok"]
+    feed = pd.DataFrame(feed_rows, columns=[*contract.columns, "source_file", "line_no"]).astype(
+        {c: "object" for c in contract.columns} | {"source_file": "object", "line_no": "int64"})
+    con = duckdb.connect()
+    store = "visitor_store" if contract is VISITOR else "mail_store"
+    con.execute(f"CREATE VIEW {store} AS SELECT * FROM read_parquet('{os.path.join(root, store + '.parquet')}')")
+    con.register("parsed_feed", feed)
+    feed_name = "visit_feed" if contract is VISITOR else "mail_feed"
+    other = "mail_feed" if contract is VISITOR else "visit_feed"
+    con.execute(f"CREATE VIEW {feed_name} AS SELECT * FROM parsed_feed")
+    # The shared date fragment reads both feeds; the other one is empty here.
+    con.execute(f"CREATE VIEW {other} AS SELECT * FROM read_parquet('{os.path.join(root, other + '.parquet')}') LIMIT 0")
+    name = "visitor_daily_load" if contract is VISITOR else "statistics_daily_load"
+    want = con.execute(reference_sql(name)).fetchall()
+    job = jobs.landed_visitor_load if contract is VISITOR else jobs.landed_statistics_load
+    got = [tuple(r) for r in job(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
