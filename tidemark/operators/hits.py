@@ -160,6 +160,29 @@ def late_arrivals(hits: DataFrame) -> DataFrame:
     )
 
 
+def late_hits_by_source(hits: DataFrame) -> DataFrame:
+    """Per browser and platform: hits, late and early arrivals, and how far each tracker's clock is off.
+
+    A hit received more than an hour after its event time is late; one
+    received before its event time is early, which means the tracker's clock
+    runs ahead.  ``max_ahead_seconds`` is the largest such lead (null when no
+    hit is early) and ``early_share`` the fraction of early hits, so trackers
+    with bad clocks sort to the top.  Missing browsers or platforms form their
+    own group.  The groups are few, so the aggregate is combined on the map
+    side and the shuffle carries one partial row per group and task.
+    """
+    h = distinct_hits(hits.select("hit_id", "hit_ts", "received_ts", "browser", "platform"))
+    early = F.col("received_ts") < F.col("hit_ts")
+    out = h.groupBy("browser", "platform").agg(
+        F.count("*").alias("hits"),
+        F.count_if(F.col("received_ts") > F.col("hit_ts") + F.expr("INTERVAL 1 HOUR")).alias("late"),
+        F.count_if(early).alias("early"),
+        F.max(F.when(early, seconds_between(F.col("received_ts"), F.col("hit_ts")))).alias("max_ahead_seconds"),
+        F.max(seconds_between(F.col("hit_ts"), F.col("received_ts"))).alias("max_delay_seconds"),
+    )
+    return out.withColumn("early_share", F.col("early") / F.col("hits"))
+
+
 def page_counts(hits: DataFrame) -> DataFrame:
     h = distinct_hits(hits.select("hit_id", "page")).where(F.col("page").isNotNull())
     return h.groupBy("page").agg(F.count("*").alias("hits"))

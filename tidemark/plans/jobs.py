@@ -485,6 +485,10 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return hits_ops.late_arrivals(_hits(spark, root))
 
 
+def late_hits_by_source(spark: SparkSession, root: str) -> DataFrame:
+    return hits_ops.late_hits_by_source(_hits(spark, root))
+
+
 def top_pages(spark: SparkSession, root: str) -> DataFrame:
     return engagement.ranked(hits_ops.page_counts(_hits(spark, root)), "page", "hits", 20)
 
