@@ -1,11 +1,13 @@
 """Hand-written feeds and stored tables with known results after a load."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.contracts import SENTINEL, STATISTICS, VISITOR
 from tidemark.operators.merge import insert_only, upsert_visitors, visitor_changes
-from tidemark.plans import batches
+from tidemark.plans import batches, jobs
 from tidemark.plans.loads import run_statistics_load, run_visitor_load
 from tidemark.plans.warehouse import Warehouse
 from tidemark.streaming.ingest import feed_row_schema
@@ -211,3 +213,17 @@ def test_collated_batch_keeps_one_row_per_folded_address(spark):
             ("ANA@example.com", "01/01/2024 00:00", "09/01/2024 00:00", "2", "2", "2")]
     kept = batches.visitor_kept(batches.visitor_batch(visitor_feed(spark, rows), collation="UNICODE_CI_AI")).collect()
     assert [r["email"] for r in kept] == ["ANA@example.com"]
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_collated_load_holds_one_row_per_folded_address(spark, data_dir, which):
+    root = os.path.join(data_dir, which)
+    collated = jobs.visitor_load_collated(spark, root)
+    exact = jobs.visitor_daily_load(spark, root)
+    folded = F.collate(F.col("email"), jobs.ADDRESS_COLLATION)
+    assert collated.groupBy(folded).count().where("count > 1").count() == 0
+    # Every stored address stays; collated keys only merge, never add.
+    stored = spark.read.parquet(os.path.join(root, "visitor_store.parquet")).select("email")
+    assert stored.join(collated, "email", "left_anti").count() == 0
+    assert collated.join(exact, "email", "left_anti").count() == 0
+    assert collated.count() <= exact.count()

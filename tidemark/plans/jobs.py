@@ -54,6 +54,9 @@ from tidemark.sources import read_table, table_path
 from tidemark.sources.jdbc import Connection, execute, jdbc_scan, jdbc_upsert, key_predicates
 from tidemark.sources.landed import as_feed_rows, parse_landed, schema_drift
 
+# Key collation of a database whose default comparison ignores case and accents.
+ADDRESS_COLLATION = "UNICODE_CI_AI"
+
 
 def _feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
@@ -201,6 +204,17 @@ def visitor_daily_load(spark: SparkSession, root: str) -> DataFrame:
     return run_visitor_load(wh, _feed(spark, root, "visit_feed")).table
 
 
+def visitor_load_collated(spark: SparkSession, root: str) -> DataFrame:
+    """The visitor load with the address key compared ignoring case and accents.
+
+    A database whose default collation ignores case and accents treats
+    ``Ana@Example.com`` and ``ana@example.com`` as one key; this load does the
+    same, so its result is what such a database would hold after the load.
+    """
+    wh = _warehouse(spark, root)
+    return run_visitor_load(wh, _feed(spark, root, "visit_feed"), collation=ADDRESS_COLLATION).table
+
+
 def statistics_daily_load(spark: SparkSession, root: str) -> DataFrame:
     """Validate, quarantine and insert new engagement addresses; the stored table after the load."""
     wh = _warehouse(spark, root)
