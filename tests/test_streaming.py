@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.contracts import VISITOR
@@ -63,3 +64,48 @@ def test_hourly_windows_with_buckets(spark, scratch):
     got = {r["window_start"]: (r["hits"], r["emails"], r["late"]) for r in
            run_hourly_windows(spark, landing, os.path.join(scratch, "sink"), os.path.join(scratch, "cp")).collect()}
     assert got == {t(2025, 1, 1, 10): (3, 2, 1), t(2025, 1, 1, 11): (1, 1, 0)}
+
+
+class _CrashingWarehouse(Warehouse):
+    """Fails once, around the ledger commit of one file, as a lost driver would."""
+
+    def __init__(self, spark, root, crash_file, after_commit):
+        super().__init__(spark, root)
+        self.crash_file = crash_file
+        self.after_commit = after_commit
+
+    def commit(self, feed, batch_id, run_id, path, mode):
+        crash = batch_id.endswith(":" + self.crash_file)
+        if crash and not self.after_commit:
+            raise RuntimeError("made-up failure before the ledger commit")
+        super().commit(feed, batch_id, run_id, path, mode)
+        if crash:
+            raise RuntimeError("made-up failure after the ledger commit")
+
+
+# Made-up file with one rejected row, to count its error documents.
+BAD_FILE = [("not-an-address", "02/01/2024 10:00", "02/01/2024 10:00", "1", "1", "1"),
+            ("u@example.com", "02/01/2024 11:00", "02/01/2024 11:00", "1", "1", "1")]
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_restart_after_a_crash_inside_a_batch(spark, scratch, after_commit):
+    landing, cp = os.path.join(scratch, "landing"), os.path.join(scratch, "cp")
+    _land(spark, landing, 0, "day1.csv")
+    rows = [(*r, "bad.csv", j + 2) for j, r in enumerate(BAD_FILE)]
+    spark.createDataFrame(rows, feed_row_schema(VISITOR)).coalesce(1).write.parquet(os.path.join(landing, "a1"))
+    _land(spark, landing, 2, "day3.csv")
+    crashing = _CrashingWarehouse(spark, os.path.join(scratch, "wh"), "bad.csv", after_commit)
+    with pytest.raises(Exception):
+        incremental_ingest(spark, landing, VISITOR, crashing, cp)
+    # The restarted stream replays the unfinished batch, then carries on.
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    incremental_ingest(spark, landing, VISITOR, wh, cp)
+    got = {r["email"]: r for r in wh.table("visitor", VISITOR.stored_schema).collect()}
+    # day1 inserts u with 1; bad.csv and day3 add 1 each, once.
+    assert got["u@example.com"]["vistas_totales"] == 3
+    assert got["u@example.com"]["fecha_ultima_vista"] == "03/01/2024 10:00"
+    assert got["w@example.com"]["vistas_totales"] == 4
+    assert len(wh.applied_batches("visitor")) == 3
+    docs = wh.error_log().where(F.col("malformacion").contains("not-an-address")).count()
+    assert docs == 1
