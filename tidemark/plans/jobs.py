@@ -173,15 +173,18 @@ def statistics_loaded_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def statistics_initial_load(spark: SparkSession, root: str) -> DataFrame:
+    """First load into an empty engagement table: every kept row as it is."""
     return batches.statistics_kept_rows(_feed(spark, root, "mail_feed"))
 
 
 def statistics_new_records(spark: SparkSession, root: str) -> DataFrame:
+    """Kept engagement rows whose address is not stored yet; stored addresses are never updated."""
     feed, stored = _statistics_inputs(spark, root)
     return new_records(batches.statistics_kept_rows(feed), stored)
 
 
 def statistics_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Error documents for rejected and duplicate engagement feed rows, with file, line and reason."""
     return batches.statistics_errors(batches.statistics_batch(_feed(spark, root, "mail_feed")))
 
 
@@ -248,16 +251,19 @@ def feed_raw_backup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strict_visitor_split(spark: SparkSession, root: str) -> DataFrame:
+    """Visitor feed rows labelled by the strict rule: a missing address or any unusable date rejects."""
     feed = _feed(spark, root, "visit_feed")
     return strict_split(feed, "email", VISITOR.date_columns).select("source_file", "line_no", "email", "accepted")
 
 
 def strict_statistics_split(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement feed rows labelled by the strict rule: a missing address or any unusable date rejects."""
     feed = _feed(spark, root, "mail_feed")
     return strict_split(feed, "email", STATISTICS.date_columns).select("source_file", "line_no", "email", "accepted")
 
 
 def feed_fill_missing(spark: SparkSession, root: str) -> DataFrame:
+    """Visitor feed rows with the default fill: null address 'missing', null visit dates '1000-01-01'."""
     feed = _feed(spark, root, "visit_feed")
     return fill_missing(feed).select("source_file", "line_no", *VISITOR.columns)
 
@@ -271,6 +277,7 @@ def error_text_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def statistics_contract_violations(spark: SparkSession, root: str) -> DataFrame:
+    """One row per engagement feed row and column that would not fit the stored table's type or width."""
     return contract_violations(_feed(spark, root, "mail_feed"))
 
 
@@ -313,35 +320,43 @@ def audited_visitor_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def visitor_activity_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors and month-active visitors per total-visit band, on the table after today's load."""
     return activity_bands(visitor_loaded_table(spark, root))
 
 
 def visitor_engagement_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Site visits next to mail engagement for addresses in both loaded tables."""
     return engagement_profile(visitor_loaded_table(spark, root), statistics_loaded_table(spark, root))
 
 
 def campaign_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Recipients, openers, clickers, opens, clicks, unsubscribes and open rate per campaign."""
     return engagement.campaign_engagement(statistics_loaded_table(spark, root))
 
 
 def engagement_by_domain(spark: SparkSession, root: str) -> DataFrame:
+    """Recipients, openers and clickers per lower-cased address domain of the loaded engagement table."""
     return engagement.engagement_by_domain(statistics_loaded_table(spark, root))
 
 
 def top_clicked_links(spark: SparkSession, root: str) -> DataFrame:
+    """The links named by the most engagement rows, ranked."""
     return engagement.top_clicked_links(statistics_loaded_table(spark, root))
 
 
 def client_software_share(spark: SparkSession, root: str) -> DataFrame:
+    """Rows naming each browser and platform, and their share of rows that name one."""
     return engagement.client_software_share(statistics_loaded_table(spark, root))
 
 
 def unsubscribe_list(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses to stop mailing: an unsubscribing stored row or valid feed row."""
     feed, stored = _statistics_inputs(spark, root)
     return engagement.unsubscribe_list(stored, feed.where(is_valid_address("email")))
 
 
 def hard_bounce_list(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses the raw feed marked as hard bounces, with row count and the latest file naming them."""
     return engagement.hard_bounce_list(_feed(spark, root, "mail_feed"))
 
 
@@ -360,30 +375,36 @@ def open_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def statistics_skipped_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Kept engagement rows of stored addresses whose values differ: what the insert-only load leaves out."""
     feed, stored = _statistics_inputs(spark, root)
     kept = batches.statistics_kept_rows(feed)
     return engagement.skipped_changes(kept, stored, [c for c in STATISTICS.columns if c != "email"])
 
 
 def stored_visitor_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rule checks on the stored visitor table: key shape and width, date format, sentinels, counter order."""
     return audit.audit_visitor_table(read_table(spark, root, "visitor_store"))
 
 
 def stored_statistics_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rule checks on the stored engagement table: key, widths, date format, bounce flag, null counters."""
     return audit.audit_statistics_table(read_table(spark, root, "mail_store"))
 
 
 def address_case_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses that differ only by case or surrounding white space, across store and feed."""
     return audit.case_collisions(read_table(spark, root, "visitor_store"), _feed(spark, root, "visit_feed"))
 
 
 def feed_file_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed file: rows, distinct and invalid addresses, sentinel dates and unusable counters."""
     v = audit.file_quality(_feed(spark, root, "visit_feed"), "visitor")
     m = audit.file_quality(_feed(spark, root, "mail_feed"), "statistics")
     return v.unionByName(m)
 
 
 def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows per feed, file and reason, to see which files and rules cause the most rejects."""
     v = visitor_rejects(spark, root).select(F.lit("visitor").alias("feed"), "source_file", "reason")
     m = statistics_rejects(spark, root).select(F.lit("statistics").alias("feed"), "source_file", "reason")
     return v.unionByName(m).groupBy("feed", "source_file", "reason").agg(F.count("*").alias("rows"))
@@ -397,18 +418,22 @@ def _parsed_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def error_log_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored error document's shape, uuid, feed and address, read from its JSON."""
     return _parsed_log(spark, root).select("id", "shape", "uuid", "feed", "email")
 
 
 def duplicate_error_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of error documents a rerun stored again (equal payloads): first id, copies and all ids."""
     return duplicate_documents(_parsed_log(spark, root))
 
 
 def error_log_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """The error log without rerun copies: the smallest id of each repeated payload stays."""
     return dedupe_error_log(_parsed_log(spark, root))
 
 
 def error_log_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct addresses and distinct payloads per document shape and feed."""
     return summarize_error_log(_parsed_log(spark, root))
 
 
@@ -420,11 +445,13 @@ def _landed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def landed_visitor_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Data lines of landed visitor files bound to the contract by each file's own header."""
     lines, files = _landed(spark, root)
     return parse_landed(lines, files, VISITOR)
 
 
 def landed_statistics_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Data lines of landed engagement files bound to the contract by each file's own header."""
     lines, files = _landed(spark, root)
     return parse_landed(lines, files, STATISTICS)
 
@@ -448,23 +475,28 @@ def landed_statistics_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: contract columns its header lacks and header columns the contract lacks."""
     lines, files = _landed(spark, root)
     return schema_drift(lines, files, CONTRACTS)
 
 
 def pending_file_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files none of whose arrivals has a successful load attempt yet."""
     return files_ops.pending_files(read_table(spark, root, "feed_files"), read_table(spark, root, "load_runs"))
 
 
 def load_run_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """Final state and duration of each finished load attempt, flagging the time limit."""
     return files_ops.run_notifications(read_table(spark, root, "load_runs"), read_table(spark, root, "feed_files"))
 
 
 def late_landings(spark: SparkSession, root: str) -> DataFrame:
+    """File arrivals after noon of their business day, and the day whose scheduled run takes them."""
     return files_ops.late_arrivals(read_table(spark, root, "feed_files"))
 
 
 def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """File names that landed more than once."""
     return files_ops.redelivered(read_table(spark, root, "feed_files"))
 
 
@@ -479,40 +511,49 @@ def _hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def visits_from_hits(spark: SparkSession, root: str) -> DataFrame:
+    """First and last visit and calendar-correct visit counts per address, derived from the hit log."""
     return hits_ops.visits_from_hits(_hits(spark, root), HITS_AS_OF)
 
 
 def event_type_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Hit counts per address with one column per event type."""
     return hits_ops.event_type_pivot(_hits(spark, root))
 
 
 def visit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per address (a new one after 30 minutes without a hit): span, hits and distinct pages."""
     shared_root(spark)
     return hits_ops.visit_sessions(_hits(spark, root))
 
 
 def daily_unique_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct hits and approximately distinct addresses per day."""
     return hits_ops.daily_unique_visitors(_hits(spark, root))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day: hits, late (over an hour) and early arrivals and the worst delay."""
     return hits_ops.late_arrivals(_hits(spark, root))
 
 
 def late_hits_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Late and early hits per browser and platform, to find trackers whose clocks are off."""
     return hits_ops.late_hits_by_source(_hits(spark, root))
 
 
 def top_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most-hit pages, ranked."""
     return engagement.ranked(hits_ops.page_counts(_hits(spark, root)), "page", "hits", 20)
 
 
 def visitor_hits_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Stored visitor counters next to the counters the hit log gives, per stored address."""
     derived = hits_ops.visits_from_hits(_hits(spark, root), HITS_AS_OF)
     return hits_ops.reconcile(read_table(spark, root, "visitor_store"), derived)
 
 
 def shared_ip_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of addresses linked through shared IPs, labelled by their smallest address."""
     shared_root(spark)
     return hits_ops.shared_ip_clusters(_hits(spark, root))
 
