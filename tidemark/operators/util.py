@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side; larger sides are left to a shuffle join.
+def rows_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether a frame has at most ``max_rows`` rows, reading at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
-    The count reads at most ``max_rows + 1`` rows.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only after counting the side; larger sides are left to a shuffle join."""
+    return F.broadcast(df) if rows_at_most(df, max_rows) else df
 
 
 def dense_ids(df: DataFrame, start: int = 1, name: str = "id") -> DataFrame:

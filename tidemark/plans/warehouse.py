@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.contracts import ERROR_LOG_SCHEMA
+from tidemark.operators.util import DEFAULT_BROADCAST_ROWS, rows_at_most
 
 LEDGER_SCHEMA = (
     "feed string, batch_id string, run_id string, path string, mode string, committed_at timestamp_ntz"
@@ -130,6 +131,11 @@ class Warehouse:
 
         Ids continue above every stored id.  Documents whose error id is already
         in the appended log are skipped, so a replayed batch adds nothing.
+
+        A run's documents are usually few next to the log's history: when
+        their count is within the broadcast bound, their ids are broadcast
+        and the log's id column is only scanned against them, so the
+        history is never shuffled; otherwise one shuffled anti join.
         """
         from tidemark.operators.quarantine import next_error_id
 
@@ -138,7 +144,11 @@ class Warehouse:
         docs = documents.select("malformacion", "error_id")
         if _exists(self.spark, appended):
             seen = self.spark.read.parquet(appended).select("error_id")
-            docs = docs.join(seen, "error_id", "left_anti")
+            if rows_at_most(docs, DEFAULT_BROADCAST_ROWS):
+                logged = seen.join(F.broadcast(docs.select("error_id")), "error_id", "left_semi")
+                docs = docs.join(F.broadcast(logged), "error_id", "left_anti")
+            else:
+                docs = docs.join(seen, "error_id", "left_anti")
         new = docs.select(
             (F.lit(base) + F.monotonically_increasing_id()).alias("id"), "malformacion", "error_id"
         )
