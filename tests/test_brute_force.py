@@ -130,6 +130,30 @@ def test_shared_ip_clusters(spark, root):
     assert got == want
 
 
+def test_shared_ip_clusters_on_long_chains(spark):
+    from tidemark.operators.hits import shared_ip_clusters
+    from tidemark.streaming.hits import HIT_SCHEMA
+
+    # Made-up hits: a chain of 40 addresses, each sharing one IP with the next,
+    # numbered so the smallest address sits at one end; a second, reversed
+    # chain; a lone address; and an anonymous hit and one without an IP.
+    rows = []
+    for i in range(40):
+        for ip in (f"10.0.0.{i}", f"10.0.0.{i + 1}"):
+            rows.append((len(rows), f"a{i:02d}@example.com", None, None, "page_view", "/", ip, None, None))
+    for i in range(25):
+        for ip in (f"10.1.0.{i}", f"10.1.0.{i + 1}"):
+            rows.append((len(rows), f"b{24 - i:02d}@example.com", None, None, "page_view", "/", ip, None, None))
+    rows.append((len(rows), "solo@example.com", None, None, "page_view", "/", "10.2.0.1", None, None))
+    rows.append((len(rows), None, None, None, "page_view", "/", "10.0.0.5", None, None))
+    rows.append((len(rows), "noip@example.com", None, None, "page_view", "/", None, None, None))
+    got = {r["email"]: (r["cluster"], r["size"]) for r in shared_ip_clusters(spark.createDataFrame(rows, HIT_SCHEMA)).collect()}
+    want = {f"a{i:02d}@example.com": ("a00@example.com", 40) for i in range(40)}
+    want.update({f"b{i:02d}@example.com": ("b00@example.com", 25) for i in range(25)})
+    want.update({"solo@example.com": ("solo@example.com", 1), "noip@example.com": ("noip@example.com", 1)})
+    assert got == want
+
+
 def test_daily_unique_visitors_within_error(spark, root):
     hits = _table(root, "site_hits")
     ids, emails = defaultdict(set), defaultdict(set)

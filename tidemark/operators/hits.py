@@ -214,8 +214,12 @@ def shared_ip_clusters(hits: DataFrame) -> DataFrame:
 
     Minimum-label propagation over the address-IP graph: each round an IP
     takes the smallest label of its addresses and each address the smallest
-    label of its IPs, both as partial aggregates.  Labels are checkpointed
-    every round so lineage stays short; the loop ends when no label changes.
+    label of its IPs, both as partial aggregates.  Each round then also lets
+    every address take its label's own label (pointer jumping), which cuts
+    the number of rounds on long chains; a label is always an address of
+    the same component and never grows, so the result is the same.  Labels
+    are checkpointed every round so lineage stays short; the loop ends when
+    no label changes.
     """
     edges = (
         hits.where(F.col("email").isNotNull() & F.col("ip").isNotNull())
@@ -228,9 +232,17 @@ def shared_ip_clusters(hits: DataFrame) -> DataFrame:
     while True:
         ip_label = edges.join(labels, "email").groupBy("ip").agg(F.min("label").alias("ip_label"))
         via_ip = edges.join(ip_label, "ip").groupBy("email").agg(F.min("ip_label").alias("via"))
+        stepped = labels.join(via_ip, "email", "left").select(
+            "email", "label", F.least("label", F.coalesce("via", "label")).alias("_step")
+        )
+        parent = labels.select(F.col("email").alias("_step"), F.col("label").alias("_jump"))
         new = (
-            labels.join(via_ip, "email", "left")
-            .select("email", F.least("label", F.coalesce("via", "label")).alias("label"), (F.col("via") < F.col("label")).alias("_moved"))
+            stepped.join(parent, "_step", "left")
+            .select(
+                "email",
+                F.least("_step", F.coalesce("_jump", "_step")).alias("label"),
+                (F.least("_step", F.coalesce("_jump", "_step")) < F.col("label")).alias("_moved"),
+            )
             .checkpoint()
         )
         moved = new.where(F.col("_moved")).limit(1).count()
