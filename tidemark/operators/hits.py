@@ -3,8 +3,9 @@
 Hits are deduplicated on ``hit_id`` first (re-delivered copies are
 identical).  Every grouping by address aggregates partially on the map side,
 so an address holding a large share of the log is summed in pieces rather
-than in one task; sessions are cut inside hourly slices of each address and
-stitched afterwards for the same reason.
+than in one task; sessions are built from half-hour slices of each address
+(shorter than the session gap, so never cut inside) and stitched afterwards
+for the same reason.
 """
 
 from __future__ import annotations
@@ -83,28 +84,28 @@ def event_type_pivot(hits: DataFrame) -> DataFrame:
 def visit_sessions(hits: DataFrame) -> DataFrame:
     """Sessions per address: a new one starts after more than 30 minutes without a hit.
 
-    1. Within each (address, hour) slice, hits are ordered and cut at gaps
-       into slice-local pieces, and reduced to one row per piece and page.
-    2. The pieces (far fewer rows than hits) are ordered per address and
-       merged across slice borders by the same gap rule, giving each piece
+    1. Hits fall into (address, half-hour) slices.  A slice is shorter than
+       the gap, so no session can break inside one: each non-empty slice is
+       one piece, reduced to one row per piece and page by a hash aggregate
+       (combined on the map side, so a busy address is summed in pieces and
+       the raw hits are never sorted).
+    2. The pieces (at most 48 per address and day) are ordered per address
+       and merged across slice borders by the gap rule, giving each piece
        its session start.
     3. The piece-page rows take their session's start and are summed; the
        distinct pages are counted as a two-level aggregate.
 
-    The hits are read, deduplicated and windowed once; both later steps read
-    the checkpointed piece-page aggregate.
+    Both later steps read the checkpointed piece-page aggregate, so the hits
+    are read and deduplicated once.
     """
     gap = F.expr(SESSION_GAP)
     h = distinct_hits(hits.select("hit_id", "email", "hit_ts", "page")).where(F.col("email").isNotNull())
-    h = h.withColumns({"_day": F.to_date("hit_ts"), "_hour": F.hour("hit_ts")})
-    piece_key = ["email", "_day", "_hour", "_local"]
-    w = Window.partitionBy("email", "_day", "_hour").orderBy("hit_ts", "hit_id")
-    prev = F.lag("hit_ts").over(w)
-    cut = F.when(prev.isNull() | (F.col("hit_ts") > prev + gap), 1).otherwise(0)
-    local = h.withColumn("_cut", cut).withColumn("_local", F.sum("_cut").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    # Checkpointed: both later steps read it, and the hits are windowed only once.
+    # Half-hour slices from the timestamp's own fields (no time zone involved);
+    # a slice must not be longer than the session gap.
+    piece_key = ["email", "_day", "_hour", "_half"]
+    h = h.withColumns({"_day": F.to_date("hit_ts"), "_hour": F.hour("hit_ts"), "_half": (F.minute("hit_ts") >= 30).cast("int")})
     piece_pages = (
-        local.groupBy(*piece_key, "page")
+        h.groupBy(*piece_key, "page")
         .agg(F.min("hit_ts").alias("_first"), F.max("hit_ts").alias("_last"), F.count("*").alias("_hits"))
         .checkpoint()
     )
