@@ -43,7 +43,7 @@ def test_job_matches_reference_sql(spark, tables, name):
     assert _rows(df.collect()) == _rows(want)
 
 
-ZONE_SENSITIVE = ["late_landings", "load_run_notifications", "late_arrival_report", "late_hits_by_source", "visits_from_hits", "pending_file_loads"]
+ZONE_SENSITIVE = ["late_landings", "load_latency", "load_run_notifications", "late_arrival_report", "late_hits_by_source", "visits_from_hits", "pending_file_loads"]
 
 
 @pytest.mark.parametrize("name", ZONE_SENSITIVE)

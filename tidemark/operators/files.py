@@ -1,4 +1,4 @@
-"""Landing manifest and load history: pending files, notices, late and repeated arrivals."""
+"""Landing manifest and load history: pending files, notices, latency, late and repeated arrivals."""
 
 from __future__ import annotations
 
@@ -45,6 +45,47 @@ def run_notifications(runs: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def load_latency(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per arrival: attempts, failures, the first successful load and the time from landing to it.
+
+    ``failed`` counts attempts that ended in any state but success (failed,
+    timed out, stopped); ``unfinished`` those with no state yet (running, or
+    lost in a crash).  ``loaded_at`` is the earliest finish of a successful
+    attempt, with its run id and rows read; an arrival never loaded keeps
+    nulls there, so files that are not fresh stay visible.  The history is
+    reduced to one row per arrival before it meets the manifest.
+    """
+    status = F.col("status")
+    success = status == F.lit("SUCCEEDED")
+    first = F.min(F.when(success & F.col("finished_at").isNotNull(), F.struct("finished_at", "run_id", "rows_read")))
+    per_arrival = runs.groupBy("landing_id").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(status.isNotNull() & ~success).alias("failed"),
+        F.count_if(status.isNull()).alias("unfinished"),
+        F.max(success).alias("loaded"),
+        first.alias("_first"),
+    )
+    return (
+        files.select("landing_id", "file_name", "feed", "run_date", "landed_at")
+        .join(per_arrival, "landing_id", "left")
+        .select(
+            "landing_id",
+            "file_name",
+            "feed",
+            "run_date",
+            "landed_at",
+            F.coalesce("attempts", F.lit(0)).alias("attempts"),
+            F.coalesce("failed", F.lit(0)).alias("failed"),
+            F.coalesce("unfinished", F.lit(0)).alias("unfinished"),
+            F.coalesce("loaded", F.lit(False)).alias("loaded"),
+            F.col("_first.finished_at").alias("loaded_at"),
+            F.col("_first.run_id").alias("load_run_id"),
+            F.col("_first.rows_read").alias("rows_read"),
+            seconds_between(F.col("landed_at"), F.col("_first.finished_at")).alias("latency_seconds"),
+        )
+    )
+
+
 def _noon(day: Column) -> Column:
     return day.cast("timestamp_ntz") + F.expr(f"INTERVAL {LOAD_HOUR} HOURS")
 

@@ -490,6 +490,11 @@ def load_run_notifications(spark: SparkSession, root: str) -> DataFrame:
     return files_ops.run_notifications(read_table(spark, root, "load_runs"), read_table(spark, root, "feed_files"))
 
 
+def load_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per file arrival: load attempts, failures, first successful load and landing-to-load latency."""
+    return files_ops.load_latency(read_table(spark, root, "feed_files"), read_table(spark, root, "load_runs"))
+
+
 def late_landings(spark: SparkSession, root: str) -> DataFrame:
     """File arrivals after noon of their business day, and the day whose scheduled run takes them."""
     return files_ops.late_arrivals(read_table(spark, root, "feed_files"))
