@@ -210,6 +210,33 @@ def reconcile(stored: DataFrame, derived: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_engagement(stored: DataFrame, hits: DataFrame) -> DataFrame:
+    """Stored opens and clicks next to the open and click hits the tracker logged, per stored address.
+
+    Only open and click hits are kept, before the deduplication shuffle, and
+    they are reduced to one row per address by a partial aggregate, so the
+    join meets one row per address from the hit log.  Event types compare
+    case-insensitively; addresses compare exactly, as the stored key does.
+    """
+    kind = F.lower(F.col("event_type"))
+    h = distinct_hits(hits.select("hit_id", "email", "event_type").where(F.col("email").isNotNull() & kind.isin("open", "click")))
+    per = h.groupBy("email").agg(
+        F.count_if(F.lower(F.col("event_type")) == "open").alias("_opens"),
+        F.count_if(F.lower(F.col("event_type")) == "click").alias("_clicks"),
+    )
+    opens = F.coalesce(F.col("_opens"), F.lit(0)).cast("bigint")
+    clicks = F.coalesce(F.col("_clicks"), F.lit(0)).cast("bigint")
+    return stored.select("email", "opens", "clicks").join(per, "email", "left").select(
+        "email",
+        F.col("opens").alias("stored_opens"),
+        opens.alias("hit_opens"),
+        F.col("clicks").alias("stored_clicks"),
+        clicks.alias("hit_clicks"),
+        (F.col("opens") - opens).alias("open_gap"),
+        (F.col("clicks") - clicks).alias("click_gap"),
+    )
+
+
 def shared_ip_clusters(hits: DataFrame) -> DataFrame:
     """Connected components of addresses linked by a shared IP, labelled by their smallest address.
 

@@ -557,6 +557,11 @@ def visitor_hits_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return hits_ops.reconcile(read_table(spark, root, "visitor_store"), derived)
 
 
+def engagement_hits_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Stored opens and clicks next to the open and click hits the tracker logged, per stored address."""
+    return hits_ops.reconcile_engagement(read_table(spark, root, "mail_store"), _hits(spark, root))
+
+
 def shared_ip_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Groups of addresses linked through shared IPs, labelled by their smallest address."""
     shared_root(spark)
