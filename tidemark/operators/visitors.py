@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.contracts import VISITOR
+from tidemark.contracts import SENTINEL, VISITOR
 from tidemark.functions.times import ntz_literal
 
 
@@ -26,6 +26,28 @@ def activity_bands(table: DataFrame) -> DataFrame:
     )
 
 
+def _visit_month(text: Column) -> Column:
+    """``yyyy-MM`` of a stored ``dd/MM/yyyy HH:mm`` date; null for the sentinel, null or malformed text."""
+    ok = text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$") & (text != F.lit(SENTINEL))
+    return F.when(ok, F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2)))
+
+
+def first_visit_cohorts(table: DataFrame) -> DataFrame:
+    """Visitors per month of first visit: how many, how many came back in a later month, their visits.
+
+    A visitor returned when the last visit falls in a later month than the
+    first.  Unknown first visits (sentinel, null) form the null cohort.  The
+    months are few, so the aggregate combines on the map side.
+    """
+    first = _visit_month(F.col("fecha_primera_vista"))
+    last = _visit_month(F.col("fecha_ultima_vista"))
+    return table.groupBy(first.alias("first_visit_month")).agg(
+        F.count("*").alias("visitors"),
+        F.count_if(last > first).alias("returned"),
+        F.sum("vistas_totales").cast("bigint").alias("visits"),
+    )
+
+
 def engagement_profile(visitors: DataFrame, statistics: DataFrame) -> DataFrame:
     """Visits next to mail engagement for addresses present in both tables."""
     v = visitors.select("email", "vistas_totales", "fecha_ultima_vista")

@@ -45,7 +45,7 @@ from tidemark.operators.validate import (
     prepare_statistics,
     strict_split,
 )
-from tidemark.operators.visitors import activity_bands, audit_columns, engagement_profile
+from tidemark.operators.visitors import activity_bands, audit_columns, engagement_profile, first_visit_cohorts
 from tidemark.plans import batches
 from tidemark.plans.loads import backup_raw_lines, run_statistics_load, run_visitor_load
 from tidemark.plans.warehouse import Warehouse
@@ -324,6 +324,11 @@ def visitor_activity_bands(spark: SparkSession, root: str) -> DataFrame:
     return activity_bands(visitor_loaded_table(spark, root))
 
 
+def visitor_first_visit_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors per month of first visit after today's load: count, returned in a later month, visits."""
+    return first_visit_cohorts(visitor_loaded_table(spark, root))
+
+
 def visitor_engagement_profile(spark: SparkSession, root: str) -> DataFrame:
     """Site visits next to mail engagement for addresses in both loaded tables."""
     return engagement_profile(visitor_loaded_table(spark, root), statistics_loaded_table(spark, root))
