@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,10 +78,11 @@ def run_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str) -> D
 
 
 WINDOW_OUTPUT = "window_start timestamp_ntz, window_end timestamp_ntz, hits long, emails long, late long"
-WINDOW_STATE = "hits long, emails array<string>"
+# Open hourly windows of one day and bucket: hour of day, on-time hits, distinct addresses.
+WINDOW_STATE = "hours array<int>, hits array<long>, emails array<array<string>>"
 
-# Each window's state is split over address buckets (by address hash), so one
-# busy hour is counted by several tasks; distinct addresses never span
+# Each day's state is split over address buckets (by address hash), so one
+# busy day is counted by several tasks; distinct addresses never span
 # buckets, so the buckets' distinct counts add up exactly.  By default there
 # is one bucket per this many cores of the cluster.
 CORES_PER_BUCKET = 8
@@ -91,50 +93,62 @@ def default_buckets(spark: SparkSession) -> int:
 
 
 def _window_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per hourly window and address bucket: gather on-time hits until the window closes.
-
-    On-time hits (arrived at most two hours after the window end) accumulate
-    in state; when the arrival-time watermark passes that deadline the
-    window's on-time row is emitted once and its state dropped.  Late hits
-    are emitted as increments immediately, so the window's row never
-    needs revising.
+    """Per day and address bucket: gather each hourly window's on-time hits until it closes.
+
+    On-time hits (arrived at most two hours after their window's end)
+    accumulate in state per hour; when the arrival-time watermark passes an
+    hour's deadline, that window's on-time row is emitted once and dropped
+    from state.  Late hits are emitted as increments immediately, so a
+    window's row never needs revising.  One state group holds a day's
+    windows, so each batch calls Python once per day and bucket rather than
+    once per hour; the timeout follows the earliest open deadline.
     """
-    start = pd.Timestamp(key[0])
-    end = start + pd.Timedelta(hours=1)
-    deadline = end + pd.Timedelta(hours=ALLOWED_LATENESS_HOURS)
-    if state.hasTimedOut:
-        hits, emails = state.get
-        state.remove()
-        yield pd.DataFrame({"window_start": [start], "window_end": [end], "hits": [hits], "emails": [len(emails)], "late": [0]})
-        return
-    hits, emails = state.get if state.exists else (0, [])
-    seen = set(emails)
-    late = 0
-    limit = deadline.to_datetime64()
-    for pdf in batches:
-        on_time = pdf["received_ts"].to_numpy() <= limit
-        n = int(on_time.sum())
-        hits += n
-        late += len(on_time) - n
-        if n:
-            seen.update(e for e in pdf["email"].to_numpy()[on_time] if isinstance(e, str))
-    deadline_ms = int(deadline.timestamp() * 1000)
+    day = pd.Timestamp(key[0])
+    pending: dict[int, list] = {}
+    if state.exists:
+        hours, hits, emails = state.get
+        pending = {int(h): [int(n), set(e)] for h, n, e in zip(hours, hits, emails)}
+    late: dict[int, int] = {}
+    if not state.hasTimedOut:
+        for pdf in batches:
+            hour = pdf["hour"].to_numpy().astype("int64")
+            deadline = day.to_datetime64() + (hour + 1 + ALLOWED_LATENESS_HOURS) * np.timedelta64(1, "h")
+            on_time = pdf["received_ts"].to_numpy() <= deadline
+            addresses = pdf["email"].to_numpy()
+            for h in np.unique(hour):
+                in_hour = hour == h
+                kept = on_time & in_hour
+                n = int(kept.sum())
+                if n < int(in_hour.sum()):
+                    late[int(h)] = late.get(int(h), 0) + int(in_hour.sum()) - n
+                if n:
+                    entry = pending.setdefault(int(h), [0, set()])
+                    entry[0] += n
+                    entry[1].update(e for e in addresses[kept] if isinstance(e, str))
+
+    def deadline_ms(h: int) -> int:
+        return int((day + pd.Timedelta(hours=h + 1 + ALLOWED_LATENESS_HOURS)).timestamp() * 1000)
+
     rows = {"window_start": [], "window_end": [], "hits": [], "emails": [], "late": []}
 
-    def emit(h: int, e: int, lt: int) -> None:
-        for k, v in zip(rows, (start, end, h, e, lt)):
+    def emit(h: int, n: int, e: int, lt: int) -> None:
+        start = day + pd.Timedelta(hours=h)
+        for k, v in zip(rows, (start, start + pd.Timedelta(hours=1), n, e, lt)):
             rows[k].append(v)
 
-    if hits and deadline_ms <= state.getCurrentWatermarkMs():
-        # The window closed while this batch was read: emit its on-time row now.
-        if state.exists:
-            state.remove()
-        emit(hits, len(seen), 0)
-    elif hits:
-        state.update((hits, list(seen)))
-        state.setTimeoutTimestamp(deadline_ms)
-    if late:
-        emit(0, 0, late)
+    watermark = state.getCurrentWatermarkMs()
+    for h in sorted(pending):
+        if deadline_ms(h) <= watermark:
+            n, seen = pending.pop(h)
+            emit(h, n, len(seen), 0)
+    for h, lt in sorted(late.items()):
+        emit(h, 0, 0, lt)
+    if pending:
+        open_hours = sorted(pending)
+        state.update((open_hours, [pending[h][0] for h in open_hours], [sorted(pending[h][1]) for h in open_hours]))
+        state.setTimeoutTimestamp(deadline_ms(open_hours[0]))
+    elif state.exists:
+        state.remove()
     if rows["hits"]:
         yield pd.DataFrame(rows)
 
@@ -144,13 +158,14 @@ def window_rows(hits: DataFrame, buckets: int | None = None) -> DataFrame:
     buckets = buckets or default_buckets(hits.sparkSession)
     deduped = dedupe_hits(hits).where(F.col("hit_ts").isNotNull())
     keyed = deduped.select(
-        F.date_trunc("hour", "hit_ts").alias("window_start"),
+        F.date_trunc("day", "hit_ts").alias("day"),
         F.pmod(F.xxhash64("email"), F.lit(buckets)).alias("bucket"),
+        F.hour("hit_ts").alias("hour"),
         "email",
         "received_ts",
         "arrival",
     )
-    return keyed.groupBy("window_start", "bucket").applyInPandasWithState(
+    return keyed.groupBy("day", "bucket").applyInPandasWithState(
         _window_counts, WINDOW_OUTPUT, WINDOW_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
