@@ -109,3 +109,30 @@ def test_restart_after_a_crash_inside_a_batch(spark, scratch, after_commit):
     assert len(wh.applied_batches("visitor")) == 3
     docs = wh.error_log().where(F.col("malformacion").contains("not-an-address")).count()
     assert docs == 1
+
+
+def test_hourly_windows_of_one_day_close_at_their_own_deadlines(spark, scratch):
+    import datetime as dt
+
+    from tidemark.streaming.hits import HIT_SCHEMA, end_of_stream_marker, run_hourly_windows
+
+    t = dt.datetime
+    # Made-up hits in three arrival files (one micro-batch each).  Hour 10 closes
+    # at 13:00 by arrival, hour 12 at 15:00; the second file moves the watermark
+    # past 13:00 while hour 12 is still open and gains an on-time hit.
+    files = [
+        [(1, "a@x.com", t(2025, 1, 1, 10, 5), t(2025, 1, 1, 10, 6), "page_view", "/", None, None, None),
+         (2, "b@x.com", t(2025, 1, 1, 12, 10), t(2025, 1, 1, 12, 11), "page_view", "/", None, None, None)],
+        [(3, "d@x.com", t(2025, 1, 1, 10, 30), t(2025, 1, 1, 13, 30), "open", None, None, None, None),
+         (4, "c@x.com", t(2025, 1, 1, 12, 20), t(2025, 1, 1, 14, 50), "click", "/c", None, None, None)],
+        [(5, "c@x.com", t(2025, 1, 1, 12, 40), t(2025, 1, 1, 14, 55), "click", "/c", None, None, None),
+         (6, "e@x.com", t(2025, 1, 1, 12, 45), t(2025, 1, 1, 16, 0), "click", "/e", None, None, None)],
+    ]
+    landing = os.path.join(scratch, "hits")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, HIT_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"s{i}"))
+    marker = spark.createDataFrame([end_of_stream_marker(t(2025, 2, 1))], HIT_SCHEMA)
+    marker.coalesce(1).write.parquet(os.path.join(landing, "s9"))
+    got = {r["window_start"]: (r["hits"], r["emails"], r["late"]) for r in
+           run_hourly_windows(spark, landing, os.path.join(scratch, "sink"), os.path.join(scratch, "cp")).collect()}
+    assert got == {t(2025, 1, 1, 10): (1, 1, 1), t(2025, 1, 1, 12): (3, 2, 1)}
