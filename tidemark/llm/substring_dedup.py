@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.packed import blocks, unpacked
 from tidemark.llm.words import Words, mix, ragged, text_slices
 
 WINDOW = 13
@@ -120,22 +121,6 @@ def repeated_cells(rows: DataFrame) -> tuple[np.ndarray, int]:
     return bits.reshape(2, -1), sum(r["words"] for r in merged)
 
 
-def _blocks(group: np.ndarray, columns: dict[str, np.ndarray], name: str) -> pa.RecordBatch:
-    """Pack values of equal ``group`` into one row of binary columns."""
-    order = np.argsort(group, kind="stable")
-    groups, at = np.unique(group[order], return_index=True)
-    ends = np.append(at[1:], len(group))
-    out = {name: pa.array(groups.astype(np.int64))}
-    for key, values in columns.items():
-        data, size = values[order].tobytes(), values.itemsize
-        out[key] = pa.array([data[a * size : b * size] for a, b in zip(at.tolist(), ends.tolist(), strict=True)], pa.binary())
-    return pa.RecordBatch.from_pydict(out)
-
-
-def _unpacked(table: pa.Table, name: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-
-
 def removed_windows(rows: DataFrame, sketch: np.ndarray, groups: int) -> DataFrame:
     """Windows that a smaller document has, packed by ``texts`` group: the rows' ``content`` and each first word."""
     shared = rows.sparkSession.sparkContext.broadcast(sketch)
@@ -159,22 +144,22 @@ def removed_windows(rows: DataFrame, sketch: np.ndarray, groups: int) -> DataFra
                 values["first"] = (first - words.doc_words[doc]).astype(np.int32)
                 # Of a window in many of these documents, those of the smallest go on to be compared; the fate of the others is clear.
                 known = later(values)
-                yield _blocks(one[~known] % np.uint64(groups), {k: v[~known] for k, v in values.items()}, "windows")
+                yield blocks(one[~known] % np.uint64(groups), {k: v[~known] for k, v in values.items()}, "windows")
                 known = np.flatnonzero(known)
                 if len(known):
                     packed = {k: values[k][known] for k in ("content", "first")}
-                    block = _blocks(packed["content"].view(np.uint64) % np.uint64(groups), packed, "windows")
+                    block = blocks(packed["content"].view(np.uint64) % np.uint64(groups), packed, "windows")
                     empty = pa.array([b""] * len(block), pa.binary())
                     yield pa.RecordBatch.from_arrays([block.column(0), empty, empty, empty, *block.columns[1:]], names=["windows", *kinds])
 
     def compare(table: pa.Table) -> pa.Table:
         open_ = table.filter(pa.compute.greater(pa.compute.binary_length(table.column("one")), 0))
         clear = table.filter(pa.compute.equal(pa.compute.binary_length(table.column("one")), 0))
-        values = {k: _unpacked(open_, k, kind) for k, kind in kinds.items()}
+        values = {k: unpacked(open_, k, kind) for k, kind in kinds.items()}
         gone = later(values)
-        content = np.concatenate([values["content"][gone], _unpacked(clear, "content", "<i8")])
-        first = np.concatenate([values["first"][gone], _unpacked(clear, "first", "<i4")])
-        return pa.Table.from_batches([_blocks(content.view(np.uint64) % np.uint64(groups), {"content": content, "first": first}, "texts")])
+        content = np.concatenate([values["content"][gone], unpacked(clear, "content", "<i8")])
+        first = np.concatenate([values["first"][gone], unpacked(clear, "first", "<i4")])
+        return pa.Table.from_batches([blocks(content.view(np.uint64) % np.uint64(groups), {"content": content, "first": first}, "texts")])
 
     schema = ", ".join(["windows long", *(f"{k} binary" for k in kinds)])
     found = rows.select("doc_id", "content", "text").mapInArrow(suspects, schema)
@@ -237,7 +222,7 @@ def remove_repeated_passages(docs: DataFrame, one_space: bool = True, doc_id: st
     removed = removed_windows(rows, sketch, groups)
 
     def cut(texts: pa.Table, windows: pa.Table) -> pa.Table:
-        contents, firsts = _unpacked(windows, "content", "<i8"), _unpacked(windows, "first", "<i4")
+        contents, firsts = unpacked(windows, "content", "<i8"), unpacked(windows, "first", "<i4")
         order = np.argsort(contents, kind="stable")
         contents, firsts = contents[order], firsts[order]
         texts = texts.combine_chunks()
