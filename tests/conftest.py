@@ -21,7 +21,7 @@ def spark():
     )
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidemark-test-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-test-"))
     from tidemark.session import shared_root
 
     shared_root(s)

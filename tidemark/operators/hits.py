@@ -123,30 +123,19 @@ def visit_sessions(hits: DataFrame) -> DataFrame:
     )
 
 
-def daily_unique_visitors(hits: DataFrame, rsd: float = 0.005, exact_below: int = 1000) -> DataFrame:
+def daily_unique_visitors(hits: DataFrame, lg_size: int = 16) -> DataFrame:
     """Exact distinct hits and approximately distinct addresses per day.
 
-    Addresses are counted with HyperLogLog++ sketches (``rsd`` 0.5%, merged
-    from partial sketches, so no day is gathered in one task).  A sketch's
-    error is relative only in expectation; on days whose estimate is below
-    ``exact_below`` a single hash collision can already exceed a few percent,
-    so those (small, by definition cheap) days are recounted exactly.
+    Addresses are counted with HyperLogLog sketches of ``2 ** lg_size`` cells (a
+    relative error of about 0.4%), merged from partial ones, so no day is gathered
+    in one task.  A sketch lists its first values one by one, so small days
+    are as good as exact.
     """
-    day = F.to_date("hit_ts").alias("day")
     # Hits are deduplicated first so both counts are plain aggregates: mixing a
     # DISTINCT aggregate with a sketch would give every (day, hit) group its own sketch.
     unique = distinct_hits(hits.select("hit_id", "email", "hit_ts"))
-    approx = unique.groupBy(day).agg(F.count("*").alias("hits"), F.approx_count_distinct("email", rsd).alias("visitors"))
-    small = broadcast_if_small(approx.where(F.col("visitors") < exact_below).select("day"))
-    exact = (
-        hits.withColumn("day", F.to_date("hit_ts"))
-        .join(small, "day", "left_semi")
-        .groupBy("day")
-        .agg(F.count_distinct("email").alias("exact"))
-    )
-    return approx.join(exact, "day", "left").select(
-        "day", "hits", F.coalesce(F.col("exact"), F.col("visitors")).alias("visitors")
-    )
+    visitors = F.hll_sketch_estimate(F.hll_sketch_agg("email", F.lit(lg_size)))
+    return unique.groupBy(F.to_date("hit_ts").alias("day")).agg(F.count("*").alias("hits"), F.coalesce(visitors, F.lit(0)).alias("visitors"))
 
 
 def late_arrivals(hits: DataFrame) -> DataFrame:

@@ -23,6 +23,11 @@ def _sides(kept: DataFrame, stored: DataFrame, key: str, how: str, collation: st
     return kept.alias("k").join(stored.alias("s"), _key("k", key, collation) == _key("s", key, collation), how)
 
 
+def _one_more(counter: Column) -> Column:
+    """The counter plus 1; one at the largest value stays there."""
+    return F.coalesce(F.try_add(counter, F.lit(1)), counter)
+
+
 def _visitor_values(merge: str) -> dict[str, Column]:
     """Column values of a visitor row given the joined kept (k) and stored (s) sides."""
     k_missing = F.col("k.email").isNull()
@@ -38,7 +43,7 @@ def _visitor_values(merge: str) -> dict[str, Column]:
             out[c] = (
                 F.when(k_missing, F.col(f"s.{c}"))
                 .when(s_missing, F.col(f"k.{c}"))
-                .otherwise(F.col(f"s.{c}") + 1)
+                .otherwise(_one_more(F.col(f"s.{c}")))
             )
     elif merge == "script":
         # Matched: first visit from the batch, last visit stays stored, batch counters + 1.
@@ -48,7 +53,7 @@ def _visitor_values(merge: str) -> dict[str, Column]:
             out[c] = (
                 F.when(k_missing, F.col(f"s.{c}"))
                 .when(s_missing, F.col(f"k.{c}"))
-                .otherwise(F.col(f"k.{c}") + 1)
+                .otherwise(_one_more(F.col(f"k.{c}")))
             )
     else:
         raise ValueError(f"unknown merge {merge!r}; use 'design' or 'script'")
@@ -90,8 +95,17 @@ def stored_keys_in(stored: DataFrame, kept: DataFrame, key: str = "email", small
     return stored.select(key).join(F.broadcast(keys) if small_batch else keys, key, "left_semi")
 
 
-def visitor_changes(kept: DataFrame, stored: DataFrame, merge: str = "design", collation: str | None = None) -> DataFrame:
-    """Only the rows an upsert must apply, with ``change`` = 'insert' or 'update'."""
+def visitor_changes(
+    kept: DataFrame, stored: DataFrame, merge: str = "design", collation: str | None = None, small_batch: bool = False
+) -> DataFrame:
+    """Only the rows an upsert must apply, with ``change`` = 'insert' or 'update'.
+
+    With ``small_batch`` the stored rows are first cut down to those in the
+    (broadcast) batch, so the stored table is scanned but not shuffled.
+    """
+    if small_batch:
+        batch_keys = F.broadcast(kept.select(F.col("email").alias("_bk")))
+        stored = stored.join(batch_keys, _eq(F.col("email"), F.col("_bk"), collation), "left_semi")
     values = _visitor_values(merge)
     change = F.when(F.col("s.email").isNull(), F.lit("insert")).otherwise(F.lit("update"))
     return _sides(kept, stored, "email", "left", collation).select(*[v.alias(n) for n, v in values.items()], change.alias("change"))

@@ -61,6 +61,14 @@ def error_documents(rejects: DataFrame, feed: str, payload: Column, random_ids:
     )
 
 
+def corrupt_line_documents(parsed: DataFrame, feed: str) -> DataFrame:
+    """``malformacion, error_id`` for landed lines that can't be split: file, line number and text."""
+    lines = parsed.where(F.col("status") == "corrupt").withColumn("occurrence", F.lit(1))
+    eid = error_id(f"{feed}-line", ("file_name", "line_no"))
+    payload = F.struct("file_name", "line_no", "text")
+    return lines.select(F.to_json(F.struct(eid.alias("uuid"), payload.alias("payload")), JSON_OPTIONS).alias("malformacion"), eid.alias("error_id"))
+
+
 def text_documents(rows: DataFrame, columns: Sequence[str], id_col: str = "id") -> DataFrame:
     """The text error shape: fields joined by ' | ' (null as empty) inside ``{"id", "payload": {"text"}}``."""
     text = F.concat_ws(TEXT_SEPARATOR, *[F.coalesce(F.col(c), F.lit("")) for c in columns])

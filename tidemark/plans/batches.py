@@ -96,23 +96,26 @@ def statistics_errors(batch: DataFrame) -> DataFrame:
 def control_totals(batch: DataFrame, stored: DataFrame, feed: str, collation: str | None = None) -> DataFrame:
     """Rows read, rejected, duplicate, inserted, updated and skipped, and whether they add up.
 
-    One aggregate over the batch left-semi-marked with the stored keys; the
-    stored side contributes only its key column.
+    Rejects and duplicates are only counted. The kept rows, one per address,
+    meet the stored keys, so no common address floods a task.
     """
-    keys = stored.select(F.col("email").alias("_stored_email"), F.lit(True).alias("_stored"))
-    a, b = batch["email"], keys["_stored_email"]
-    cond = (F.collate(a, collation) == F.collate(b, collation)) if collation else (a == b)
-    flagged = batch.join(keys, cond, "left")
-    is_stored = F.coalesce(F.col("_stored"), F.lit(False))
-    kept = F.col("kept")
-    matched = F.count_if(kept & is_stored)
-    totals = flagged.agg(
-        F.count("*").alias("read"),
-        F.count_if(F.col("reason") != F.lit("duplicate_key")).alias("rejected"),
-        F.count_if(F.col("reason") == F.lit("duplicate_key")).alias("duplicates"),
-        F.count_if(kept & ~is_stored).alias("inserted"),
-        (matched if feed == "visitor" else F.lit(0).cast("bigint")).alias("updated"),
-        (matched if feed == "statistics" else F.lit(0).cast("bigint")).alias("skipped"),
+    keys = stored.select(F.col("email").alias("_stored_email"))
+    kept = batch.where("kept").select("email")
+    a, b = F.col("email"), F.col("_stored_email")
+    known = kept.join(keys, (F.collate(a, collation) == F.collate(b, collation)) if collation else (a == b), "left_semi")
+    duplicate = F.col("reason") == F.lit("duplicate_key")
+    names = ["read", "rejected", "duplicates", "kept", "known"]
+    none = F.lit(0).cast("bigint")
+    rows = batch.agg(F.count("*"), F.count_if(F.col("reason") != F.lit("duplicate_key")), F.count_if(duplicate), F.count_if("kept"), none)
+    both = rows.toDF(*names).union(known.agg(none, none, none, none, F.count("*")))
+    sums = both.agg(*[F.sum(n).alias(n) for n in names])
+    totals = sums.select(
+        "read",
+        "rejected",
+        "duplicates",
+        (F.col("kept") - F.col("known")).alias("inserted"),
+        (F.col("known") if feed == "visitor" else none).alias("updated"),
+        (F.col("known") if feed == "statistics" else none).alias("skipped"),
     )
     balanced = F.col("read") == F.col("rejected") + F.col("duplicates") + F.col("inserted") + F.col("updated") + F.col("skipped")
     return totals.select(F.lit(feed).alias("feed"), "*", balanced.alias("balanced"))

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from tidemark.contracts import STATISTICS, VISITOR
 from tidemark.functions.times import ntz_literal
-from tidemark.plans.loads import backup_raw_lines, run_statistics_load, run_visitor_load
+from tidemark.plans.loads import backup_raw_lines, run_landed_load
 from tidemark.plans.warehouse import Warehouse
-from tidemark.sources.landed import as_feed_rows, parse_landed
 
 RUN_STATE_SCHEMA = (
     "run_id string, run_at timestamp_ntz, feed string, files bigint, read bigint, rejected bigint, duplicates bigint, "
@@ -54,18 +53,19 @@ def scheduled_run(
     lines = landed.join(due.select("file_name"), "file_name", "left_semi")
     backup_raw_lines(wh, lines, due)
     states = []
-    for contract, load in ((VISITOR, run_visitor_load), (STATISTICS, run_statistics_load)):
-        names = sorted(r["file_name"] for r in due.where(F.col("feed") == contract.name).collect())
-        row = {"run_id": run_id, "run_at": run_at, "feed": contract.name, "files": len(names), "message": None}
+    for contract in (VISITOR, STATISTICS):
+        count = due.where(F.col("feed") == contract.name).select("file_name").distinct().count()
+        row = {"run_id": run_id, "run_at": run_at, "feed": contract.name, "files": count, "message": None}
         try:
-            batch = as_feed_rows(parse_landed(lines, due, contract), contract)
-            result = load(wh, batch, batch_id=f"{contract.name}:" + ",".join(names))
+            result = run_landed_load(wh, lines, due, contract)
             if result.applied:
                 t = wh.totals().where((F.col("run_id") == result.run_id)).first().asDict()
                 row.update({k: t[k] for k in ("read", "rejected", "duplicates", "inserted", "updated", "skipped", "balanced")})
+            else:  # nothing that an earlier run hasn't applied
+                row.update(dict.fromkeys(("read", "rejected", "duplicates", "inserted", "updated", "skipped"), 0), balanced=True)
             row["status"] = "SUCCEEDED"
         except Exception as exc:  # the run records its failure as its final state
-            row.update({"status": "FAILED", "message": str(exc)[:1000]})
+            row.update({"status": "FAILED", "message": str(exc)})
         states.append(row)
     due.unpersist()
     out = spark.createDataFrame(

@@ -47,12 +47,12 @@ from tidemark.operators.validate import (
 )
 from tidemark.operators.visitors import activity_bands, audit_columns, engagement_profile, first_visit_cohorts
 from tidemark.plans import batches
-from tidemark.plans.loads import backup_raw_lines, run_statistics_load, run_visitor_load
+from tidemark.plans.loads import backup_raw_lines, run_landed_load, run_statistics_load, run_visitor_load
 from tidemark.plans.warehouse import Warehouse
 from tidemark.session import new_run_dir, shared_root
 from tidemark.sources import read_table, table_path
 from tidemark.sources.jdbc import Connection, execute, jdbc_scan, jdbc_upsert, key_predicates
-from tidemark.sources.landed import as_feed_rows, parse_landed, schema_drift
+from tidemark.sources.landed import parse_landed, schema_drift
 
 # Key collation of a database whose default comparison ignores case and accents.
 ADDRESS_COLLATION = "UNICODE_CI_AI"
@@ -126,8 +126,8 @@ def visitor_loaded_table(spark: SparkSession, root: str, merge: str = "design")
 
 
 def visitor_initial_load(spark: SparkSession, root: str) -> DataFrame:
-    """First load into an empty table: every kept row as it is."""
-    return batches.visitor_kept_rows(_feed(spark, root, "visit_feed"))
+    """First load into an empty warehouse: every kept row as it is; rejects go to the error log."""
+    return run_visitor_load(_warehouse(spark, root, with_store=False), _feed(spark, root, "visit_feed")).table
 
 
 def visitor_changed_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +156,7 @@ def visitor_load_sorted(spark: SparkSession, root: str) -> DataFrame:
 
 def visitor_script_merge_load(spark: SparkSession, root: str) -> DataFrame:
     """The load with the coded merge: batch counters + 1, first visit from the batch."""
-    return visitor_loaded_table(spark, root, merge="script")
+    return run_visitor_load(_warehouse(spark, root), _feed(spark, root, "visit_feed"), merge="script").table
 
 
 # --- statistics load ---------------------------------------------------------------------
@@ -173,8 +173,8 @@ def statistics_loaded_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def statistics_initial_load(spark: SparkSession, root: str) -> DataFrame:
-    """First load into an empty engagement table: every kept row as it is."""
-    return batches.statistics_kept_rows(_feed(spark, root, "mail_feed"))
+    """First load of engagement into an empty warehouse: every kept row as it is; rejects go to the error log."""
+    return run_statistics_load(_warehouse(spark, root, with_store=False), _feed(spark, root, "mail_feed")).table
 
 
 def statistics_new_records(spark: SparkSession, root: str) -> DataFrame:
@@ -466,8 +466,7 @@ def landed_visitor_load(spark: SparkSession, root: str) -> DataFrame:
     lines, files = _landed(spark, root)
     wh = _warehouse(spark, root)
     backup_raw_lines(wh, lines, files)
-    batch = as_feed_rows(parse_landed(lines, files, VISITOR), VISITOR)
-    return run_visitor_load(wh, batch).table
+    return run_landed_load(wh, lines, files, VISITOR).table
 
 
 def landed_statistics_load(spark: SparkSession, root: str) -> DataFrame:
@@ -475,8 +474,7 @@ def landed_statistics_load(spark: SparkSession, root: str) -> DataFrame:
     lines, files = _landed(spark, root)
     wh = _warehouse(spark, root)
     backup_raw_lines(wh, lines, files)
-    batch = as_feed_rows(parse_landed(lines, files, STATISTICS), STATISTICS)
-    return run_statistics_load(wh, batch).table
+    return run_landed_load(wh, lines, files, STATISTICS).table
 
 
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:

@@ -3,30 +3,32 @@
 A load validates one batch, quarantines its rejects, writes the next table
 and records control totals, in that order:
 
-1. a batch id already in the ledger is skipped (a rerun changes nothing);
+1. rows of files that a committed run has applied are left out, so a rerun
+   or a re-delivered file changes nothing;
 2. the validated batch is written once to staging - it feeds the errors,
    the table and the totals, and cutting lineage there means a lost
    executor recomputes from the staged files, not from the raw feed;
 3. error documents are appended before the table is written, so a failed
    table write still leaves its errors logged;
-4. the visitor table is written as a new snapshot (keyed upsert); the
-   statistics table gains a new part holding only unseen keys;
+4. each table gains a part: the visitor table its new and changed rows, the
+   statistics table unseen keys; stored rows are never rewritten;
 5. control totals are stored with the run id, and the ledger row commits.
 """
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.contracts import STATISTICS, VISITOR, FeedContract
-from tidemark.operators.merge import new_records, upsert_visitors
+from tidemark.operators.merge import new_records, visitor_changes
+from tidemark.operators.quarantine import corrupt_line_documents
 from tidemark.operators.validate import prepare_statistics, prepare_visitors
 from tidemark.plans import batches
-from tidemark.plans.warehouse import Warehouse
+from tidemark.plans.warehouse import Warehouse, path_exists
+from tidemark.sources.landed import as_feed_rows, parse_landed
 
 
 BACKUP_SCHEMA = "file_name string, line_no bigint, line string, run_date date"
@@ -41,15 +43,6 @@ class LoadResult:
     table: DataFrame
 
 
-def batch_id_of(feed: DataFrame, feed_name: str) -> str:
-    """A batch is named by its feed and the sorted names of its source files (hashed when long)."""
-    names = sorted(r["source_file"] for r in feed.select("source_file").distinct().collect())
-    joined = ",".join(names)
-    if len(joined) > 512:
-        joined = f"{len(names)} files sha256 " + hashlib.sha256(joined.encode("utf-8")).hexdigest()
-    return f"{feed_name}:{joined}"
-
-
 # Largest kept batch, in bytes, that is broadcast to the stored table's executors.
 BROADCAST_BATCH_BYTES = 256 * 1024 * 1024
 
@@ -86,6 +79,16 @@ def _staged_batch(wh: Warehouse, feed: DataFrame, run_id: str, prepare, mark) ->
     return _stage(wh, mark(prepared), run_id, "batch")
 
 
+def _to_apply(wh: Warehouse, name: str, feed: DataFrame, batch_id: str | None, run_id: str) -> tuple[DataFrame | None, str]:
+    """The rows still to load, None if there is nothing to do, and the batch's id in the ledger."""
+    if batch_id and wh.applied(name, batch_id):
+        return None, batch_id
+    rows = wh.new_rows(name, feed)
+    if rows is not feed and rows.isEmpty():
+        return None, batch_id or ""
+    return rows, batch_id or f"{name}:{run_id}"
+
+
 def run_visitor_load(
     wh: Warehouse, feed: DataFrame, batch_id: str | None = None, merge: str = "design", collation: str | None = None
 ) -> LoadResult:
@@ -95,33 +98,36 @@ def run_visitor_load(
     ignore case and accents, as a database's default collation may; by
     default addresses compare exactly.
     """
-    batch_id = batch_id or batch_id_of(feed, "visitor")
-    if wh.applied("visitor", batch_id):
-        return LoadResult("visitor", batch_id, "", False, wh.table("visitor", VISITOR.stored_schema))
     run_id = wh.new_run_id()
+    feed, batch_id = _to_apply(wh, "visitor", feed, batch_id, run_id)
     stored = wh.table("visitor", VISITOR.stored_schema)
+    if feed is None:
+        return LoadResult("visitor", batch_id, "", False, stored)
     staged = _staged_batch(wh, feed, run_id, prepare_visitors, lambda p: batches.mark_visitors(p, collation))
     wh.append_errors(batches.visitor_errors(staged), run_id)
     kept = batches.visitor_kept(staged)
     out = wh.path("tables", "visitor", run_id)
-    upsert_visitors(kept, stored, merge, _fits_broadcast(staged, VISITOR), collation).write.parquet(out)
+    small = _fits_broadcast(staged, VISITOR)
+    wh.write_changes("visitor", visitor_changes(kept, stored, merge, collation, small).drop("change"), out)
     wh.record_totals(batches.control_totals(staged, stored, "visitor", collation), run_id)
-    wh.commit("visitor", batch_id, run_id, out, "snapshot")
+    wh.record_files("visitor", staged, run_id)
+    wh.commit("visitor", batch_id, run_id, out, "upsert")
     return LoadResult("visitor", batch_id, run_id, True, wh.table("visitor", VISITOR.stored_schema))
 
 
 def run_statistics_load(wh: Warehouse, feed: DataFrame, batch_id: str | None = None) -> LoadResult:
     """Validate, quarantine and insert the unseen keys of one engagement batch."""
-    batch_id = batch_id or batch_id_of(feed, "statistics")
-    if wh.applied("statistics", batch_id):
-        return LoadResult("statistics", batch_id, "", False, wh.table("statistics", STATISTICS.stored_schema))
     run_id = wh.new_run_id()
+    feed, batch_id = _to_apply(wh, "statistics", feed, batch_id, run_id)
     stored = wh.table("statistics", STATISTICS.stored_schema)
+    if feed is None:
+        return LoadResult("statistics", batch_id, "", False, stored)
     staged = _staged_batch(wh, feed, run_id, prepare_statistics, batches.mark_statistics)
     wh.append_errors(batches.statistics_errors(staged), run_id)
     out = wh.path("tables", "statistics", run_id)
     new_records(batches.statistics_kept(staged), stored, small_batch=_fits_broadcast(staged, STATISTICS)).write.parquet(out)
     wh.record_totals(batches.control_totals(staged, stored, "statistics"), run_id)
+    wh.record_files("statistics", staged, run_id)
     wh.commit("statistics", batch_id, run_id, out, "append")
     return LoadResult("statistics", batch_id, run_id, True, wh.table("statistics", STATISTICS.stored_schema))
 
@@ -135,10 +141,16 @@ def backup_raw_lines(wh: Warehouse, lines: DataFrame, files: DataFrame) -> DataF
     dest = wh.path("backup")
     run_dates = files.select("file_name", "run_date").distinct()
     rows = lines.join(run_dates, "file_name", "left").select("run_date", "file_name", "line_no", "line")
-    try:
-        done = wh.spark.read.parquet(dest).select("file_name").distinct()
+    if path_exists(wh.spark, dest):
+        done = wh.spark.read.schema(BACKUP_SCHEMA).parquet(dest).select("file_name").distinct()
         rows = rows.join(done, "file_name", "left_anti")
-    except Exception:
-        pass
     rows.write.mode("append").partitionBy("run_date").parquet(dest)
     return wh.spark.read.schema(BACKUP_SCHEMA).parquet(dest).select("run_date", "file_name", "line_no", "line")
+
+
+def run_landed_load(wh: Warehouse, lines: DataFrame, files: DataFrame, contract: FeedContract, batch_id: str | None = None) -> LoadResult:
+    """Load a feed's landed lines; those that can't be split go to the error log with their file, number and text."""
+    parsed = parse_landed(lines, files, contract, with_text=True)
+    wh.append_errors(corrupt_line_documents(parsed, contract.name), wh.new_run_id())
+    load = run_visitor_load if contract.name == VISITOR.name else run_statistics_load
+    return load(wh, as_feed_rows(parsed, contract), batch_id=batch_id)

@@ -9,7 +9,8 @@ not applied again, which makes reruns and stream replays safe.
 Layout under the root::
 
     ledger/                    one row per committed batch
-    tables/<feed>/<run id>/    visitor snapshots; statistics insert parts
+    files/                     the feed files of each run; they count once the run is in the ledger
+    tables/<feed>/<run id>/    snapshots; changed visitor rows; statistics insert parts
     errors/                    appended error documents (id, malformacion, error_id, run_id)
     totals/                    control totals per run
     staging/<run id>/          the validated batch, written once per run
@@ -26,13 +27,19 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.contracts import ERROR_LOG_SCHEMA
-from tidemark.operators.util import DEFAULT_BROADCAST_ROWS, rows_at_most
+from tidemark.operators.util import DEFAULT_BROADCAST_ROWS, broadcast_if_small, rows_at_most
 
 LEDGER_SCHEMA = (
     "feed string, batch_id string, run_id string, path string, mode string, committed_at timestamp_ntz"
 )
 
 
+FILES_SCHEMA = "feed string, source_file string, run_id string"
+APPENDED_SCHEMA = "id bigint, malformacion string, error_id string, run_id string"
+#: Orders the versions of a row that several runs changed.
+VERSION = "_version"
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -47,14 +54,17 @@ class Warehouse:
     def new_run_id() -> str:
         return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
+    def _stored(self, name: str, schema: str) -> DataFrame:
+        """A table of the warehouse; only a missing folder is an empty table, any other failure is an error."""
+        if not path_exists(self.spark, self.path(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
     # -- ledger --------------------------------------------------------------------------
     def _all_ledger_rows(self) -> list:
         """Ledger rows (one per committed batch: small), read once and kept in step with commits."""
         if self._ledger is None:
-            try:
-                self._ledger = self.spark.read.parquet(self.path("ledger")).collect()
-            except Exception:
-                self._ledger = []
+            self._ledger = self._stored("ledger", LEDGER_SCHEMA).collect()
         return self._ledger
 
     def _ledger_rows(self, feed: str) -> list:
@@ -68,7 +78,7 @@ class Warehouse:
         self._all_ledger_rows().extend(Row(**dict(zip(names, r))) for r in rows)
 
     def commit(self, feed: str, batch_id: str, run_id: str, path: str, mode: str) -> None:
-        """Record one applied batch; ``mode`` is ``snapshot`` (replaces) or ``append`` (adds a part)."""
+        """Record one applied batch; ``mode`` is ``snapshot`` (replaces), ``append`` or ``upsert`` (adds a part)."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self._commit_rows([(feed, batch_id, run_id, path, mode, now)])
 
@@ -90,6 +100,21 @@ class Warehouse:
     def applied(self, feed: str, batch_id: str) -> bool:
         return any(r["batch_id"] == batch_id for r in self._ledger_rows(feed))
 
+    # -- files ---------------------------------------------------------------------------
+    def record_files(self, feed: str, rows: DataFrame, run_id: str) -> None:
+        """Note the source files of a run; done before its commit, which makes them count."""
+        names = rows.select(F.lit(feed).alias("feed"), "source_file", F.lit(run_id).alias("run_id")).distinct()
+        names.write.mode("append").parquet(self.path("files"))
+
+    def new_rows(self, feed: str, rows: DataFrame) -> DataFrame:
+        """Feed rows of files that no committed run has applied, whichever job ran it."""
+        if not path_exists(self.spark, self.path("files")):
+            return rows
+        runs = self._stored("ledger", LEDGER_SCHEMA).where(F.col("feed") == feed).select("run_id")
+        files = self._stored("files", FILES_SCHEMA).where(F.col("feed") == feed).join(runs, "run_id", "left_semi")
+        applied = files.select(F.col("source_file").alias("_applied")).distinct()
+        return rows.join(broadcast_if_small(applied), F.col("source_file").eqNullSafe(F.col("_applied")), "left_anti")
+
     def applied_batches(self, feed: str) -> set[str]:
         return {r["batch_id"] for r in self._ledger_rows(feed)}
 
@@ -103,11 +128,32 @@ class Warehouse:
                 paths.append(r["path"])
         return paths
 
-    def table(self, feed: str, schema) -> DataFrame:
-        paths = self.table_paths(feed)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def table(self, feed: str, schema, key: str = "email") -> DataFrame:
+        """The table's current rows: of a key that later runs changed, the last version."""
+        rows = self._ledger_rows(feed)
+        last = max((i for i, r in enumerate(rows) if r["mode"] == "snapshot"), default=0)
+        changed = [r["path"] for r in rows[last:] if r["mode"] == "upsert"]
+        paths = [r["path"] for r in rows[last:] if r["mode"] != "upsert"]
+        base = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        if not changed:
+            return base
+        changes = self.spark.read.parquet(*changed)
+        if len(changed) > 1:
+            latest = F.max_by(F.struct(*base.columns), VERSION).alias("_row")
+            changes = changes.groupBy(key).agg(latest).select("_row.*")
+        changes = changes.select(base.columns)
+        return base.join(changes.select(key), key, "left_anti").select(base.columns).unionByName(changes)
+
+    def write_changes(self, feed: str, rows: DataFrame, path: str) -> None:
+        """Write new and changed rows as a part of a keyed table; commit it as ``upsert``."""
+        rows.withColumn(VERSION, F.lit(len(self._ledger_rows(feed)))).write.parquet(path)
+
+    def compact(self, feed: str, schema) -> None:
+        """Rewrite a table's parts as one snapshot; run it on a schedule, apart from the loads."""
+        run_id = self.new_run_id()
+        path = self.path("tables", feed, run_id)
+        self.table(feed, schema).write.parquet(path)
+        self.commit(feed, f"compact:{run_id}", run_id, path, "snapshot")
 
     # -- errors --------------------------------------------------------------------------
     def register_error_log(self, path: str) -> None:
@@ -117,8 +163,8 @@ class Warehouse:
         """Existing log (if registered) plus every appended document, as ``id, malformacion``."""
         parts = [self.spark.read.schema(ERROR_LOG_SCHEMA).parquet(p).select("id", "malformacion") for p in self.table_paths("errors")]
         appended = self.path("errors")
-        if _exists(self.spark, appended):
-            parts.append(self.spark.read.parquet(appended).select("id", "malformacion"))
+        if path_exists(self.spark, appended):
+            parts.append(self.spark.read.schema(APPENDED_SCHEMA).parquet(appended).select("id", "malformacion"))
         if not parts:
             return self.spark.createDataFrame([], ERROR_LOG_SCHEMA)
         out = parts[0]
@@ -142,8 +188,8 @@ class Warehouse:
         base = next_error_id(self.error_log())
         appended = self.path("errors")
         docs = documents.select("malformacion", "error_id")
-        if _exists(self.spark, appended):
-            seen = self.spark.read.parquet(appended).select("error_id")
+        if path_exists(self.spark, appended):
+            seen = self.spark.read.schema(APPENDED_SCHEMA).parquet(appended).select("error_id")
             if rows_at_most(docs, DEFAULT_BROADCAST_ROWS):
                 logged = seen.join(F.broadcast(docs.select("error_id")), "error_id", "left_semi")
                 docs = docs.join(F.broadcast(logged), "error_id", "left_anti")
@@ -163,10 +209,7 @@ class Warehouse:
         return self.spark.read.parquet(self.path("totals"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table exists at a path of the cluster's file system."""
-    try:
-        spark.read.parquet(path).schema
-    except Exception:
-        return False
-    return True
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the cluster's file system has a path; a failure to find out is an error."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
