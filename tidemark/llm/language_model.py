@@ -28,9 +28,10 @@ from tidemark.llm.words import text_slices
 BACKOFF = 0.4
 FREQUENT = 1 << 16
 #: Tokens of text whose pairs one group holds, on average.
-GROUP_TOKENS = 1 << 23
+GROUP_TOKENS = 1 << 22
 NO_ID = np.iinfo(np.int64).min
 IDS = 1 << 16
+PART = -1  # marks a partial sum, which has no number of tokens
 
 COUNTS = "pairs long, key binary, count binary"
 EVENTS = ("key", "<u4"), ("own", "<u2"), ("row", "<i8"), ("gain", "<f4")
@@ -155,17 +156,20 @@ def score_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", te
         others = times[np.searchsorted(known, key)] - own if len(key) else own
         rows_, sums = summed(row, np.where(others > 0, np.log(np.maximum(others, 1)) + gain, 0) * own)
         base_row, base_doc, base_tokens, base_score = (unpacked(events, name, kind) for name, kind in BASES)
-        doc = np.concatenate([np.full(len(rows_), NO_ID), base_doc])
-        return pa.table(
-            {
-                "row": np.concatenate([rows_, base_row]),
-                "doc_id": pa.array(doc, mask=doc == NO_ID),
-                "n_tokens": np.concatenate([np.zeros(len(rows_), np.int64), base_tokens]),
-                "score": np.concatenate([sums, base_score]),
-            }
-        )
+        part = np.full(len(rows_), PART)
+        sums_ = {"row": (rows_, base_row), "doc_id": (part, base_doc), "n_tokens": (part, base_tokens), "score": (sums, base_score)}
+        values = {name: np.concatenate(both) for name, both in sums_.items()}
+        return pa.Table.from_batches([blocks(values["row"] % groups, values, "texts")])
+
+    def add(table: pa.Table) -> pa.Table:
+        row, doc, tokens, score = (unpacked(table, name, kind) for name, kind in (("row", "<i8"), ("doc_id", "<i8"), ("n_tokens", "<i8"), ("score", "<f8")))
+        base = np.flatnonzero(tokens != PART)
+        base = base[np.argsort(row[base])]  # one for each document, in the order of the sums
+        doc = doc[base]
+        return pa.table({"doc_id": pa.array(doc, mask=doc == NO_ID), "n_tokens": tokens[base], "log_score": summed(row, score)[1]})
 
     exploded = rows.mapInArrow(explode, ", ".join(["pairs long", *(f"{name} binary" for name in every)]))
-    parts = table.groupBy("pairs").cogroup(exploded.groupBy("pairs")).applyInArrow(join, "row long, doc_id long, n_tokens long, score double")
-    scored = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum("score").alias("log_score"))
-    return scored.select("doc_id", "n_tokens", "log_score", F.try_divide("log_score", "n_tokens").alias("mean_log_score"))
+    packed = "texts long, row binary, doc_id binary, n_tokens binary, score binary"
+    parts = table.groupBy("pairs").cogroup(exploded.groupBy("pairs")).applyInArrow(join, packed)
+    scored = parts.groupBy("texts").applyInArrow(add, "doc_id long, n_tokens long, log_score double")
+    return scored.withColumn("mean_log_score", F.try_divide("log_score", "n_tokens"))
