@@ -29,6 +29,8 @@ BACKOFF = 0.4
 FREQUENT = 1 << 16
 #: Tokens of text whose pairs one group holds, on average.
 GROUP_TOKENS = 1 << 22
+#: Text handled at once; a token takes over a hundred bytes of working arrays.
+SLICE_BYTES = 1 << 20
 NO_ID = np.iinfo(np.int64).min
 IDS = 1 << 16
 PART = -1  # marks a partial sum, which has no number of tokens
@@ -65,12 +67,12 @@ def count_pairs(rows: DataFrame, vocabulary: str, groups: int) -> DataFrame:
         encoder, single = speculative_encoder(vocabulary), np.zeros(IDS, np.int64)
         keys, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         for batch in batches:
-            for _, _, words in text_slices(batch.column(0)):
+            for _, _, words in text_slices(batch.column(0), SLICE_BYTES):
                 ids, at = encoder.encode_documents(words)
                 single += np.bincount(ids, minlength=IDS)
                 new, times = np.unique(token_pairs(ids, at)[0], return_counts=True)
                 keys, counts = summed(np.concatenate([keys, new]), np.concatenate([counts, times]))
-                if len(keys) > 4_000_000:
+                if len(keys) > 1_000_000:
                     yield blocks(hash_group(keys, groups), {"key": keys, "count": counts}, "pairs")
                     keys, counts = keys[:0], counts[:0]
         yield blocks(hash_group(keys, groups), {"key": keys, "count": counts}, "pairs")
@@ -122,7 +124,7 @@ def score_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", te
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, row = speculative_encoder(vocabulary), TaskContext.get().partitionId() << 40
         for batch in batches:
-            for a, b, words in text_slices(batch.column(1)):
+            for a, b, words in text_slices(batch.column(1), SLICE_BYTES):
                 ids, at = encoder.encode_documents(words)
                 pairs, second = token_pairs(ids, at)
                 doc = np.searchsorted(at, second, side="right") - 1
