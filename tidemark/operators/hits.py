@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import ntz_literal, seconds_between
+from tidemark.operators.components import connected_components
 from tidemark.operators.util import broadcast_if_small
 
 # Event types the site and mail trackers emit.
@@ -229,42 +230,13 @@ def reconcile_engagement(stored: DataFrame, hits: DataFrame) -> DataFrame:
 def shared_ip_clusters(hits: DataFrame) -> DataFrame:
     """Connected components of addresses linked by a shared IP, labelled by their smallest address.
 
-    Minimum-label propagation over the address-IP graph: each round an IP
-    takes the smallest label of its addresses and each address the smallest
-    label of its IPs, both as partial aggregates.  Each round then also lets
-    every address take its label's own label (pointer jumping), which cuts
-    the number of rounds on long chains; a label is always an address of
-    the same component and never grows, so the result is the same.  Labels
-    are checkpointed every round so lineage stays short; the loop ends when
-    no label changes.
+    Addresses and IPs are the nodes of one graph. A leading letter tells them
+    apart and sorts addresses first, so a component's smallest node is an address.
     """
-    edges = (
-        hits.where(F.col("email").isNotNull() & F.col("ip").isNotNull())
-        .select("email", "ip")
-        .distinct()
-        .checkpoint()
-    )
-    nodes = hits.where(F.col("email").isNotNull()).select("email").distinct()
-    labels = nodes.select("email", F.col("email").alias("label")).checkpoint()
-    while True:
-        ip_label = edges.join(labels, "email").groupBy("ip").agg(F.min("label").alias("ip_label"))
-        via_ip = edges.join(ip_label, "ip").groupBy("email").agg(F.min("ip_label").alias("via"))
-        stepped = labels.join(via_ip, "email", "left").select(
-            "email", "label", F.least("label", F.coalesce("via", "label")).alias("_step")
-        )
-        parent = labels.select(F.col("email").alias("_step"), F.col("label").alias("_jump"))
-        new = (
-            stepped.join(parent, "_step", "left")
-            .select(
-                "email",
-                F.least("_step", F.coalesce("_jump", "_step")).alias("label"),
-                (F.least("_step", F.coalesce("_jump", "_step")) < F.col("label")).alias("_moved"),
-            )
-            .checkpoint()
-        )
-        moved = new.where(F.col("_moved")).limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
-            break
+    seen = hits.where(F.col("email").isNotNull())
+    edges = seen.where(F.col("ip").isNotNull()).select(F.concat(F.lit("a"), "email").alias("a"), F.concat(F.lit("i"), "ip").alias("b"))
+    linked = connected_components(edges).where(F.col("node").startswith("a"))
+    linked = linked.select(F.expr("substring(node, 2)").alias("email"), F.expr("substring(component, 2)").alias("_label"))
+    labels = seen.select("email").distinct().join(linked, "email", "left").select("email", F.coalesce("_label", "email").alias("label"))
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("email", F.col("label").alias("cluster"), "size")
