@@ -1,5 +1,6 @@
 """File-by-file ingest: order, re-delivery and restart."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.contracts import VISITOR
 from tidemark.plans.warehouse import Warehouse
+from tidemark.streaming.hits import HIT_SCHEMA, HitStore, run_dedup, run_hourly_windows
 from tidemark.streaming.ingest import feed_row_schema, incremental_ingest
 
 # Made-up feed files for the test.
@@ -42,30 +44,6 @@ def test_ingest_each_file_once(spark, scratch):
     assert len(wh.applied_batches("visitor")) == 3
 
 
-def test_hourly_windows_with_buckets(spark, scratch):
-    import datetime as dt
-
-    from tidemark.streaming.hits import HIT_SCHEMA, end_of_stream_marker, run_hourly_windows, window_rows
-
-    t = dt.datetime
-    # Made-up hits: a re-delivered copy, a hit 3 hours late, and two addresses in one hour.
-    rows = [
-        (1, "a@x.com", t(2025, 1, 1, 10, 5), t(2025, 1, 1, 10, 6), "page_view", "/", None, None, None),
-        (1, "a@x.com", t(2025, 1, 1, 10, 5), t(2025, 1, 1, 10, 6), "page_view", "/", None, None, None),
-        (2, "b@x.com", t(2025, 1, 1, 10, 50), t(2025, 1, 1, 12, 59), "click", "/b", None, None, None),
-        (3, None, t(2025, 1, 1, 10, 55), t(2025, 1, 1, 11, 0), "landing", "/c", None, None, None),
-        (4, "a@x.com", t(2025, 1, 1, 11, 1), t(2025, 1, 1, 11, 2), "open", None, None, None, None),
-        (5, "c@x.com", t(2025, 1, 1, 10, 30), t(2025, 1, 1, 13, 30), "open", None, None, None, None),
-    ]
-    landing = os.path.join(scratch, "hits")
-    spark.createDataFrame(rows, HIT_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "s0"))
-    marker = spark.createDataFrame([end_of_stream_marker(t(2025, 2, 1))], HIT_SCHEMA)
-    marker.coalesce(1).write.parquet(os.path.join(landing, "s1"))
-    got = {r["window_start"]: (r["hits"], r["emails"], r["late"]) for r in
-           run_hourly_windows(spark, landing, os.path.join(scratch, "sink"), os.path.join(scratch, "cp")).collect()}
-    assert got == {t(2025, 1, 1, 10): (3, 2, 1), t(2025, 1, 1, 11): (1, 1, 0)}
-
-
 class _CrashingWarehouse(Warehouse):
     """Fails once, around the ledger commit of one file, as a lost driver would."""
 
@@ -111,28 +89,76 @@ def test_restart_after_a_crash_inside_a_batch(spark, scratch, after_commit):
     assert docs == 1
 
 
-def test_hourly_windows_of_one_day_close_at_their_own_deadlines(spark, scratch):
-    import datetime as dt
-
-    from tidemark.streaming.hits import HIT_SCHEMA, end_of_stream_marker, run_hourly_windows
-
-    t = dt.datetime
-    # Made-up hits in three arrival files (one micro-batch each).  Hour 10 closes
-    # at 13:00 by arrival, hour 12 at 15:00; the second file moves the watermark
-    # past 13:00 while hour 12 is still open and gains an on-time hit.
-    files = [
-        [(1, "a@x.com", t(2025, 1, 1, 10, 5), t(2025, 1, 1, 10, 6), "page_view", "/", None, None, None),
-         (2, "b@x.com", t(2025, 1, 1, 12, 10), t(2025, 1, 1, 12, 11), "page_view", "/", None, None, None)],
-        [(3, "d@x.com", t(2025, 1, 1, 10, 30), t(2025, 1, 1, 13, 30), "open", None, None, None, None),
-         (4, "c@x.com", t(2025, 1, 1, 12, 20), t(2025, 1, 1, 14, 50), "click", "/c", None, None, None)],
-        [(5, "c@x.com", t(2025, 1, 1, 12, 40), t(2025, 1, 1, 14, 55), "click", "/c", None, None, None),
-         (6, "e@x.com", t(2025, 1, 1, 12, 45), t(2025, 1, 1, 16, 0), "click", "/e", None, None, None)],
-    ]
-    landing = os.path.join(scratch, "hits")
-    for i, rows in enumerate(files):
-        spark.createDataFrame(rows, HIT_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"s{i}"))
-    marker = spark.createDataFrame([end_of_stream_marker(t(2025, 2, 1))], HIT_SCHEMA)
-    marker.coalesce(1).write.parquet(os.path.join(landing, "s9"))
-    got = {r["window_start"]: (r["hits"], r["emails"], r["late"]) for r in
-           run_hourly_windows(spark, landing, os.path.join(scratch, "sink"), os.path.join(scratch, "cp")).collect()}
-    assert got == {t(2025, 1, 1, 10): (1, 1, 1), t(2025, 1, 1, 12): (3, 2, 1)}
+def _at(hour, minute=0, day=1):
+    return dt.datetime(2025, 1, day, hour, minute)
+
+
+def _hit(hit_id, email, hit_ts, received_ts):
+    return (hit_id, email, hit_ts, received_ts, "page_view", "/", None, None, None)
+
+
+def _land_hits(spark, landing, i, rows):
+    spark.createDataFrame(rows, HIT_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"s{i}"))
+
+
+def _windows(frame):
+    return {r["window_start"]: (r["hits"], r["emails"], r["late"]) for r in frame.collect()}
+
+
+def test_hourly_windows_close_once_a_later_arrival_is_seen(spark, scratch):
+    landing, cp = os.path.join(scratch, "hits"), os.path.join(scratch, "cp")
+    store = HitStore(spark, os.path.join(scratch, "store"))
+    # Made-up hits: a re-delivered copy, one without an address, one that arrives in the last moment.
+    a = _hit(1, "a@x.com", _at(10, 5), _at(10, 6))
+    _land_hits(spark, landing, 0, [a, a, _hit(2, "b@x.com", _at(10, 50), _at(13)), _hit(3, None, _at(10, 55), _at(11)), _hit(4, "a@x.com", _at(12, 1), _at(12, 2))])
+    assert _windows(run_hourly_windows(store, landing, cp)) == {_at(10): (3, 2, 0), _at(12): (1, 1, 0)}
+    assert _windows(store.emitted_windows()) == {}
+    _land_hits(spark, landing, 1, [a, _hit(5, "c@x.com", _at(10, 30), _at(13, 30)), _hit(6, "c@x.com", _at(12, 30), _at(14, 59))])
+    run_hourly_windows(store, landing, cp)
+    assert _windows(store.emitted_windows()) == {_at(10): (3, 2, 1)}
+    # The next arrival is in another window and closes the one at 12.
+    _land_hits(spark, landing, 2, [_hit(7, "d@x.com", _at(16), _at(16, 1))])
+    assert _windows(run_hourly_windows(store, landing, cp)) == {_at(10): (3, 2, 1), _at(12): (2, 2, 0), _at(16): (1, 1, 0)}
+    assert _windows(store.emitted_windows()) == {_at(10): (3, 2, 1), _at(12): (2, 2, 0)}
+
+
+def test_hits_of_a_file_that_lands_days_late_count(spark, scratch):
+    landing, cp = os.path.join(scratch, "hits"), os.path.join(scratch, "cp")
+    windows, hits = (HitStore(spark, os.path.join(scratch, n)) for n in ("windows", "hits-store"))
+    _land_hits(spark, landing, 0, [_hit(1, "a@x.com", _at(10), _at(10, 1))])
+    _land_hits(spark, landing, 1, [_hit(2, "a@x.com", _at(10, day=5), _at(10, 1, day=5))])
+    _land_hits(spark, landing, 2, [_hit(1, "a@x.com", _at(10), _at(10, 1)), _hit(3, "b@x.com", _at(10, 2), _at(10, 3))])
+    got = run_hourly_windows(windows, landing, cp, files_per_trigger=1)
+    assert _windows(got) == {_at(10): (2, 2, 0), _at(10, day=5): (1, 1, 0)}
+    once = run_dedup(hits, landing, os.path.join(scratch, "cp2"), files_per_trigger=1)
+    assert sorted(r["hit_id"] for r in once.collect()) == [1, 2, 3]
+
+
+class _CrashingHitStore(HitStore):
+    """Fails at one batch, right before or right after its commit, as a lost driver would."""
+
+    def __init__(self, spark, root, committed):
+        super().__init__(spark, root)
+        self.committed = committed
+
+    def commit(self, batch, run, latest):
+        if batch == 0 or self.committed:
+            super().commit(batch, run, latest)
+        if batch == 1:
+            raise RuntimeError("made-up failure around the commit")
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_restart_on_other_partitions_counts_each_hit_once(spark, scratch, committed):
+    landing, cp, root = (os.path.join(scratch, n) for n in ("hits", "cp", "store"))
+    for i in range(3):
+        _land_hits(spark, landing, i, [_hit(100 * i + j, f"u{j}@x.com", _at(10 + i, 1), _at(10 + i, 2)) for j in range(20)])
+    with pytest.raises(Exception):
+        run_hourly_windows(_CrashingHitStore(spark, root, committed), landing, cp, files_per_trigger=1)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        got = _windows(run_hourly_windows(HitStore(spark, root), landing, cp, files_per_trigger=1))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert got == {_at(10 + i): (20, 20, 0) for i in range(3)}

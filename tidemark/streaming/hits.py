@@ -1,197 +1,173 @@
-"""Hit streams: exactly-once deduplication and hourly windows with a lateness rule.
+"""Hit streams: each hit once, and hourly windows with a lateness rule.
 
-Hits are read as files in arrival order.  Re-delivered copies of a hit carry
-identical values, arrival time included, so ``dropDuplicates`` on
-``(hit_id, received_ts)`` with a watermark on ``received_ts`` removes them
-while letting the deduplication state expire behind the watermark.
+Every micro-batch is written to folders of its own and counts once its row is
+in ``commits``. A batch that a crash cut short is written again elsewhere, and
+one already committed is skipped, so a restart neither loses nor repeats hits.
+Nothing expires: a hit counts however late its file lands.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+import os
+import uuid
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tidemark.plans.warehouse import path_exists
 
 HIT_SCHEMA = (
     "hit_id bigint, email string, hit_ts timestamp_ntz, received_ts timestamp_ntz, event_type string, "
     "page string, ip string, browser string, platform string"
 )
+COUNT_SCHEMA = "window_start timestamp_ntz, email string, hits bigint, late bigint"
+WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, hits bigint, emails bigint, late bigint"
+COMMIT_SCHEMA = "batch bigint, run string, latest timestamp_ntz"
 
-# How far arrival order may disagree with arrival time.
-ARRIVAL_DISORDER = "10 minutes"
-# A window accepts hits until this long after its end, by arrival time.
-ALLOWED_LATENESS_HOURS = 2
+# From a window's start until it takes no more hits, by arrival time: its hour and two more.
+OPEN_FOR = dt.timedelta(hours=3)
 
 
-def read_hits(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(HIT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(source)
-    )
+class HitStore:
+    """Tables that a hit stream writes, a folder per run and day. One store belongs to one stream checkpoint."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
 
-def arrival_clock(ts):
-    """``received_ts`` as a zoned timestamp read as UTC wall-clock time.
+    def commits(self) -> list[Row]:
+        """Committed batches in order, with the latest arrival time up to each."""
+        path = os.path.join(self.root, "commits")
+        if not path_exists(self.spark, path):
+            return []
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(path).orderBy("batch").collect()
 
-    Watermarks need a zoned timestamp; building it from the fields with a
-    fixed zone keeps the clock independent of the session time zone.
-    """
-    return F.make_timestamp(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.extract(F.lit("SECOND"), ts), F.lit("UTC")
-    )
+    def commit(self, batch: int, run: str, latest: dt.datetime) -> None:
+        row = self.spark.createDataFrame([(batch, run, latest)], COMMIT_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "commits"))
 
+    def read(self, table: str, schema: str, runs: list[str]) -> DataFrame:
+        """Rows of the given runs with their ``day`` and ``run``; filters on these two prune folders."""
+        schema = f"{schema}, run string, day date"
+        if not runs:
+            return self.spark.createDataFrame([], schema)
+        base = os.path.join(self.root, table)
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*[os.path.join(base, f"run={r}") for r in runs])
 
-def dedupe_hits(hits: DataFrame) -> DataFrame:
-    """Each hit once: copies share ``hit_id`` and ``received_ts``; adds the ``arrival`` clock."""
-    return (
-        hits.withColumn("arrival", arrival_clock(F.col("received_ts")))
-        .withWatermark("arrival", ARRIVAL_DISORDER)
-        .dropDuplicates(["hit_id", "arrival"])
-    )
-
+    def write(self, table: str, rows: DataFrame, time: str, run: str) -> None:
+        rows.withColumn("day", F.to_date(time)).write.partitionBy("day").parquet(os.path.join(self.root, table, f"run={run}"))
 
-def run_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
-    """Append each distinct hit to a Parquet sink once; return the sink's contents.
+    def hits(self) -> DataFrame:
+        """Each hit once."""
+        return self.read("hits", HIT_SCHEMA, [c["run"] for c in self.commits()]).drop("run", "day")
 
-    The file sink commits a batch's files together with the checkpoint, so a
-    restart neither loses nor repeats hits.
-    """
-    q = (
-        dedupe_hits(read_hits(spark, source))
-        .drop("arrival")
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.schema(HIT_SCHEMA).parquet(sink)
+    def emitted_windows(self) -> DataFrame:
+        """Closed windows, each as last emitted."""
+        rows = self.read("windows", WINDOW_SCHEMA, [c["run"] for c in self.commits()])
+        row = F.max_by(F.struct("window_end", "hits", "emails", "late"), "run").alias("row")
+        return rows.groupBy("window_start").agg(row).select("window_start", "row.*")
 
+    def windows(self) -> DataFrame:
+        """Closed windows as emitted, and those still open as they stand."""
+        commits = self.commits()
+        counts = self.read("counts", COUNT_SCHEMA, [c["run"] for c in commits])
+        if not commits:
+            return window_totals(counts)
+        closed_before = commits[-1]["latest"] - OPEN_FOR
+        return self.emitted_windows().unionByName(window_totals(_from(counts, closed_before)))
 
-WINDOW_OUTPUT = "window_start timestamp_ntz, window_end timestamp_ntz, hits long, emails long, late long"
-# Open hourly windows of one day and bucket: hour of day, on-time hits, distinct addresses.
-WINDOW_STATE = "hours array<int>, hits array<long>, emails array<array<string>>"
 
-# Each day's state is split over address buckets (by address hash), so one
-# busy day is counted by several tasks; distinct addresses never span
-# buckets, so the buckets' distinct counts add up exactly.  By default there
-# is one bucket per this many cores of the cluster.
-CORES_PER_BUCKET = 8
+def _wall_clock(value: dt.datetime) -> Column:
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def default_buckets(spark: SparkSession) -> int:
-    return max(1, spark.sparkContext.defaultParallelism // CORES_PER_BUCKET)
+def _from(counts: DataFrame, start: dt.datetime) -> DataFrame:
+    return counts.where((F.col("day") >= F.lit(start.date())) & (F.col("window_start") >= _wall_clock(start)))
 
 
-def _window_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per day and address bucket: gather each hourly window's on-time hits until it closes.
+def add_new_hits(store: HitStore, batch: DataFrame, days: list[dt.date], run: str) -> None:
+    """Write the hits of a batch that no earlier one had.
 
-    On-time hits (arrived at most two hours after their window's end)
-    accumulate in state per hour; when the arrival-time watermark passes an
-    hour's deadline, that window's on-time row is emitted once and dropped
-    from state.  Late hits are emitted as increments immediately, so a
-    window's row never needs revising.  One state group holds a day's
-    windows, so each batch calls Python once per day and bucket rather than
-    once per hour; the timeout follows the earliest open deadline.
+    Copies of a hit agree in all columns, so only stored hits of the same arrival days are compared.
     """
-    day = pd.Timestamp(key[0])
-    pending: dict[int, list] = {}
-    if state.exists:
-        hours, hits, emails = state.get
-        pending = {int(h): [int(n), set(e)] for h, n, e in zip(hours, hits, emails)}
-    late: dict[int, int] = {}
-    if not state.hasTimedOut:
-        for pdf in batches:
-            hour = pdf["hour"].to_numpy().astype("int64")
-            deadline = day.to_datetime64() + (hour + 1 + ALLOWED_LATENESS_HOURS) * np.timedelta64(1, "h")
-            on_time = pdf["received_ts"].to_numpy() <= deadline
-            addresses = pdf["email"].to_numpy()
-            for h in np.unique(hour):
-                in_hour = hour == h
-                kept = on_time & in_hour
-                n = int(kept.sum())
-                if n < int(in_hour.sum()):
-                    late[int(h)] = late.get(int(h), 0) + int(in_hour.sum()) - n
-                if n:
-                    entry = pending.setdefault(int(h), [0, set()])
-                    entry[0] += n
-                    entry[1].update(e for e in addresses[kept] if isinstance(e, str))
-
-    def deadline_ms(h: int) -> int:
-        return int((day + pd.Timedelta(hours=h + 1 + ALLOWED_LATENESS_HOURS)).timestamp() * 1000)
-
-    rows = {"window_start": [], "window_end": [], "hits": [], "emails": [], "late": []}
-
-    def emit(h: int, n: int, e: int, lt: int) -> None:
-        start = day + pd.Timedelta(hours=h)
-        for k, v in zip(rows, (start, start + pd.Timedelta(hours=1), n, e, lt)):
-            rows[k].append(v)
-
-    watermark = state.getCurrentWatermarkMs()
-    for h in sorted(pending):
-        if deadline_ms(h) <= watermark:
-            n, seen = pending.pop(h)
-            emit(h, n, len(seen), 0)
-    for h, lt in sorted(late.items()):
-        emit(h, 0, 0, lt)
-    if pending:
-        open_hours = sorted(pending)
-        state.update((open_hours, [pending[h][0] for h in open_hours], [sorted(pending[h][1]) for h in open_hours]))
-        state.setTimeoutTimestamp(deadline_ms(open_hours[0]))
-    elif state.exists:
-        state.remove()
-    if rows["hits"]:
-        yield pd.DataFrame(rows)
-
-
-def window_rows(hits: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Streaming rows of on-time window totals (once per window and bucket) and late increments."""
-    buckets = buckets or default_buckets(hits.sparkSession)
-    deduped = dedupe_hits(hits).where(F.col("hit_ts").isNotNull())
-    keyed = deduped.select(
-        F.date_trunc("day", "hit_ts").alias("day"),
-        F.pmod(F.xxhash64("email"), F.lit(buckets)).alias("bucket"),
-        F.hour("hit_ts").alias("hour"),
-        "email",
-        "received_ts",
-        "arrival",
-    )
-    return keyed.groupBy("day", "bucket").applyInPandasWithState(
-        _window_counts, WINDOW_OUTPUT, WINDOW_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    stored = store.read("hits", HIT_SCHEMA, [c["run"] for c in store.commits()])
+    known = stored.where(F.col("day").isin(days)).select("hit_id")
+    store.write("hits", batch.dropDuplicates(["hit_id"]).join(known, "hit_id", "left_anti"), "received_ts", run)
+
+
+def window_counts(hits: DataFrame) -> DataFrame:
+    """Hits per window and address; late hits are counted without their address."""
+    hour = F.make_timestamp_ntz(F.year("hit_ts"), F.month("hit_ts"), F.day("hit_ts"), F.hour("hit_ts"), F.lit(0), F.lit(0))
+    on_time = F.col("received_ts") <= F.col("window_start") + F.lit(OPEN_FOR)
+    rows = hits.withColumn("window_start", hour).withColumn("on_time", on_time)
+    return rows.groupBy("window_start", F.when(F.col("on_time"), F.col("email")).alias("email")).agg(
+        F.count_if("on_time").alias("hits"), F.count_if(~F.col("on_time")).alias("late")
     )
 
 
-def run_hourly_windows(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
-    """Run the window stream over the landed hits and return the windows' totals."""
-    q = (
-        window_rows(read_hits(spark, source))
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+def window_totals(counts: DataFrame) -> DataFrame:
+    """One row per window: on-time hits, the distinct addresses among them, and late hits."""
+    sums = [F.sum("hits").alias("hits"), F.sum("late").alias("late")]
+    by_address = counts.groupBy("window_start", "email").agg(*sums)
+    totals = by_address.groupBy("window_start").agg(*sums, F.count("email").alias("emails"))
+    end = (F.col("window_start") + F.lit(dt.timedelta(hours=1))).alias("window_end")
+    return totals.select("window_start", end, "hits", "emails", "late")
+
+
+def emit_windows(store: HitStore, run: str, before: dt.datetime | None, latest: dt.datetime) -> None:
+    """Emit the windows that this batch closed, and again those closed earlier that it added hits to."""
+    runs = [c["run"] for c in store.commits()] + [run]
+    counts = store.read("counts", COUNT_SCHEMA, runs)
+    touched = counts.where(F.col("run") == run).select("window_start", "day").distinct()
+    days = F.col("day").isin([r["day"] for r in touched.select("day").distinct().collect()])
+    changed = F.col("touched").isNotNull()
+    if before is not None:
+        days |= F.col("day").between((before - OPEN_FOR).date(), (latest - OPEN_FOR).date())
+        changed |= F.col("window_start") >= _wall_clock(before - OPEN_FOR)
+    closed = counts.where(days & (F.col("window_start") < _wall_clock(latest - OPEN_FOR)))
+    marks = touched.select("window_start", F.lit(True).alias("touched"))
+    store.write("windows", window_totals(closed.join(marks, "window_start", "left").where(changed)), "window_start", run)
+
+
+def _run(store: HitStore, source: str, checkpoint: str, columns: list[str], windows: bool, files_per_trigger: int) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
+        commits = store.commits()
+        if any(c["batch"] == number for c in commits):
+            return
+        arrivals = batch.groupBy(F.to_date("received_ts").alias("day")).agg(F.max("received_ts").alias("latest")).collect()
+        if not arrivals:
+            return
+        before = commits[-1]["latest"] if commits else None
+        latest = max([a["latest"] for a in arrivals] + [before] * bool(commits))
+        run = f"{number:012d}-{uuid.uuid4().hex}"
+        add_new_hits(store, batch.select(columns), [a["day"] for a in arrivals], run)
+        if windows:
+            store.write("counts", window_counts(store.read("hits", HIT_SCHEMA, [run])), "window_start", run)
+            emit_windows(store, run, before, latest)
+        store.commit(number, run, latest)
+
+    hits = (
+        store.spark.readStream.schema(HIT_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("recursiveFileLookup", "true")
+        .parquet(source)
     )
-    q.awaitTermination()
-    return window_totals(spark.read.schema(WINDOW_OUTPUT).parquet(sink))
+    query = hits.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
-def window_totals(rows: DataFrame) -> DataFrame:
-    """Fold a window's emitted on-time row and late increments into one row."""
-    return rows.groupBy("window_start", "window_end").agg(
-        F.sum("hits").cast("bigint").alias("hits"), F.sum("emails").cast("bigint").alias("emails"), F.sum("late").cast("bigint").alias("late")
-    )
+def run_dedup(store: HitStore, source: str, checkpoint: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Take in all hits landed since the last run; return every hit so far, once."""
+    _run(store, source, checkpoint, ["*"], False, files_per_trigger)
+    return store.hits()
 
 
-def end_of_stream_marker(after: dt.datetime) -> dict:
-    """A row whose arrival time is past every window deadline, closing all windows of a bounded replay."""
-    return {"hit_id": None, "email": None, "hit_ts": None, "received_ts": after}
+def run_hourly_windows(store: HitStore, source: str, checkpoint: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Count all hits landed since the last run; return the windows so far.
+
+    A hit is on time if it arrived at most two hours after its window's end. A window is
+    emitted once a later arrival has been seen; hits that land after that are added to it.
+    """
+    _run(store, source, checkpoint, ["hit_id", "email", "hit_ts", "received_ts"], True, files_per_trigger)
+    return store.windows()
