@@ -30,7 +30,7 @@ OPEN_FOR = dt.timedelta(hours=3)
 
 
 class HitStore:
-    """Tables that a hit stream writes, a folder per run and day. One store belongs to one stream checkpoint."""
+    """Tables that a hit stream writes, a folder per run. One store belongs to one stream checkpoint."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -48,15 +48,18 @@ class HitStore:
         row.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "commits"))
 
     def read(self, table: str, schema: str, runs: list[str]) -> DataFrame:
-        """Rows of the given runs with their ``day`` and ``run``; filters on these two prune folders."""
+        """Rows of the given runs with their ``day`` and ``run``; filters on these skip folders or files."""
         schema = f"{schema}, run string, day date"
         if not runs:
             return self.spark.createDataFrame([], schema)
         base = os.path.join(self.root, table)
         return self.spark.read.schema(schema).option("basePath", base).parquet(*[os.path.join(base, f"run={r}") for r in runs])
 
-    def write(self, table: str, rows: DataFrame, time: str, run: str) -> None:
-        rows.withColumn("day", F.to_date(time)).write.partitionBy("day").parquet(os.path.join(self.root, table, f"run={run}"))
+    def write(self, table: str, rows: DataFrame, time: str, run: str, folders: bool = False) -> None:
+        """Write a run's rows in few files; with ``folders``, one folder a day (adaptive execution splits large days)."""
+        rows = rows.withColumn("day", F.to_date(time))
+        writer = rows.hint("rebalance", "day").write.partitionBy("day") if folders else rows.hint("rebalance").write
+        writer.parquet(os.path.join(self.root, table, f"run={run}"))
 
     def hits(self) -> DataFrame:
         """Each hit once."""
@@ -93,7 +96,7 @@ def add_new_hits(store: HitStore, batch: DataFrame, days: list[dt.date], run: st
     """
     stored = store.read("hits", HIT_SCHEMA, [c["run"] for c in store.commits()])
     known = stored.where(F.col("day").isin(days)).select("hit_id")
-    store.write("hits", batch.dropDuplicates(["hit_id"]).join(known, "hit_id", "left_anti"), "received_ts", run)
+    store.write("hits", batch.dropDuplicates(["hit_id"]).join(known, "hit_id", "left_anti"), "received_ts", run, folders=True)
 
 
 def window_counts(hits: DataFrame) -> DataFrame:
