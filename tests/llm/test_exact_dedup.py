@@ -1,6 +1,9 @@
 import hashlib
+import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from tidemark.llm import exact_dedup
 from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.rows import keep_one_each
@@ -41,5 +44,18 @@ def test_chunks_with_one_hash_are_told_apart(docs, corpus, monkeypatch):
     check(docs, corpus)
 
 
+def test_chunks_do_not_depend_on_the_document_before():
+    """A made-up text with a cut right after its 128th byte, stored after many different neighbours."""
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    chunks = lambda texts: [
+        tuple(hashes[at[i] : at[i + 1]].tolist()) for a, b, _, _, (_, _, at), hashes in exact_dedup._chunked(pa.array(texts)) for i in range(b - a)
+    ]
+    cut_early = lambda text: exact_dedup.LEAST_BYTES in next(exact_dedup._chunked(pa.array([text])))[4][0]
+    text = next(t for t in iter(lambda: letters(300), None) if cut_early(t))
+    after = chunks([t for _ in range(5000) for t in (letters(20), text)])[1::2]
+    assert set(after) == set(chunks([text]))
+
+
 def test_empty_table(no_docs):
     assert exact_duplicates(no_docs).collect() == []

@@ -32,9 +32,9 @@ def chunk_spans(data: np.ndarray, doc_bytes: np.ndarray) -> tuple[np.ndarray, np
     n = int(doc_bytes[-1])
     eight = np.ndarray(n, dtype="<u8", buffer=data, strides=(1,))
     cut = np.flatnonzero((eight * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CUT_BITS) == 0) + 8
-    cut = cut[np.diff(cut, prepend=-LEAST_BYTES) >= LEAST_BYTES]  # a run of equal windows cuts once
-    doc = np.searchsorted(doc_bytes, cut - 8, side="right") - 1
-    cut = cut[(cut < doc_bytes[doc + 1]) & (cut - doc_bytes[doc] >= LEAST_BYTES)]
+    begin, end = (doc_bytes[np.searchsorted(doc_bytes, cut - 8, side="right") - k] for k in (1, 0))
+    cut, begin = cut[cut < end], begin[cut < end]  # first of all, so that no window with a neighbour's bytes displaces a document's own
+    cut = cut[(np.diff(cut, prepend=-LEAST_BYTES) >= LEAST_BYTES) & (cut - begin >= LEAST_BYTES)]  # a run of equal windows cuts once
     starts = np.unique(np.concatenate([doc_bytes[:-1][np.diff(doc_bytes) > 0], cut]))
     size = np.diff(starts, append=n)
     parts = -(-size // MOST_BYTES)
