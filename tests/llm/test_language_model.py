@@ -8,9 +8,7 @@ from tidemark.llm import language_model
 from tidemark.llm.language_model import score_documents
 
 
-@pytest.mark.parametrize("frequent", [1 << 16, 50])
-def test_scores_equal_a_plain_version(docs, corpus, vocabulary, frequent, monkeypatch):
-    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+def check(docs, corpus, vocabulary):
     library = Tokenizer.from_file(vocabulary)
     texts = [(r[0], library.encode(r[1] or "", add_special_tokens=False).ids) for r in corpus]
     single = Counter(t for _, ids in texts for t in ids)
@@ -29,5 +27,18 @@ def test_scores_equal_a_plain_version(docs, corpus, vocabulary, frequent, monkey
         assert g[:2] == w[:2] and g[2] == pytest.approx(w[2], rel=1e-5, abs=1e-6)
 
 
+@pytest.mark.parametrize("frequent", [1 << 16, 50])
+def test_scores_equal_a_plain_version(docs, corpus, vocabulary, frequent, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    check(docs, corpus, vocabulary)
+
+
+def test_a_document_may_repeat_a_pair_any_number_of_times(spark, vocabulary, monkeypatch):
+    """Made-up texts; one repeats a pair more often than 16 bits can count, and no pair counts as frequent."""
+    monkeypatch.setattr(language_model, "FREQUENT", 1)
+    corpus = [(1, "again " * 70_000), (2, "again " * 5), (3, "never again")]
+    check(spark.createDataFrame(corpus, "doc_id long, text string"), corpus, vocabulary)
+
+
 def test_empty_table(no_docs, vocabulary):
     assert score_documents(no_docs, vocabulary).collect() == []

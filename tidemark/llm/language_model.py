@@ -36,7 +36,7 @@ IDS = 1 << 16
 PART = -1  # marks a partial sum, which has no number of tokens
 
 COUNTS = "pairs long, key binary, count binary"
-EVENTS = ("key", "<u4"), ("own", "<u2"), ("row", "<i8"), ("gain", "<f4")
+EVENTS = ("key", "<u4"), ("own", "<u4"), ("row", "<i8"), ("gain", "<f4")
 BASES = ("base_row", "<i8"), ("base_doc", "<i8"), ("base_tokens", "<i8"), ("base_score", "<f8")
 
 
@@ -141,7 +141,7 @@ def score_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", te
                 value = np.where(others > 0, np.log(np.maximum(others, 1)) + gain[known], 0) * own[known]
                 score += np.bincount(doc[known], value, minlength=b - a)
                 left = ~known
-                values = {"key": pairs[left], "own": np.minimum(own[left], 65535).astype(np.uint16), "row": row + doc[left], "gain": gain[left].astype(np.float32)}
+                values = {"key": pairs[left], "own": own[left].astype(np.uint32), "row": row + doc[left], "gain": gain[left].astype(np.float32)}
                 number = row + np.arange(b - a)
                 base = {"base_row": number, "base_doc": batch.column(0).slice(a, b - a).fill_null(NO_ID).to_numpy(), "base_tokens": np.diff(at), "base_score": score}
                 for part, group in ((values, hash_group(values["key"], groups)), (base, number % groups)):
