@@ -1,177 +1,175 @@
 """Score documents by a stupid-backoff model of all other documents.
 
-The model counts tokens and token pairs over the whole corpus. A token after
-another scores the pair's share of the first one's occurrences, or, if no other
-document has the pair, ``BACKOFF`` times the token's share of all tokens.
-
-Pair counts form a table in groups by hash. Documents are exploded into their
-pairs, which are dealt out likewise, joined to the counts group by group and summed
-per document. Pairs that make up more than one in ``FREQUENT`` of all are at most
-``FREQUENT`` in number; every task has their counts and scores them in place, so no
-group is flooded by a common pair.
+The model counts runs of one to ``order`` tokens over the whole corpus. A token
+scores the share that its run has of all occurrences of the tokens before it. If no
+other document has the run, the next shorter one counts, times ``BACKOFF``, down to
+the token's share of all tokens.
+
+Documents are dealt out to blocks. Each block asks once for every different run it
+has, giving its own count; the runs are dealt out by hash and summed, and the
+answers return to the blocks, which score their documents. So a common run costs
+no more than one entry a block, and nothing is held for the whole corpus at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.bpe import speculative_encoder
-from tidemark.llm.packed import blocks, unpacked
+from tidemark.llm.bpe import WordEncoder, speculative_encoder
 from tidemark.llm.words import text_slices
 
 BACKOFF = 0.4
-FREQUENT = 1 << 16
-#: Tokens of text whose pairs one group holds, on average.
+#: Tokens in the longest runs counted; a run of up to four fits a 64-bit key.
+ORDER = 3
+#: Tokens of text in a block, on average; a token takes about a hundred bytes of working arrays.
+BLOCK_TOKENS = 1 << 21
+#: Tokens of text whose runs one group counts, on average.
 GROUP_TOKENS = 1 << 22
-#: Text handled at once; a token takes over a hundred bytes of working arrays.
+#: Text encoded at once.
 SLICE_BYTES = 1 << 20
-NO_ID = np.iinfo(np.int64).min
-IDS = 1 << 16
-PART = -1  # marks a partial sum, which has no number of tokens
 
-COUNTS = "pairs long, key binary, count binary"
-EVENTS = ("key", "<u4"), ("own", "<u4"), ("row", "<i8"), ("gain", "<f4")
-BASES = ("base_row", "<i8"), ("base_doc", "<i8"), ("base_tokens", "<i8"), ("base_score", "<f8")
+COUNTS = "block long, runs long, key binary, count binary"
 
 
 def hash_group(keys: np.ndarray, groups: int) -> np.ndarray:
-    return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(groups)
+    return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(groups)
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each different key with the sum of its counts."""
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[begin], np.add.reduceat(counts, begin) if len(begin) else counts
+def planes(values: np.ndarray) -> bytes:
+    """64-bit values as all their first bytes, all their second bytes and so on, which compresses well if they are sorted or small."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def token_pairs(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbouring tokens of each document as one number, and the place of each pair's second token."""
-    second = np.ones(len(ids), dtype=bool)
-    second[at[:-1][at[:-1] < len(ids)]] = False
-    second = np.flatnonzero(second)
-    return ids[second - 1].astype(np.uint32) << np.uint32(16) | ids[second], second
+def from_planes(data: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def count_pairs(rows: DataFrame, vocabulary: str, groups: int) -> DataFrame:
-    """The table of pair counts, one row a group; group -1 holds the counts of single tokens."""
+def encoded(texts: pa.ChunkedArray, encoder: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts and the number that each text has."""
+    ids, sizes = [np.zeros(0, np.uint16)], [np.zeros(0, np.int64)]
+    for chunk in texts.chunks:
+        for _, _, words in text_slices(chunk, SLICE_BYTES):
+            new, at = encoder.encode_documents(words)
+            ids.append(new.astype(np.uint16))
+            sizes.append(np.diff(at))
+    return np.concatenate(ids), np.concatenate(sizes)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, single = speculative_encoder(vocabulary), np.zeros(IDS, np.int64)
-        keys, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        for batch in batches:
-            for _, _, words in text_slices(batch.column(0), SLICE_BYTES):
-                ids, at = encoder.encode_documents(words)
-                single += np.bincount(ids, minlength=IDS)
-                new, times = np.unique(token_pairs(ids, at)[0], return_counts=True)
-                keys, counts = summed(np.concatenate([keys, new]), np.concatenate([counts, times]))
-                if len(keys) > 1_000_000:
-                    yield blocks(hash_group(keys, groups), {"key": keys, "count": counts}, "pairs")
-                    keys, counts = keys[:0], counts[:0]
-        yield blocks(hash_group(keys, groups), {"key": keys, "count": counts}, "pairs")
-        yield blocks(np.full(IDS, -1), {"key": np.arange(IDS, dtype=np.uint32), "count": single}, "pairs")
 
-    def merge(table: pa.Table) -> pa.Table:
-        keys, counts = summed(unpacked(table, "key", "<u4"), unpacked(table, "count", "<i8"))
-        return pa.table({"pairs": table.column("pairs")[:1], "key": pa.array([keys.tobytes()]), "count": pa.array([counts.tobytes()])})
+def token_runs(ids: np.ndarray, depth: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all runs of ``n`` tokens within a document, and the place of each run's last token.
 
-    return rows.select("text").mapInArrow(count, COUNTS).groupBy("pairs").applyInArrow(merge, COUNTS)
+    ``depth`` counts the tokens before each in its document. Ones fill the bits above the run: no token has such an id.
+    """
+    last = np.flatnonzero(depth >= n - 1)
+    keys = np.zeros(len(last), np.uint64)
+    for k in range(n - 1, -1, -1):
+        keys = keys << np.uint64(16) | ids[last - k]
+    return keys | np.uint64((1 << 64) - (1 << 16 * n) if n < 4 else 0), last
 
 
-def frequent_pairs(table: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs with more than one in ``FREQUENT`` of all tokens, and their counts."""
+def starts_of(*columns: np.ndarray) -> np.ndarray:
+    """Where any of the columns differs from the value before."""
+    new = np.zeros(len(columns[0]), dtype=bool)
+    new[:1] = True
+    for values in columns:
+        new[1:] |= values[1:] != values[:-1]
+    return new
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, counts = (unpacked(batch, name, kind) for name, kind in (("key", "<u4"), ("count", "<i8")))
-            often = counts > total // FREQUENT
-            yield pa.RecordBatch.from_arrays([pa.array(keys[often].astype(np.int64)), pa.array(counts[often])], names=["key", "count"])
 
-    found = table.mapInArrow(choose, "key long, count long").collect()
-    keys, counts = (np.array([r[k] for r in found], np.int64) for k in (0, 1))
-    order = np.argsort(keys)
-    return keys[order].astype(np.uint32), counts[order]
+def depths(sizes: np.ndarray) -> np.ndarray:
+    return np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def score_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, ``log_score`` (the sum over its tokens) and ``mean_log_score``.
 
-    A document's own pairs don't speak for it: they are taken off the pair
-    counts before it is scored. The first token has no pair and scores its share of all tokens.
+    A document's own runs of two and more tokens don't speak for it: they are taken off the
+    counts before it is scored. The first token has none before it and scores its share of all tokens.
     A text without tokens, null included, scores 0 with a null mean. Null
     ids are passed through, repeated rows scored each (and seen by each other). An empty table gives no rows.
     """
+    if not 2 <= order <= 4:
+        raise ValueError(f"order must be 2, 3 or 4, not {order}")
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    n_blocks, groups = (max(4, size // 3 // tokens) for tokens in (BLOCK_TOKENS, GROUP_TOKENS))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(4, size // 3 // GROUP_TOKENS)
-    table = count_pairs(rows, vocabulary, groups).checkpoint()
-    single = np.zeros(IDS, np.int64)
-    for row in table.where("pairs = -1").collect():
-        single = np.frombuffer(row["count"], "<i8")
-    total = max(int(single.sum()), 1)
-    table = table.where("pairs >= 0")
-    often, often_counts = frequent_pairs(table, total)
-    log_single = np.log(np.maximum(single, 1))
-    every = [name for name, _ in (*EVENTS, *BASES)]
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, row = speculative_encoder(vocabulary), TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for a, b, words in text_slices(batch.column(1), SLICE_BYTES):
-                ids, at = encoder.encode_documents(words)
-                pairs, second = token_pairs(ids, at)
-                doc = np.searchsorted(at, second, side="right") - 1
-                both, own = np.unique(doc.astype(np.uint64) << np.uint64(32) | pairs, return_counts=True)
-                doc, pairs = (both >> np.uint64(32)).astype(np.int64), both.astype(np.uint32)
-                backed = np.log(BACKOFF / total) + log_single[pairs & 0xFFFF]
-                gain = -log_single[pairs >> 16] - backed  # what a pair known from elsewhere adds, besides its count
-                score = np.bincount(doc, backed * own, minlength=b - a)
-                begun = np.diff(at) > 0
-                score[begun] += log_single[ids[at[:-1][begun]]] - np.log(total)
-                place = np.minimum(np.searchsorted(often, pairs), max(len(often) - 1, 0))
-                known = often[place] == pairs if len(often) else np.zeros(len(pairs), dtype=bool)
-                others = often_counts[place[known]] - own[known]
-                value = np.where(others > 0, np.log(np.maximum(others, 1)) + gain[known], 0) * own[known]
-                score += np.bincount(doc[known], value, minlength=b - a)
-                left = ~known
-                values = {"key": pairs[left], "own": own[left].astype(np.uint32), "row": row + doc[left], "gain": gain[left].astype(np.float32)}
-                number = row + np.arange(b - a)
-                base = {"base_row": number, "base_doc": batch.column(0).slice(a, b - a).fill_null(NO_ID).to_numpy(), "base_tokens": np.diff(at), "base_score": score}
-                for part, group in ((values, hash_group(values["key"], groups)), (base, number % groups)):
-                    block = blocks(group, part, "pairs")
-                    none = pa.array([b""] * len(block), pa.binary())
-                    columns = [block.column(name) if name in part else none for name in every]
-                    yield pa.RecordBatch.from_arrays([block.column(0), *columns], names=["pairs", *every])
-                row += b - a
-
-    def join(counts: pa.Table, events: pa.Table) -> pa.Table:
-        known, times = unpacked(counts, "key", "<u4"), unpacked(counts, "count", "<i8")
-        key, own, row, gain = (unpacked(events, name, kind) for name, kind in EVENTS)
-        own = own.astype(np.int64)
-        others = times[np.searchsorted(known, key)] - own if len(key) else own
-        rows_, sums = summed(row, np.where(others > 0, np.log(np.maximum(others, 1)) + gain, 0) * own)
-        base_row, base_doc, base_tokens, base_score = (unpacked(events, name, kind) for name, kind in BASES)
-        part = np.full(len(rows_), PART)
-        sums_ = {"row": (rows_, base_row), "doc_id": (part, base_doc), "n_tokens": (part, base_tokens), "score": (sums, base_score)}
-        values = {name: np.concatenate(both) for name, both in sums_.items()}
-        return pa.Table.from_batches([blocks(values["row"] % groups, values, "texts")])
-
-    def add(table: pa.Table) -> pa.Table:
-        row, doc, tokens, score = (unpacked(table, name, kind) for name, kind in (("row", "<i8"), ("doc_id", "<i8"), ("n_tokens", "<i8"), ("score", "<f8")))
-        base = np.flatnonzero(tokens != PART)
-        base = base[np.argsort(row[base])]  # one for each document, in the order of the sums
-        doc = doc[base]
-        return pa.table({"doc_id": pa.array(doc, mask=doc == NO_ID), "n_tokens": tokens[base], "log_score": summed(row, score)[1]})
-
-    exploded = rows.mapInArrow(explode, ", ".join(["pairs long", *(f"{name} binary" for name in every)]))
-    packed = "texts long, row binary, doc_id binary, n_tokens binary, score binary"
-    parts = table.groupBy("pairs").cogroup(exploded.groupBy("pairs")).applyInArrow(join, packed)
-    scored = parts.groupBy("texts").applyInArrow(add, "doc_id long, n_tokens long, log_score double")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
+
+    def ask(texts: pa.Table) -> pa.Table:
+        ids, sizes = encoded(texts.column("text"), speculative_encoder(vocabulary))
+        depth, keys, counts = depths(sizes), [], []
+        for n in range(order, 0, -1):
+            found = np.sort(token_runs(ids, depth, n)[0])
+            at = np.flatnonzero(starts_of(found))
+            keys.append(found[at])
+            counts.append(np.diff(at, append=len(found)))
+        keys.append(np.array([(1 << 64) - 1], np.uint64))  # the empty run, which every token follows
+        counts.append(np.array([len(ids)]))
+        keys, counts = np.concatenate(keys), np.concatenate(counts)
+        group = hash_group(keys, groups)
+        by_group = np.argsort(group, kind="stable")
+        keys, counts, group = keys[by_group], counts[by_group], group[by_group]
+        at = np.append(np.flatnonzero(starts_of(group)), len(group))
+        spans = list(zip(at[:-1].tolist(), at[1:].tolist(), strict=True))
+        return pa.table(
+            {
+                "block": pa.array([texts.column("block")[0].as_py()] * len(spans), pa.int64()),
+                "runs": pa.array(group[at[:-1]].astype(np.int64)),
+                "key": pa.array([planes(keys[a:b]) for a, b in spans], pa.binary()),
+                "count": pa.array([planes(counts[a:b]) for a, b in spans], pa.binary()),
+            }
+        )
+
+    def answer(asked: pa.Table) -> pa.Table:
+        """The same rows with every run's count in the whole corpus, without the keys."""
+        keys = [from_planes(k, "<u8") for k in asked.column("key").to_pylist()]
+        every = np.concatenate(keys)
+        by_key = np.argsort(every, kind="stable")
+        new = starts_of(every[by_key])
+        sums = np.add.reduceat(np.concatenate([from_planes(c, "<i8") for c in asked.column("count").to_pylist()])[by_key], np.flatnonzero(new))
+        totals = np.empty(len(every), np.int64)
+        totals[by_key] = sums[np.cumsum(new) - 1]
+        parts = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table({"block": asked.column("block"), "runs": asked.column("runs"), "total": pa.array([planes(t) for t in parts], pa.binary())})
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, sizes = encoded(texts.column("text"), speculative_encoder(vocabulary))
+        depth, doc = depths(sizes), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        found, keys = {}, []
+        for n in range(order, 0, -1):
+            run, last = token_runs(ids, depth, n)
+            by_key = np.argsort(run, kind="stable")
+            run, last = run[by_key], last[by_key]
+            new = starts_of(run)
+            own = starts_of(run, doc[last])  # within a run, documents come in order
+            times = np.diff(np.flatnonzero(own), append=len(run))
+            found[n] = last, (np.cumsum(new) - 1).astype(np.int32), np.repeat(times, times)
+            keys.append(run[new])
+        distinct = [len(k) for k in keys]
+        keys = np.concatenate([*keys, np.array([(1 << 64) - 1], np.uint64)])
+        parts = sorted(zip(answers.column("runs").to_pylist(), answers.column("total").to_pylist(), strict=True))
+        totals = np.empty(len(keys), np.int64)
+        totals[np.argsort(hash_group(keys, groups), kind="stable")] = np.concatenate([from_planes(t, "<i8") for _, t in parts])
+        totals_of = dict(zip(range(order, 0, -1), np.split(totals[:-1], np.cumsum(distinct)[:-1]), strict=True))
+        last, which, _ = found[1]
+        before = np.zeros(len(ids), np.int64)  # occurrences of the run that ends at each token
+        before[last] = totals_of[1][which]
+        scores = np.log(np.maximum(before, 1)) - np.log(max(int(totals[-1]), 1))
+        for n in range(2, order + 1):
+            last, which, own = found[n]
+            others = totals_of[n][which] - own
+            known = others > 0
+            scores[last[~known]] += np.log(BACKOFF)
+            scores[last[known]] = np.log(others[known] / before[last[known] - 1])
+            before = np.zeros(len(ids), np.int64)
+            before[last] = others
+        sums = np.bincount(doc, scores, minlength=len(sizes))
+        return pa.table({"doc_id": texts.column("doc_id"), "n_tokens": sizes, "log_score": sums})
+
+    asked = rows.groupBy("block").applyInArrow(ask, COUNTS)
+    answers = asked.groupBy("runs").applyInArrow(answer, "block long, runs long, total binary")
+    scored = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "doc_id long, n_tokens long, log_score double")
     return scored.withColumn("mean_log_score", F.try_divide("log_score", "n_tokens"))
