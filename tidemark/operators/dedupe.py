@@ -69,13 +69,14 @@ def best_rows(
     columns: Sequence[Column],
     eligible: Column | None = None,
     collation: str | None = None,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """The winning row of each key, built from ``columns``, in one partial aggregate.
 
     For callers that need only the kept rows (not the losers): the winner's
     values ride along in the ``max`` struct, so there is no join back and no
     second pass over the rows.  Precedence and eligibility are those of
-    ``mark_kept``.
+    ``mark_kept``.  With ``per``, each combination of these columns has its own winners.
     """
     eligible = F.lit(True) if eligible is None else eligible
     competes = F.coalesce(eligible, F.lit(False)) & F.col(key).isNotNull()
@@ -87,6 +88,6 @@ def best_rows(
         return grouped.where(F.col("best").isNotNull()).select("best.row.*")
     # Grouped by the key itself, the result stays hash-partitioned on it, so a
     # following join on the key needs no second shuffle of this side.
-    grouped = df.groupBy(key).agg(best).where(F.col("best").isNotNull())
+    grouped = df.groupBy(key, *per).agg(best).where(F.col("best").isNotNull())
     names = df.select(*columns).columns
-    return grouped.select(*[F.col(key) if n == key else F.col(f"best.row.{n}").alias(n) for n in names])
+    return grouped.select(*[F.col(n) if n in (key, *per) else F.col(f"best.row.{n}").alias(n) for n in names])

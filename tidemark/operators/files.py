@@ -108,3 +108,17 @@ def redelivered(files: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("arrivals"), F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"))
         .where(F.col("arrivals") > 1)
     )
+
+
+def vanished_files(files: DataFrame, lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Files that landed but whose lines are gone from the landing folder, and whether they were loaded first.
+
+    ``feed``, ``run_date`` and ``last_landed_at`` are those of the file's latest
+    arrival. The manifest and the runs are reduced to a row per file and arrival
+    before they meet, and the lines to their distinct names.
+    """
+    gone = files.join(lines.select("file_name").distinct(), "file_name", "left_anti")
+    loaded = runs.where(F.col("status") == "SUCCEEDED").select("landing_id", F.lit(True).alias("loaded")).distinct()
+    last = F.max(F.struct("landed_at", "landing_id", "feed", "run_date")).alias("last")
+    latest = gone.join(loaded, "landing_id", "left").groupBy("file_name").agg(last, F.coalesce(F.bool_or("loaded"), F.lit(False)).alias("loaded"))
+    return latest.select("file_name", "last.feed", "last.run_date", F.col("last.landed_at").alias("last_landed_at"), "loaded")

@@ -143,15 +143,20 @@ def duplicate_documents(parsed: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_error_log(parsed: DataFrame) -> DataFrame:
-    """The log without rerun copies: the smallest id of each repeated payload stays.
+def first_documents(parsed: DataFrame) -> DataFrame:
+    """The uuid-shaped documents without rerun copies: the smallest id of each repeated payload stays.
 
     The earliest id per payload is a partial aggregate; rows are then matched
     on their unique id, so a payload repeated many times never lands in a
     single join task.
     """
     firsts = parsed.where(F.col("shape") == "uuid").groupBy("payload_key").agg(F.min("id").alias("id"))
-    keep_uuid = parsed.where(F.col("shape") == "uuid").join(firsts.select("id"), "id", "left_semi")
+    return parsed.where(F.col("shape") == "uuid").join(firsts.select("id"), "id", "left_semi")
+
+
+def dedupe_error_log(parsed: DataFrame) -> DataFrame:
+    """The log without rerun copies of its uuid-shaped documents."""
+    keep_uuid = first_documents(parsed)
     others = parsed.where(F.col("shape") != "uuid")
     return keep_uuid.select("id", "malformacion").unionByName(others.select("id", "malformacion"))
 

@@ -71,6 +71,12 @@ def visitor_kept_rows(feed: DataFrame, collation: str | None = None, lineage: bo
     return best_rows(prepare_visitors(feed), "email", _visitor_precedence(), cols, eligible, collation)
 
 
+def visitor_kept_by_file(feed: DataFrame) -> DataFrame:
+    """The rows kept if each feed file is a batch of its own (stored shape and ``source_file``)."""
+    cols = [*visitor_stored_columns(), F.col("source_file")]
+    return best_rows(prepare_visitors(feed), "email", _visitor_precedence(), cols, F.col("reason").isNull(), per=["source_file"])
+
+
 def statistics_kept_rows(feed: DataFrame) -> DataFrame:
     """Only the kept engagement rows (stored shape), from one partial aggregate per address."""
     eligible = F.col("reason").isNull()

@@ -25,9 +25,11 @@ from tidemark.functions import (
     parse_counter,
     with_date_parts,
 )
-from tidemark.operators import audit, engagement
+from tidemark.operators import attribution, audit, engagement
 from tidemark.operators import files as files_ops
 from tidemark.operators import hits as hits_ops
+from tidemark.operators.history import file_order, visitor_versions
+from tidemark.operators.mailing import mailing_decisions
 from tidemark.operators.merge import insert_only, new_records, upsert_visitors, visitor_changes
 from tidemark.operators.quarantine import (
     dedupe_error_log,
@@ -36,6 +38,7 @@ from tidemark.operators.quarantine import (
     summarize_error_log,
     text_documents,
 )
+from tidemark.operators.repair import suggest_addresses
 from tidemark.operators.util import dense_ids
 from tidemark.operators.validate import (
     VALUE_SUFFIX,
@@ -48,6 +51,7 @@ from tidemark.operators.validate import (
 from tidemark.operators.visitors import activity_bands, audit_columns, engagement_profile, first_visit_cohorts
 from tidemark.plans import batches
 from tidemark.plans.loads import backup_raw_lines, run_landed_load, run_statistics_load, run_visitor_load
+from tidemark.plans.replay import replay_errors
 from tidemark.plans.warehouse import Warehouse
 from tidemark.session import new_run_dir, shared_root
 from tidemark.sources import read_table, table_path
@@ -415,6 +419,26 @@ def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
     return v.unionByName(m).groupBy("feed", "source_file", "reason").agg(F.count("*").alias("rows"))
 
 
+def next_mailing_list(spark: SparkSession, root: str) -> DataFrame:
+    """For every address of both loaded tables, whether the next campaign may be sent to it."""
+    feed, stored = _statistics_inputs(spark, root)
+    return mailing_decisions(visitor_loaded_table(spark, root), statistics_loaded_table(spark, root), feed, stored, _hits(spark, root))
+
+
+def rejected_address_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Stored addresses that are one typing error away from a rejected one."""
+    shared_root(spark)
+    feeds, stores = (("visit_feed", "mail_feed"), ("visitor_store", "mail_store"))
+    return suggest_addresses([_feed(spark, root, f) for f in feeds], [read_table(spark, root, s) for s in stores])
+
+
+def visitor_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of each stored visitor row as the feed files are applied one after another."""
+    feed, stored = _visitor_inputs(spark, root)
+    files = file_order(read_table(spark, root, "feed_files"), VISITOR.name)
+    return visitor_versions(batches.visitor_kept_by_file(feed), files, stored)
+
+
 # --- error log ---------------------------------------------------------------------------
 
 
@@ -442,6 +466,11 @@ def error_log_summary(spark: SparkSession, root: str) -> DataFrame:
     return summarize_error_log(_parsed_log(spark, root))
 
 
+def error_log_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Load quarantined rows that pass today's rules; what became of every error document."""
+    return replay_errors(_warehouse(spark, root))
+
+
 # --- landing folder and manifest ---------------------------------------------------------
 
 
@@ -508,6 +537,12 @@ def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
     return files_ops.redelivered(read_table(spark, root, "feed_files"))
 
 
+def vanished_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files that landed but are gone from the landing folder, and whether they were loaded first."""
+    lines, files = _landed(spark, root)
+    return files_ops.vanished_files(files, lines, read_table(spark, root, "load_runs"))
+
+
 # --- hit log -----------------------------------------------------------------------------
 
 # End of the hit log's data span: counts of the year and month are taken as of this instant.
@@ -571,6 +606,12 @@ def shared_ip_clusters(spark: SparkSession, root: str) -> DataFrame:
     return hits_ops.shared_ip_clusters(_hits(spark, root))
 
 
+def campaign_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases credited to the campaign whose mail the buyer last clicked within seven days."""
+    shared_root(spark)
+    return attribution.campaign_attribution(_feed(spark, root, "mail_feed"), _hits(spark, root))
+
+
 # --- relational target -------------------------------------------------------------------
 
 # Column types of the stored visitor table in a relational database.

@@ -56,13 +56,13 @@ def max_row_bytes(contract: FeedContract) -> int:
     return size
 
 
-def _fits_broadcast(staged: DataFrame, contract: FeedContract) -> bool:
+def fits_broadcast(staged: DataFrame, contract: FeedContract) -> bool:
     """Count the staged batch's kept rows (reading at most the bound plus one) against the byte bound."""
     limit = BROADCAST_BATCH_BYTES // max_row_bytes(contract)
     return staged.where(F.col("kept")).limit(limit + 1).count() <= limit
 
 
-def _stage(wh: Warehouse, frame: DataFrame, run_id: str, name: str) -> DataFrame:
+def stage(wh: Warehouse, frame: DataFrame, run_id: str, name: str) -> DataFrame:
     path = wh.path("staging", run_id, name)
     frame.write.mode("errorifexists").parquet(path)
     return wh.spark.read.parquet(path)
@@ -75,8 +75,8 @@ def _staged_batch(wh: Warehouse, feed: DataFrame, run_id: str, prepare, mark) ->
     rows themselves); staging them first means the validation expressions
     run once per feed row.
     """
-    prepared = _stage(wh, prepare(feed), run_id, "prepared")
-    return _stage(wh, mark(prepared), run_id, "batch")
+    prepared = stage(wh, prepare(feed), run_id, "prepared")
+    return stage(wh, mark(prepared), run_id, "batch")
 
 
 def _to_apply(wh: Warehouse, name: str, feed: DataFrame, batch_id: str | None, run_id: str) -> tuple[DataFrame | None, str]:
@@ -107,7 +107,7 @@ def run_visitor_load(
     wh.append_errors(batches.visitor_errors(staged), run_id)
     kept = batches.visitor_kept(staged)
     out = wh.path("tables", "visitor", run_id)
-    small = _fits_broadcast(staged, VISITOR)
+    small = fits_broadcast(staged, VISITOR)
     wh.write_changes("visitor", visitor_changes(kept, stored, merge, collation, small).drop("change"), out)
     wh.record_totals(batches.control_totals(staged, stored, "visitor", collation), run_id)
     wh.record_files("visitor", staged, run_id)
@@ -125,7 +125,7 @@ def run_statistics_load(wh: Warehouse, feed: DataFrame, batch_id: str | None = N
     staged = _staged_batch(wh, feed, run_id, prepare_statistics, batches.mark_statistics)
     wh.append_errors(batches.statistics_errors(staged), run_id)
     out = wh.path("tables", "statistics", run_id)
-    new_records(batches.statistics_kept(staged), stored, small_batch=_fits_broadcast(staged, STATISTICS)).write.parquet(out)
+    new_records(batches.statistics_kept(staged), stored, small_batch=fits_broadcast(staged, STATISTICS)).write.parquet(out)
     wh.record_totals(batches.control_totals(staged, stored, "statistics"), run_id)
     wh.record_files("statistics", staged, run_id)
     wh.commit("statistics", batch_id, run_id, out, "append")
