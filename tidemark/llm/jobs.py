@@ -1,4 +1,4 @@
-"""Jobs over the ``documents`` table: each takes ``(spark, root)`` and applies one corpus operator to all of it.
+"""Jobs over the ``documents`` and ``embeddings`` tables: each takes ``(spark, root)`` and applies one corpus operator to a whole table.
 
 Vocabulary files are looked up in the folder that ``TOKENIZER_DIR`` names.
 """
@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_dedup, language, language_model, packing, quality, simhash, substring_dedup, token_counts, token_file
+from tidemark.llm import bpe, exact_dedup, language, language_model, packing, quality, sharding, simhash, substring_dedup, token_counts, token_file, vector_codes, whitening
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table
 
@@ -73,3 +73,25 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def line_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document and of each of its lines."""
     return token_counts.section_token_counts(read_table(spark, root, "documents"), vocabulary_path(BYTE_RANKS))
+
+
+SHARDS = 40
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Documents dealt to 40 shards whose counts are at most one apart."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, root, "documents").select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    dealt = sharding.assign_shards(docs, SHARDS)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings as eight codes each, with their errors and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, root, "embeddings"))
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 32 leading whitened components of all embeddings."""
+    return whitening.whiten_vectors(read_table(spark, root, "embeddings"))
