@@ -23,7 +23,7 @@ def test_digests_equal_the_library(docs, corpus, vocabulary):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(alphabet=st.characters(exclude_categories=["Cs", "Cn", "Co"]), max_size=40) | st.text("aeinrst' .,", max_size=60)))
+@given(st.lists(st.text(alphabet=st.characters(exclude_categories=["Cs"]), max_size=40) | st.text("aeinrst' .,", max_size=60)))
 def test_any_text_equals_the_library(texts):
     import os
 
@@ -36,6 +36,19 @@ def test_any_text_equals_the_library(texts):
     assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_every_character_equals_the_library(vocabulary):
+    """Unassigned ones too, and each capital letter before each combining accent."""
+    texts = [f"a{chr(c)}b" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts += [chr(c) + chr(accent) for c in range(ord("A"), ord("Z") + 1) for accent in range(0x300, 0x370)]
+    encoder, library = speculative_encoder(vocabulary), Tokenizer.from_file(vocabulary)
+    for i in range(0, len(texts), 100_000):
+        part = texts[i : i + 100_000]
+        (_, _, words), = text_slices(pa.array(part))
+        ids, at = encoder.encode_documents(words)
+        got = [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)]
+        assert got == [x.ids for x in library.encode_batch(part, add_special_tokens=False)]
+
+
 def test_empty_table(no_docs, vocabulary):
     assert encode_and_decode(no_docs, vocabulary).collect() == []
 

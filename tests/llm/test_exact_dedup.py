@@ -59,3 +59,25 @@ def test_chunks_do_not_depend_on_the_document_before():
 
 def test_empty_table(no_docs):
     assert exact_duplicates(no_docs).collect() == []
+
+
+def test_a_large_group_is_split_over_tasks(spark):
+    """One made-up text holds most rows; with a low limit the join back to the rows splits it."""
+    limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k) for k in limits}
+    rows = [(i, "the same text" if i % 4 else f"text {i}") for i in range(20000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        found = exact_duplicates(docs)
+        assert max(r["group_size"] for r in found.collect()) == 15000
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

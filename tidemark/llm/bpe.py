@@ -16,7 +16,6 @@ import functools
 import hashlib
 import json
 import re
-import unicodedata
 from collections.abc import Iterator
 from itertools import chain
 
@@ -26,6 +25,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidemark.llm.words import Words, ragged, text_slices
 
@@ -58,6 +58,8 @@ class MergeRules:
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = [""] * (max([*vocab.values(), *self.special.values()]) + 1)
+        if len(self.tokens) > 1 << 16:
+            raise ValueError(f"{path} has ids above 65,535")
         for text, i in {**vocab, **self.special}.items():
             self.tokens[i] = text
         bytes_of = byte_characters()
@@ -171,11 +173,12 @@ def finer(words: Words) -> Words:
     """Lower-case the letters A to Z and part words before punctuation that follows one of them.
 
     The vocabulary's splitting always parts them there, so fewer different
-    words remain. Text that may hold special tokens is left as it is.
+    words remain. A letter before a character beyond ASCII keeps its case, as the two may become
+    one character first. Text that may hold special tokens is left as it is.
     """
     if b"<|" in words.data.tobytes():
         return words
-    data = LOWER[words.data]
+    data = np.where(np.append(words.data[1:], 0) < 128, LOWER[words.data], words.data)
     cut = np.flatnonzero(IS_LETTER[data[:-1]] & IS_PUNCTUATION[data[1:]]) + 1
     first, last = np.zeros((2, len(data) + 1), dtype=bool)
     first[words.starts] = first[cut] = True
@@ -246,6 +249,11 @@ class SpeculativeEncoder(WordEncoder):
     def __init__(self, path: str):
         super().__init__()
         self.rules = MergeRules(path)
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        # The library's own normaliser and splitter, for words beyond ASCII: what they do depends on its version of Unicode.
+        spec |= {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self.library = Tokenizer.from_str(json.dumps(spec))
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.rules.special)) + ")") if self.rules.special else None
 
     def encode_new(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -265,11 +273,16 @@ class SpeculativeEncoder(WordEncoder):
             counts.append(sum(map(len, own)))
         return np.concatenate(out), np.array(counts)
 
+    def _split(self, word: str) -> list[str]:
+        if word.isascii():
+            return PIECES.findall(word.lower())
+        word = self.library.normalizer.normalize_str(word)
+        return [word[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(word)]
+
     def _encode_plain(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """As ``encode_new``, for words joined by line feeds."""
         rules = self.rules
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()  # every capital sigma alike
-        pieces = PIECES.findall(text + "\n")
+        pieces = PIECES.findall(text.lower() + "\n") if text.isascii() else [p for word in text.split("\n") for p in (*self._split(word), "\n")]
         text = "\udcff".join([*pieces, ""]).encode("utf-8", "surrogateescape").decode("latin-1")
         found = np.fromiter(chain.from_iterable(rules.finder.iter_long(text)), dtype=np.int64).reshape(-1, 2)
         end, ids = found[:, 0], found[:, 1]

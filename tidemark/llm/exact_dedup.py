@@ -96,12 +96,13 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     ``doc_id`` and text one is kept. An empty table gives no rows.
 
     Groups are counted by partial aggregates; the join back to the rows
-    carries recipes of a few bytes, and adaptive execution splits it where one group is large.
+    carries recipes of a few bytes. Both of its sides are written out first, which lets
+    adaptive execution split it where one group is large.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), content_key(text).alias("content"))
     made = text_recipes(rows).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     best = F.max(F.struct("doc_id", "_row"))
-    groups = made.groupBy("recipe").agg(best.alias("_best"), F.count("*").alias("group_size"))
+    groups = made.groupBy("recipe").agg(best.alias("_best"), F.count("*").alias("group_size")).checkpoint()
     kept = F.col("_row") == F.col("_best._row")
     return made.join(groups, "recipe").select(
         "doc_id", F.col("_best.doc_id").alias("keep_id"), "group_size", kept.alias("kept"), "text_sha256", "content"

@@ -166,7 +166,7 @@ def score_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", te
             scores[last[known]] = np.log(others[known] / before[last[known] - 1])
             before = np.zeros(len(ids), np.int64)
             before[last] = others
-        sums = np.bincount(doc, scores, minlength=len(sizes))
+        sums = np.bincount(doc, scores, minlength=len(sizes)).astype(np.float64)  # whole numbers if there are no tokens
         return pa.table({"doc_id": texts.column("doc_id"), "n_tokens": sizes, "log_score": sums})
 
     asked = rows.groupBy("block").applyInArrow(ask, COUNTS)

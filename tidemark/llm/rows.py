@@ -11,10 +11,16 @@ def content_key(text: str | Column, *others: str | Column) -> Column:
     return F.xxhash64(text, *others)
 
 
+def free_name(rows: DataFrame) -> str:
+    """A column name that ``rows`` doesn't have."""
+    return "_" * (1 + max(map(len, rows.columns)))
+
+
 def keep_rows(docs: DataFrame, decisions: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of ``docs`` whose ``doc_id`` (null included) and text appear in ``decisions`` (``doc_id``, ``content``)."""
-    chosen = decisions.select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"))
-    return docs.join(chosen, F.col(doc_id).eqNullSafe(F.col("_id")) & (content_key(text) == F.col("_content")), "left_semi")
+    own_id, own_content = free_name(docs) + "id", free_name(docs) + "content"
+    chosen = decisions.select(F.col("doc_id").alias(own_id), F.col("content").alias(own_content))
+    return docs.join(chosen, F.col(doc_id).eqNullSafe(F.col(own_id)) & (content_key(text) == F.col(own_content)), "left_semi")
 
 
 def keep_one_each(docs: DataFrame, decisions: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -26,4 +32,5 @@ def keep_one_each(docs: DataFrame, decisions: DataFrame, doc_id: str = "doc_id",
     kept = keep_rows(docs, decisions.where("kept"), doc_id, text)
     if decisions.groupBy("doc_id", "content").count().where("count > 1").isEmpty():
         return kept
-    return kept.withColumn("_content", content_key(text)).dropDuplicates([doc_id, "_content"]).drop("_content")
+    content = free_name(docs)
+    return kept.withColumn(content, content_key(text)).dropDuplicates([doc_id, content]).drop(content)

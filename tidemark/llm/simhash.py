@@ -161,9 +161,9 @@ def links_within(fingerprints: DataFrame, most: int) -> DataFrame:
         bucket, bits = bucket[order], bits[order]
         begin = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
         size = np.diff(begin)
-        links = []
+        links = [(np.zeros(0, np.int64),) * 2]
         small = np.repeat(size <= 4 * FAN_OUT, size)  # a few neighbours each: all small buckets at once
-        for k in range(1, 4 * FAN_OUT):
+        for k in range(1, min(4 * FAN_OUT, len(bits))):
             i = np.flatnonzero(small[: len(bits) - k] & (bucket[: len(bits) - k] == bucket[k:]))
             near = i[np.bitwise_count(bits[i] ^ bits[i + k]) <= most]
             links.append((near, near + k))
@@ -196,7 +196,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MOST
     labels = connected_components(links_within(nodes, most)).withColumnRenamed("node", "fingerprint")
     grouped = nodes.join(labels, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    of = grouped.join(least, "component").select("fingerprint", "component_id")
+    # Written out, so that both sides of the join are plain and one with a large group is split.
+    of = grouped.join(least, "component").select("fingerprint", "component_id").checkpoint()
     return marked.join(of, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "content"
     )

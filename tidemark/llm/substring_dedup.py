@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.packed import blocks, unpacked
 from tidemark.llm.words import Words, mix, ragged, text_slices
@@ -226,10 +227,10 @@ def remove_repeated_passages(docs: DataFrame, one_space: bool = True, doc_id: st
         order = np.argsort(contents, kind="stable")
         contents, firsts = contents[order], firsts[order]
         texts = texts.combine_chunks()
-        own = texts.column("_content").to_numpy()
+        own = texts.column("content").to_numpy()
         at, n = np.searchsorted(contents, own), np.searchsorted(contents, own, side="right") - np.searchsorted(contents, own)
         out, counts, gone_counts = [], [], []
-        column = texts.column("_text").combine_chunks()
+        column = texts.column("text").combine_chunks()
         for a, b, words in text_slices(column if isinstance(column, pa.Array) else pa.concat_arrays(column.chunks)):
             first = firsts[ragged(at[a:b], n[a:b])] + np.repeat(words.doc_words[:-1], n[a:b])
             change = np.bincount(first, minlength=len(words.starts) + 1) - np.bincount(first + WINDOW, minlength=len(words.starts) + 1)
@@ -237,17 +238,18 @@ def remove_repeated_passages(docs: DataFrame, one_space: bool = True, doc_id: st
             out += cut_words(words, gone, one_space)
             counts.append(words.counts)
             gone_counts.append(np.diff(np.concatenate([[0], np.cumsum(gone)])[words.doc_words]))
-        texts = texts.drop_columns(["_texts", "_content", "_text"])
+        texts = texts.select(["others"])
         for name, values in (("n_words", counts), ("n_removed", gone_counts)):
             texts = texts.append_column(name, pa.array(np.concatenate([np.zeros(0, np.int64), *values]), pa.int64()))
-        return texts.append_column("_text", pa.array(out, pa.binary()).cast(pa.string()))
+        return texts.append_column("text", pa.array(out, pa.binary()).cast(pa.string()))
 
+    # The other columns travel as one, so that none of their names can clash.
     others = docs.drop(text, "n_words", "n_removed")
-    marked = docs.select(*(F.col(c) for c in others.columns), key.alias("_content"), F.col(text).alias("_text"))
-    marked = marked.withColumn("_texts", _group_of(F.col("_content"), groups))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others.schema.fields)
-    done = marked.groupBy("_texts").cogroup(removed.groupBy("texts")).applyInArrow(cut, f"{schema}, n_words long, n_removed long, _text string")
-    return done.withColumnRenamed("_text", text)
+    marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in others.columns]).alias("others"), key.alias("content"), F.col(text).alias("text"))
+    marked = marked.withColumn("texts", _group_of(F.col("content"), groups))
+    schema = T.StructType([T.StructField("others", others.schema)]).add("n_words", "long").add("n_removed", "long").add("text", "string")
+    done = marked.groupBy("texts").cogroup(removed.groupBy("texts")).applyInArrow(cut, schema)
+    return done.select("others.*", "n_words", "n_removed", F.col("text").alias(text))
 
 
 def _group_of(content: Column, groups: int) -> Column:
