@@ -39,8 +39,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without passages that an earlier one has; those left without words go."""
-    cut = remove_repeated_passages(docs, one_space=False).where("n_removed < n_words")
-    return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    own = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
+    cut = remove_repeated_passages(own, one_space=False).where("n_removed < n_words")
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars")).alias("n_chars")
+    changed = {"text": F.col("text"), "n_chars": n_chars}
+    return cut.select(*[changed.get(c, F.col(f"row.`{c}`")) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
