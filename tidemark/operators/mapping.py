@@ -1,9 +1,8 @@
 """Column projection, renaming and casting steps of a load.
 
 These are the small shaping steps between reading a feed and merging it:
-keep the contract's columns, map and cast them to the stored types, keep
-the stored side's columns apart before a join, fill counters and sort for
-hand-over.  All are single projections that Catalyst folds into the scan.
+map and cast columns to the stored types, keep the stored side's columns
+apart before a join, fill counters and sort for hand-over.  All are single projections that Catalyst folds into the scan.
 """
 
 from __future__ import annotations
@@ -14,15 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def select_fields(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the listed columns, in that order."""
-    return df.select(*columns)
-
-
-def drop_fields(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return df.drop(*columns)
-
-
 def apply_mapping(df: DataFrame, mappings: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Project, rename and cast: ``(source, target, type)`` per output column.
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.contracts import SENTINEL, VISITOR
 from tidemark.functions.times import ntz_literal
+from tidemark.operators.mapping import suffix_columns
+from tidemark.operators.merge import visitor_changes
 
 
 def activity_bands(table: DataFrame) -> DataFrame:
@@ -63,3 +65,17 @@ def audit_columns(kept: DataFrame, run_id: str, loaded_at) -> DataFrame:
 
 
 COUNTERS = list(VISITOR.counter_columns)
+
+
+def field_changes(kept: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per stored value that a load of ``kept`` overwrites: ``email``, ``field``, ``before`` and ``after`` as text.
+
+    Rows of new addresses and values that stay the same are left out. The stored table
+    is joined once; its columns are told apart by a suffix.
+    """
+    updates = visitor_changes(kept, stored).where("change = 'update'")
+    both = updates.join(suffix_columns(stored, "_before", keep=["email"]), "email")
+    fields = [c for c in VISITOR.columns if c != "email"]
+    pairs = [F.struct(F.lit(c).alias("field"), F.col(f"{c}_before").cast("string").alias("before"), F.col(c).cast("string").alias("after")) for c in fields]
+    changed = F.filter(F.array(*pairs), lambda x: ~x.before.eqNullSafe(x.after))
+    return both.select("email", F.explode(changed).alias("c")).select("email", "c.*")

@@ -30,6 +30,7 @@ from tidemark.operators import files as files_ops
 from tidemark.operators import hits as hits_ops
 from tidemark.operators.history import file_order, visitor_versions
 from tidemark.operators.mailing import mailing_decisions
+from tidemark.operators.mapping import sort_by_key
 from tidemark.operators.merge import insert_only, new_records, upsert_visitors, visitor_changes
 from tidemark.operators.quarantine import (
     dedupe_error_log,
@@ -48,14 +49,14 @@ from tidemark.operators.validate import (
     prepare_statistics,
     strict_split,
 )
-from tidemark.operators.visitors import activity_bands, audit_columns, engagement_profile, first_visit_cohorts
-from tidemark.plans import batches
+from tidemark.operators.visitors import activity_bands, audit_columns, engagement_profile, field_changes, first_visit_cohorts
+from tidemark.plans import batches, database
 from tidemark.plans.loads import backup_raw_lines, run_landed_load, run_statistics_load, run_visitor_load
 from tidemark.plans.replay import replay_errors
 from tidemark.plans.warehouse import Warehouse
 from tidemark.session import new_run_dir, shared_root
 from tidemark.sources import read_table, table_path
-from tidemark.sources.jdbc import Connection, execute, jdbc_scan, jdbc_upsert, key_predicates
+from tidemark.sources.jdbc import Connection, jdbc_upsert
 from tidemark.sources.landed import parse_landed, schema_drift
 
 # Key collation of a database whose default comparison ignores case and accents.
@@ -140,6 +141,12 @@ def visitor_changed_rows(spark: SparkSession, root: str) -> DataFrame:
     return visitor_changes(batches.visitor_kept_rows(feed), stored)
 
 
+def visitor_field_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each value of the stored visitor table that today's load overwrites, before and after."""
+    feed, stored = _visitor_inputs(spark, root)
+    return field_changes(batches.visitor_kept_rows(feed), stored)
+
+
 def visitor_batch_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """Accepted visitor rows with the one kept row per address marked."""
     b = batches.visitor_batch(_feed(spark, root, "visit_feed"))
@@ -155,7 +162,7 @@ def visitor_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def visitor_load_sorted(spark: SparkSession, root: str) -> DataFrame:
     """The visitor table after the load, by address descending (range-partitioned sort)."""
-    return visitor_loaded_table(spark, root).orderBy(F.col("email").desc())
+    return sort_by_key(visitor_loaded_table(spark, root))
 
 
 def visitor_script_merge_load(spark: SparkSession, root: str) -> DataFrame:
@@ -614,17 +621,6 @@ def campaign_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 # --- relational target -------------------------------------------------------------------
 
-# Column types of the stored visitor table in a relational database.
-VISITOR_SQL_TYPES = {
-    "email": "VARCHAR(255)",
-    "fecha_primera_vista": "VARCHAR(16)",
-    "fecha_ultima_vista": "VARCHAR(16)",
-    "vistas_totales": "BIGINT",
-    "vistas_anio_actual": "BIGINT",
-    "vistas_mes_actual": "BIGINT",
-}
-
-
 def visitor_jdbc_upsert(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
     """Apply the visitor load's changed rows to a database table by key in one transaction.
 
@@ -636,14 +632,12 @@ def visitor_jdbc_upsert(spark: SparkSession, root: str, url: str | None = None)
     if url is None:
         url = "jdbc:derby:" + new_run_dir(spark, "derby") + ";create=true"
     conn = Connection(url, {"driver": driver})
-    cols = ", ".join(f"{c} {t}" + (" PRIMARY KEY" if c == "email" else "") for c, t in VISITOR_SQL_TYPES.items())
-    execute(spark, conn, [f"CREATE TABLE VISITOR ({cols})"])
+    database.create_tables(spark, conn)
     feed, stored = _visitor_inputs(spark, root)
-    jdbc_upsert(stored, conn, "VISITOR", "email", VISITOR_SQL_TYPES)
-    changes = visitor_changes(batches.visitor_kept(batches.visitor_batch(feed)), stored).drop("change")
-    jdbc_upsert(changes, conn, "VISITOR", "email", VISITOR_SQL_TYPES)
-    table = jdbc_scan(spark, conn, "VISITOR", key_predicates("email"))
-    return table.select(*[table[c.upper()].alias(c) for c in VISITOR_SQL_TYPES])
+    changes = visitor_changes(batches.visitor_kept_rows(feed), stored).drop("change")
+    for rows in (stored, changes):
+        jdbc_upsert(database.with_key(rows), conn, VISITOR.name, database.KEY, database.column_types(VISITOR))
+    return database.read_feed_table(spark, conn, VISITOR)
 
 
 def daily_scheduled_run(spark: SparkSession, root: str) -> DataFrame:
