@@ -10,7 +10,7 @@ join of this frame, so one plan feeds them all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import date_sort_key
@@ -25,6 +25,8 @@ from tidemark.operators.validate import (
     visitor_stored_shape,
 )
 
+TOTALS_SCHEMA = "feed string, read long, rejected long, duplicates long, inserted long, updated long, skipped long, balanced boolean"
+
 
 def _finish(marked: DataFrame) -> DataFrame:
     reason = F.coalesce(F.col("reason"), F.when(~F.col("kept"), F.lit("duplicate_key")))
@@ -99,29 +101,27 @@ def statistics_errors(batch: DataFrame) -> DataFrame:
     return error_documents(batch.where(~F.col("kept")), "statistics", statistics_payload())
 
 
-def control_totals(batch: DataFrame, stored: DataFrame, feed: str, collation: str | None = None) -> DataFrame:
+def observed_batch(batch: DataFrame, seen: Observation) -> DataFrame:
+    """The batch, with its rows counted as it is written."""
+    duplicate = F.col("reason") == F.lit("duplicate_key")
+    return batch.observe(
+        seen,
+        F.count("*").alias("read"),
+        F.count_if(F.col("reason").isNotNull() & ~duplicate).alias("rejected"),
+        F.count_if(duplicate).alias("duplicates"),
+        F.count_if("kept").alias("kept"),
+    )
+
+
+def control_totals(spark: SparkSession, feed: str, batch: dict[str, int], applied: dict[str, int]) -> DataFrame:
     """Rows read, rejected, duplicate, inserted, updated and skipped, and whether they add up.
 
-    Rejects and duplicates are only counted. The kept rows, one per address,
-    meet the stored keys, so no common address floods a task.
+    ``batch`` and ``applied`` are what the writes of the batch and of the table's part counted, so
+    nothing is read again. An engagement load skips known addresses, so what it kept and didn't insert counts as skipped.
     """
-    keys = stored.select(F.col("email").alias("_stored_email"))
-    kept = batch.where("kept").select("email")
-    a, b = F.col("email"), F.col("_stored_email")
-    known = kept.join(keys, (F.collate(a, collation) == F.collate(b, collation)) if collation else (a == b), "left_semi")
-    duplicate = F.col("reason") == F.lit("duplicate_key")
-    names = ["read", "rejected", "duplicates", "kept", "known"]
-    none = F.lit(0).cast("bigint")
-    rows = batch.agg(F.count("*"), F.count_if(F.col("reason") != F.lit("duplicate_key")), F.count_if(duplicate), F.count_if("kept"), none)
-    both = rows.toDF(*names).union(known.agg(none, none, none, none, F.count("*")))
-    sums = both.agg(*[F.sum(n).alias(n) for n in names])
-    totals = sums.select(
-        "read",
-        "rejected",
-        "duplicates",
-        (F.col("kept") - F.col("known")).alias("inserted"),
-        (F.col("known") if feed == "visitor" else none).alias("updated"),
-        (F.col("known") if feed == "statistics" else none).alias("skipped"),
-    )
-    balanced = F.col("read") == F.col("rejected") + F.col("duplicates") + F.col("inserted") + F.col("updated") + F.col("skipped")
-    return totals.select(F.lit(feed).alias("feed"), "*", balanced.alias("balanced"))
+    read, rejected, duplicates, kept = (batch.get(k, 0) for k in ("read", "rejected", "duplicates", "kept"))
+    inserted, updated = applied.get("inserted", 0), applied.get("updated", 0)
+    skipped = kept - inserted if feed == "statistics" else 0
+    balanced = read == rejected + duplicates + inserted + updated + skipped
+    row = (feed, read, rejected, duplicates, inserted, updated, skipped, balanced)
+    return spark.createDataFrame([row], TOTALS_SCHEMA)

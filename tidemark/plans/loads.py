@@ -12,14 +12,15 @@ and records control totals, in that order:
    table write still leaves its errors logged;
 4. each table gains a part: the visitor table its new and changed rows, the
    statistics table unseen keys; stored rows are never rewritten;
-5. control totals are stored with the run id, and the ledger row commits.
+5. control totals, counted while the batch and the part were written, are
+   stored with the run id, and the ledger row commits.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.contracts import STATISTICS, VISITOR, FeedContract
@@ -56,10 +57,9 @@ def max_row_bytes(contract: FeedContract) -> int:
     return size
 
 
-def fits_broadcast(staged: DataFrame, contract: FeedContract) -> bool:
-    """Count the staged batch's kept rows (reading at most the bound plus one) against the byte bound."""
-    limit = BROADCAST_BATCH_BYTES // max_row_bytes(contract)
-    return staged.where(F.col("kept")).limit(limit + 1).count() <= limit
+def fits_broadcast(kept: int, contract: FeedContract) -> bool:
+    """Whether so many kept rows of a batch stay within the byte bound."""
+    return kept * max_row_bytes(contract) <= BROADCAST_BATCH_BYTES
 
 
 def stage(wh: Warehouse, frame: DataFrame, run_id: str, name: str) -> DataFrame:
@@ -68,15 +68,17 @@ def stage(wh: Warehouse, frame: DataFrame, run_id: str, name: str) -> DataFrame:
     return wh.spark.read.parquet(path)
 
 
-def _staged_batch(wh: Warehouse, feed: DataFrame, run_id: str, prepare, mark) -> DataFrame:
-    """Validate once into staging, then mark kept rows from the staged copy.
+def _staged_batch(wh: Warehouse, feed: DataFrame, run_id: str, prepare, mark) -> tuple[DataFrame, dict[str, int]]:
+    """Validate once into staging, then mark kept rows from the staged copy; also what the batch counts.
 
     Marking reads the validated rows twice (the per-address winners and the
     rows themselves); staging them first means the validation expressions
     run once per feed row.
     """
     prepared = stage(wh, prepare(feed), run_id, "prepared")
-    return stage(wh, mark(prepared), run_id, "batch")
+    seen = Observation()
+    staged = stage(wh, batches.observed_batch(mark(prepared), seen), run_id, "batch")
+    return staged, seen.get
 
 
 def _to_apply(wh: Warehouse, name: str, feed: DataFrame, batch_id: str | None, run_id: str) -> tuple[DataFrame | None, str]:
@@ -103,13 +105,15 @@ def run_visitor_load(
     stored = wh.table("visitor", VISITOR.stored_schema)
     if feed is None:
         return LoadResult("visitor", batch_id, "", False, stored)
-    staged = _staged_batch(wh, feed, run_id, prepare_visitors, lambda p: batches.mark_visitors(p, collation))
+    staged, counts = _staged_batch(wh, feed, run_id, prepare_visitors, lambda p: batches.mark_visitors(p, collation))
     wh.append_errors(batches.visitor_errors(staged), run_id)
     kept = batches.visitor_kept(staged)
     out = wh.path("tables", "visitor", run_id)
-    small = fits_broadcast(staged, VISITOR)
-    wh.write_changes("visitor", visitor_changes(kept, stored, merge, collation, small).drop("change"), out)
-    wh.record_totals(batches.control_totals(staged, stored, "visitor", collation), run_id)
+    applied, insert = Observation(), F.col("change") == "insert"
+    changes = visitor_changes(kept, stored, merge, collation, fits_broadcast(counts.get("kept", 0), VISITOR))
+    changes = changes.observe(applied, F.count_if(insert).alias("inserted"), F.count_if(~insert).alias("updated"))
+    wh.write_changes("visitor", changes.drop("change"), out)
+    wh.record_totals(batches.control_totals(wh.spark, "visitor", counts, applied.get), run_id)
     wh.record_files("visitor", staged, run_id)
     wh.commit("visitor", batch_id, run_id, out, "upsert")
     return LoadResult("visitor", batch_id, run_id, True, wh.table("visitor", VISITOR.stored_schema))
@@ -122,11 +126,13 @@ def run_statistics_load(wh: Warehouse, feed: DataFrame, batch_id: str | None = N
     stored = wh.table("statistics", STATISTICS.stored_schema)
     if feed is None:
         return LoadResult("statistics", batch_id, "", False, stored)
-    staged = _staged_batch(wh, feed, run_id, prepare_statistics, batches.mark_statistics)
+    staged, counts = _staged_batch(wh, feed, run_id, prepare_statistics, batches.mark_statistics)
     wh.append_errors(batches.statistics_errors(staged), run_id)
     out = wh.path("tables", "statistics", run_id)
-    new_records(batches.statistics_kept(staged), stored, small_batch=fits_broadcast(staged, STATISTICS)).write.parquet(out)
-    wh.record_totals(batches.control_totals(staged, stored, "statistics"), run_id)
+    applied = Observation()
+    new = new_records(batches.statistics_kept(staged), stored, small_batch=fits_broadcast(counts.get("kept", 0), STATISTICS))
+    new.observe(applied, F.count("*").alias("inserted")).write.parquet(out)
+    wh.record_totals(batches.control_totals(wh.spark, "statistics", counts, applied.get), run_id)
     wh.record_files("statistics", staged, run_id)
     wh.commit("statistics", batch_id, run_id, out, "append")
     return LoadResult("statistics", batch_id, run_id, True, wh.table("statistics", STATISTICS.stored_schema))

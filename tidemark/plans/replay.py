@@ -54,7 +54,7 @@ def replay_errors(wh: Warehouse) -> DataFrame:
         marked = mark_kept(rows, "email", [date_sort_key(date), F.col("id")], F.col("reason").isNull(), ["id"])
         batch = stage(wh, marked.select("id", "reason", "kept", *stored_columns()), run_id, f"{name}-replay")
         stored = wh.table(name, contract.stored_schema)
-        passed = new_records(batch.where("kept"), stored, small_batch=fits_broadcast(batch, contract))
+        passed = new_records(batch.where("kept"), stored, small_batch=fits_broadcast(batch.where("kept").count(), contract))
         recovered = stage(wh, passed, run_id, f"{name}-recovered")
         out = wh.path("tables", name, run_id)
         if mode == "upsert":
