@@ -11,6 +11,7 @@ for the same reason.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,6 +83,25 @@ def event_type_pivot(hits: DataFrame) -> DataFrame:
     return out.select("email", *[F.col(t).cast("bigint").alias(t) for t in EVENT_TYPES])
 
 
+PIECE = ("email", "_day", "_hour", "_half")
+
+
+def with_pieces(hits: DataFrame) -> DataFrame:
+    """Hits with the half-hour of their address that they fall in (see ``visit_sessions``)."""
+    # From the timestamp's own fields, so no time zone is involved.
+    return hits.withColumns({"_day": F.to_date("hit_ts"), "_hour": F.hour("hit_ts"), "_half": (F.minute("hit_ts") >= 30).cast("int")})
+
+
+def session_starts(pieces: DataFrame) -> DataFrame:
+    """The session that each piece belongs to, given the pieces' first and last hits (``_start``, ``_end``)."""
+    w2 = Window.partitionBy("email").orderBy("_start")
+    prev_end = F.max("_end").over(w2.rowsBetween(Window.unboundedPreceding, -1))
+    starts_new = F.when(prev_end.isNull() | (F.col("_start") > prev_end + F.expr(SESSION_GAP)), F.col("_start"))
+    return pieces.withColumn("_new", starts_new).select(
+        *PIECE, F.max("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)).alias("session_start")
+    )
+
+
 def visit_sessions(hits: DataFrame) -> DataFrame:
     """Sessions per address: a new one starts after more than 30 minutes without a hit.
 
@@ -99,31 +119,47 @@ def visit_sessions(hits: DataFrame) -> DataFrame:
     Both later steps read the checkpointed piece-page aggregate, so the hits
     are read and deduplicated once.
     """
-    gap = F.expr(SESSION_GAP)
-    h = distinct_hits(hits.select("hit_id", "email", "hit_ts", "page")).where(F.col("email").isNotNull())
-    # Half-hour slices from the timestamp's own fields (no time zone involved);
-    # a slice must not be longer than the session gap.
-    piece_key = ["email", "_day", "_hour", "_half"]
-    h = h.withColumns({"_day": F.to_date("hit_ts"), "_hour": F.hour("hit_ts"), "_half": (F.minute("hit_ts") >= 30).cast("int")})
+    h = with_pieces(distinct_hits(hits.select("hit_id", "email", "hit_ts", "page")).where(F.col("email").isNotNull()))
     piece_pages = (
-        h.groupBy(*piece_key, "page")
+        h.groupBy(*PIECE, "page")
         .agg(F.min("hit_ts").alias("_first"), F.max("hit_ts").alias("_last"), F.count("*").alias("_hits"))
         .checkpoint()
     )
-    pieces = piece_pages.groupBy(*piece_key).agg(F.min("_first").alias("_start"), F.max("_last").alias("_end"))
-    w2 = Window.partitionBy("email").orderBy("_start")
-    prev_end = F.max("_end").over(w2.rowsBetween(Window.unboundedPreceding, -1))
-    starts_new = F.when(prev_end.isNull() | (F.col("_start") > prev_end + gap), F.col("_start"))
-    mapping = pieces.withColumn("_new", starts_new).select(
-        *piece_key, F.max("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)).alias("session_start")
-    )
+    pieces = piece_pages.groupBy(*PIECE).agg(F.min("_first").alias("_start"), F.max("_last").alias("_end"))
     return (
-        piece_pages.join(mapping, piece_key)
+        piece_pages.join(session_starts(pieces), list(PIECE))
         .groupBy("email", "session_start")
         .agg(F.max("_last").alias("session_end"), F.sum("_hits").alias("hits"), F.count_distinct("page").alias("pages"))
     )
 
 
+FUNNEL = {"landings": "landing", "carts": "add_to_cart", "checkouts": "checkout", "purchases": "purchase"}
+
+
+def purchase_funnel(hits: DataFrame) -> DataFrame:
+    """Per day of their start, all visits and those that get to a landing, cart, checkout and purchase in this order.
+
+    Visits are those of ``visit_sessions``. A visit reaches a step with the earliest hit of
+    that kind at or after the hit that reached the step before. These hits are found step by step, each with
+    a partial aggregate over the visits still in the funnel, so the hits of a long visit are never ordered in one task.
+    """
+    seen = with_pieces(hits.where(F.col("email").isNotNull()).select("email", "hit_ts", F.lower(F.trim("event_type")).alias("kind")))
+    pieces = seen.groupBy(*PIECE).agg(F.min("hit_ts").alias("_start"), F.max("hit_ts").alias("_end"))
+    visits = session_starts(pieces).checkpoint()
+    steps = seen.where(F.col("kind").isin(*FUNNEL.values())).distinct().join(visits, list(PIECE)).select("email", "session_start", "kind", "hit_ts").checkpoint()
+    reached = visits.select("email", "session_start").distinct()
+    parts = [reached.select("session_start", F.lit("visits").alias("step"))]
+    before = None
+    for name, kind in FUNNEL.items():
+        own = steps.where(F.col("kind") == kind)
+        if before is not None:
+            own = own.join(before, ["email", "session_start"]).where("hit_ts >= reached_at")
+        before = own.groupBy("email", "session_start").agg(F.min("hit_ts").alias("reached_at")).checkpoint()
+        parts.append(before.select("session_start", F.lit(name).alias("step")))
+    counts = reduce(DataFrame.union, parts).groupBy(F.to_date("session_start").alias("day"))
+    return counts.agg(*[F.count_if(F.col("step") == name).alias(name) for name in ("visits", *FUNNEL)])
+
+
 def daily_unique_visitors(hits: DataFrame, lg_size: int = 16) -> DataFrame:
     """Exact distinct hits and approximately distinct addresses per day.
 

@@ -40,6 +40,7 @@ from tidemark.operators.quarantine import (
     text_documents,
 )
 from tidemark.operators.repair import suggest_addresses
+from tidemark.operators.uniques import add_daily_visitors, rolling_visitors
 from tidemark.operators.util import dense_ids
 from tidemark.operators.validate import (
     VALUE_SUFFIX,
@@ -51,6 +52,7 @@ from tidemark.operators.validate import (
 )
 from tidemark.operators.visitors import activity_bands, audit_columns, engagement_profile, field_changes, first_visit_cohorts
 from tidemark.plans import batches, database
+from tidemark.plans.erasure import erase_address
 from tidemark.plans.loads import backup_raw_lines, run_landed_load, run_statistics_load, run_visitor_load
 from tidemark.plans.replay import replay_errors
 from tidemark.plans.warehouse import Warehouse
@@ -478,6 +480,15 @@ def error_log_replay(spark: SparkSession, root: str) -> DataFrame:
     return replay_errors(_warehouse(spark, root))
 
 
+ERASABLE = ("visit_feed", "mail_feed", "landed_lines", "visitor_store", "mail_store", "error_log", "site_hits")
+
+
+def address_erasure(spark: SparkSession, root: str, address: str = "info@example.net") -> DataFrame:
+    """Write all tables without one person's rows; how many each table had and lost."""
+    tables = {name: read_table(spark, root, name) for name in ERASABLE}
+    return erase_address(tables, read_table(spark, root, "feed_files"), address, new_run_dir(spark, "erased"))
+
+
 # --- landing folder and manifest ---------------------------------------------------------
 
 
@@ -581,6 +592,19 @@ def daily_unique_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
     return hits_ops.daily_unique_visitors(_hits(spark, root))
 
 
+def rolling_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """About how many different addresses were seen in the last 7 and 30 days, for every day, from stored daily summaries."""
+    path = new_run_dir(spark, "daily-visitors")
+    add_daily_visitors(_hits(spark, root), path)
+    return rolling_visitors(spark, path)
+
+
+def purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per day, and how many of them get to a landing, cart, checkout and purchase."""
+    shared_root(spark)
+    return hits_ops.purchase_funnel(_hits(spark, root))
+
+
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per event day: hits, late (over an hour) and early arrivals and the worst delay."""
     return hits_ops.late_arrivals(_hits(spark, root))
