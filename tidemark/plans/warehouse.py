@@ -20,8 +20,10 @@ Layout under the root::
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,7 @@ LEDGER_SCHEMA = (
 
 FILES_SCHEMA = "feed string, source_file string, run_id string"
 APPENDED_SCHEMA = "id bigint, malformacion string, error_id string, run_id string"
+BUCKETS = "buckets-"  # begins the folder name of a snapshot laid out by key; the number of buckets follows
 #: Orders the versions of a row that several runs changed.
 VERSION = "_version"
 
@@ -134,7 +137,7 @@ class Warehouse:
         last = max((i for i, r in enumerate(rows) if r["mode"] == "snapshot"), default=0)
         changed = [r["path"] for r in rows[last:] if r["mode"] == "upsert"]
         paths = [r["path"] for r in rows[last:] if r["mode"] != "upsert"]
-        base = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        base = self._read(paths, schema, key)
         if not changed:
             return base
         changes = self.spark.read.parquet(*changed)
@@ -144,15 +147,40 @@ class Warehouse:
         changes = changes.select(base.columns)
         return base.join(changes.select(key), key, "left_anti").select(base.columns).unionByName(changes)
 
+    def _read(self, paths: list[str], schema, key: str) -> DataFrame:
+        """Rows of a table's folders. A bucketed snapshot is read through the catalog, which knows its buckets."""
+        buckets = [p for p in paths if bucket_number(p)]
+        plain = [p for p in paths if p not in buckets]
+        parts = [self.spark.read.schema(schema).parquet(*plain)] if plain else []
+        for path in buckets:
+            name = "tidemark_" + hashlib.sha256(path.encode()).hexdigest()[:32]
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {bucket_number(path)} BUCKETS LOCATION '{path}'"
+            )
+            parts.append(self.spark.table(name))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
+
     def write_changes(self, feed: str, rows: DataFrame, path: str) -> None:
         """Write new and changed rows as a part of a keyed table; commit it as ``upsert``."""
         rows.withColumn(VERSION, F.lit(len(self._ledger_rows(feed)))).write.parquet(path)
 
-    def compact(self, feed: str, schema) -> None:
-        """Rewrite a table's parts as one snapshot; run it on a schedule, apart from the loads."""
+    def compact(self, feed: str, schema, key: str = "email", buckets: int | None = None) -> None:
+        """Rewrite a table's parts as one snapshot; run it on a schedule, apart from the loads.
+
+        With ``buckets``, rows are laid out by the hash of ``key`` in so many sorted files. A large batch is then joined to
+        them where they lie: only the batch is shuffled, not the store. Once later loads have added parts, readers
+        shuffle again until the next call. About a gigabyte a bucket is a good size.
+        """
         run_id = self.new_run_id()
-        path = self.path("tables", feed, run_id)
-        self.table(feed, schema).write.parquet(path)
+        rows, path = self.table(feed, schema), self.path("tables", feed, run_id)
+        if buckets:
+            path, name = os.path.join(path, f"{BUCKETS}{buckets}"), f"tidemark_write_{uuid.uuid4().hex}"
+            placed = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+            placed.format("parquet").option("path", path).saveAsTable(name)
+            self.spark.sql(f"DROP TABLE {name}")  # of an external table this leaves the files
+        else:
+            rows.write.parquet(path)
         self.commit(feed, f"compact:{run_id}", run_id, path, "snapshot")
 
     # -- errors --------------------------------------------------------------------------
@@ -209,6 +237,12 @@ class Warehouse:
         return self.spark.read.parquet(self.path("totals"))
 
 
+def bucket_number(path: str) -> int | None:
+    """Into how many buckets the snapshot at ``path`` is laid out; None for other folders."""
+    name = os.path.basename(path)
+    return int(name[len(BUCKETS) :]) if name.startswith(BUCKETS) else None
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether the cluster's file system has a path; a failure to find out is an error."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
