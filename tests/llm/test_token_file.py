@@ -27,6 +27,16 @@ def test_blocks_and_damage():
         decompress(b"JUNK" + frame[4:])
 
 
+def test_repeated_words_take_less_room_than_deflated_ids():
+    """Made-up prose: frequent and rare words, and pairs that often follow each other."""
+    rng = np.random.default_rng(2)
+    ids = rng.zipf(1.2, 200_000).clip(0, 40000)
+    follows = rng.random(len(ids) - 1) < 0.3
+    ids[1:][follows] = ids[:-1][follows] * 7 % 40001
+    frame = compress(ids.astype(np.uint16))
+    assert len(frame) < len(zlib.compress(ids.astype("<u2").tobytes(), 6)) and (decompress(frame) == ids).all()
+
+
 def test_files_hold_all_documents_in_order(spark, docs, corpus, vocabulary, scratch):
     write_token_files(docs, scratch, vocabulary)
     rows = sorted(read_token_files(spark, scratch).collect(), key=lambda r: r["start"])

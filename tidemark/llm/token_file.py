@@ -5,17 +5,16 @@ Each block is coded from a fresh model and carries a CRC-32 of its ids, so a
 block can be read, checked or lost alone. All blocks of a frame are coded side
 by side, one id of each per step, as numpy vectors.
 
-The model gives every id a share of the range that is the sum of three parts:
-the id that last followed the two ids before it (order 2), the id that last
-followed the id before it (order 1), each weighted by how often such guesses
-came true in this block, and a floor for all ids by how often their group of
-neighbouring ids has occurred (order 0). Only integers and correctly rounded
-operations are used, so any machine decodes the same.
+A frame begins with how often it holds each id, which is every block's order-0
+prediction. On top of it, each block learns as it goes: the id that last followed the two
+ids before (order 2) and the one that last followed the id before (order 1) get shares
+of the range next to the order-0 part, each by how often such guesses came true in this
+block. Only integers and correctly rounded operations are used, so any machine decodes the same.
 
 Frame layout, little-endian: ``TIDS``, version (1 byte), 3 zero bytes, number of
-ids (8 bytes), ids a block (4), number of blocks (4); for each block its
-length in bytes (4) and the CRC-32 of its ids as unsigned 32-bit integers (4);
-then the blocks' bytes.
+ids (8 bytes), ids a block (4), number of blocks (4), length of the id table (4); the table, 65,536
+shares of 4 bytes, deflated; for each block its length in bytes (4) and the CRC-32 of its ids as
+unsigned 32-bit integers (4); then the blocks' bytes.
 """
 
 from __future__ import annotations
@@ -33,19 +32,17 @@ from pyspark.sql import functions as F
 from tidemark.llm.bpe import speculative_encoder
 from tidemark.llm.words import text_slices
 
-BLOCK = 4096
+BLOCK = 2048
 FRAME_IDS = 4 << 20  # a frame ends with the document that reaches this
 END_OF_DOCUMENT = 2
-HEADER = struct.Struct("<4sB3xQII")
+HEADER = struct.Struct("<4sB3xQIII")
+VERSION = 2
 
-GROUP_BITS = 8  # ids that share their upper bits form a group
-GROUPS = 1 << (16 - GROUP_BITS)
-CONTEXT_BITS = 12
-FLOOR = 1 << 20  # about the sum of all groups' shares
-REFRESH = 256  # steps between updates of the groups' shares
-SURE = 3  # a guess is trusted by how often in a row it came true, up to this
-MOST = 0.95  # the highest chance a guess may be given
-LEARN = 0.04  # how fast chances follow
+CONTEXT_BITS = 10
+FLOOR = 1 << 20  # the sum of all ids' order-0 shares
+LEVELS = 64  # of trust in a guess, from 19 to 1 down by 12% each
+FIRST_LEVEL = 45
+RIGHT, WRONG = 0.3, 0.4  # how far the chance of a guess moves up or down
 
 FRAME = "part int, frame int, first long, data binary, doc_ids array<long>, n_tokens array<long>"
 SPANS = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -53,86 +50,63 @@ WORD = np.uint64(32)
 LOW_WORD = np.uint64(0xFFFFFFFF)
 
 
-class Guess:
-    """The id that last followed a context, with the odds that such guesses have earned so far."""
+def id_shares(ids: np.ndarray) -> np.ndarray:
+    """Each id's share of ``FLOOR`` by how often it occurs; one at least for those that do."""
+    count = np.bincount(ids, minlength=1 << 16)
+    shares = (count > 0) + count * (FLOOR - np.count_nonzero(count)) // max(len(ids), 1)
+    shares[count.argmax()] += FLOOR - shares.sum()
+    return shares
 
-    def __init__(self, n: int):
-        self.table = np.arange(n) << CONTEXT_BITS
-        self.entries = np.zeros(n << CONTEXT_BITS, np.uint32)  # id and, in the two lowest bits, its streak
-        self.rates = np.arange(n) * (SURE + 1)
-        self.chance = np.tile(np.array([0.05, 0.3, 0.5, 0.7]), n)  # by streak
 
-    def predict(self, context: np.ndarray, floor: np.ndarray) -> None:
-        self.at = self.table + (context & ((1 << CONTEXT_BITS) - 1))
-        entry = self.entries[self.at].astype(np.int64)
-        self.id, self.streak = entry >> 2, entry & SURE
-        self.rate = self.rates + self.streak
-        self.was = self.chance[self.rate]
-        self.share = (floor * (self.was / (1 - self.was))).astype(np.int64)
-
-    def learn(self, ids: np.ndarray) -> None:
-        right = self.id == ids
-        self.chance[self.rate] = self.was + (right * MOST - self.was) * LEARN
-        self.entries[self.at] = (ids << 2) + np.minimum(self.streak + 1, SURE) * right
+def trust_levels() -> tuple[np.ndarray, np.ndarray]:
+    """The share of each level, and the level that follows it after a wrong guess and (``LEVELS`` on) after a right one."""
+    odds = np.multiply.accumulate(np.append(19.0, np.full(LEVELS - 1, 0.88)))
+    chance = odds / (1 + odds)
+    after = np.concatenate([chance * (1 - WRONG), chance + (1 - chance) * RIGHT])
+    return (FLOOR * odds).astype(np.int64), np.minimum(np.searchsorted(-chance, -after), LEVELS - 1)
 
 
 class Model:
-    """Each block's shares of the range for its next id. Writing and reading drive it alike."""
-
-    def __init__(self, n: int):
-        self.base, self.edge_base = np.arange(n) * GROUPS, np.arange(n) * (GROUPS + 1)
-        self.count = np.ones(n * GROUPS, np.int64)
-        self.one, self.two = Guess(n), Guess(n)
-        self.last, self.step = np.zeros(n, np.int64), 0
-        self._refresh()
-        self._predict(self.last)
-
-    def _refresh(self) -> None:
-        count = self.count.reshape(-1, GROUPS)
-        each = 1 + count * ((FLOOR >> GROUP_BITS) - GROUPS) // count.sum(axis=1, keepdims=True)
-        edges = np.zeros((len(each), GROUPS + 1), np.int64)
-        np.cumsum(each << GROUP_BITS, axis=1, out=edges[:, 1:])
-        self.each, self.edges, self.floor = each.ravel(), edges.ravel(), edges[:, -1].copy()
-
-    def _predict(self, before: np.ndarray) -> None:
-        self.one.predict(self.last * 40503 >> 4, self.floor)
-        self.two.predict((self.last * 40503 + before * 30011) >> 4, self.floor)
-        self.total = self.floor + self.one.share + self.two.share
-
-    def _below(self, ids: np.ndarray) -> np.ndarray:
-        """Order-0 shares of all smaller ids."""
-        group = ids >> GROUP_BITS
-        return self.edges[self.edge_base + group] + (ids & ((1 << GROUP_BITS) - 1)) * self.each[self.base + group]
+    """Each block's shares of the range for its next id: order 1's guess, then order 2's, then all ids by frequency.
+
+    A context's entry holds the id that last followed it, times ``LEVELS``, and how far that guess is trusted.
+    """
+
+    def __init__(self, n: int, shares: np.ndarray):
+        self.shares, self.begin = shares, np.cumsum(shares) - shares
+        self.trust, self.next = trust_levels()
+        self.table = np.arange(2 * n).reshape(2, n) << CONTEXT_BITS
+        self.entries = np.full(2 * n << CONTEXT_BITS, FIRST_LEVEL, np.int32)
+        self.last, self.context = np.zeros(n, np.int64), np.zeros((2, n), np.int64)
+        self._predict()
+
+    def _predict(self) -> None:
+        self.at = self.table + (self.context & ((1 << CONTEXT_BITS) - 1))
+        entry = self.entries[self.at]
+        self.level, self.guess = entry & (LEVELS - 1), entry >> LEVELS.bit_length() - 1
+        one, two = self.trust[self.level]
+        same = self.guess[0] == self.guess[1]
+        self.one = one + two * same  # a guess that both make has one place
+        self.guessed = one + two
+        self.total = self.guessed + FLOOR
 
     def span(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each block's id begins in the range, and its share."""
-        one, two = self.one, self.two
-        low = self._below(ids) + one.share * (one.id < ids) + two.share * (two.id < ids)
-        return low, self.each[self.base + (ids >> GROUP_BITS)] + one.share * (one.id == ids) + two.share * (two.id == ids)
-
-    def find(self, target: np.ndarray) -> np.ndarray:
-        """The id whose span holds each target: take out what the guesses added, then search the order-0 shares."""
-        one, two = self.one, self.two
-        begin = self._below(one.id) + two.share * (two.id < one.id)
-        target = target - np.clip(target - begin, 0, one.share)
-        target -= np.clip(target - self._below(two.id), 0, two.share)
-        at, half = self.edge_base.copy(), GROUPS >> 1
-        while half:
-            at += half * (self.edges[at + half] <= target)
-            half >>= 1
-        group = at - self.edge_base
-        return (group << GROUP_BITS) + ((target - self.edges[at]) / self.each[self.base + group]).astype(np.int64)
+        begin, share = self.guessed + self.begin[ids], self.shares[ids]
+        one, two = self.right = self.guess == ids
+        np.copyto(begin, self.one, where=two)
+        np.copyto(share, self.guessed - self.one, where=two)
+        np.copyto(begin, 0, where=one)
+        np.copyto(share, self.one, where=one)
+        return begin, share
 
     def learn(self, ids: np.ndarray) -> None:
-        """Take in the ids just coded and predict the next."""
-        self.one.learn(ids)
-        self.two.learn(ids)
-        self.count[self.base + (ids >> GROUP_BITS)] += 8
-        before, self.last = self.last, ids
-        self.step += 1
-        if self.step % REFRESH == 0:
-            self._refresh()
-        self._predict(before)
+        """Take in the ids just coded, whose ``span`` was asked for last, and predict the next."""
+        self.entries[self.at] = ids * LEVELS + self.next[self.level + self.right * LEVELS]
+        mixed = ids * 40503
+        self.context[0], self.context[1] = mixed >> 4, (mixed + self.last * 30011) >> 4
+        self.last = ids
+        self._predict()
 
 
 def unit_of(size: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -160,7 +134,8 @@ def compress(ids: np.ndarray) -> bytes:
     grid = np.zeros(n * steps, np.uint16)
     grid[: len(ids)] = ids
     by_step = np.ascontiguousarray(grid.reshape(n, steps).T)
-    model, low, size = Model(n), np.zeros(n, np.uint64), np.full(n, ~np.uint64(0))
+    shares = id_shares(grid)
+    model, low, size = Model(n, shares), np.zeros(n, np.uint64), np.full(n, ~np.uint64(0))
     words, written = np.zeros((steps + 2, n), np.uint32), np.ones((steps + 2, n), dtype=bool)
     for k in range(steps if n else 0):
         own = by_step[k].astype(np.int64)
@@ -176,27 +151,32 @@ def compress(ids: np.ndarray) -> bytes:
     lengths = written.sum(axis=0) * 4
     data = words.T[written.T].astype("<u4").tobytes()
     crc = [zlib.crc32(ids[i * steps : (i + 1) * steps].astype("<u4").tobytes()) for i in range(n)]
-    return HEADER.pack(b"TIDS", 1, len(ids), steps, n) + np.array([lengths, crc]).T.astype("<u4").tobytes() + data
+    table = zlib.compress(shares.astype("<u4").tobytes())
+    return HEADER.pack(b"TIDS", VERSION, len(ids), steps, n, len(table)) + table + np.array([lengths, crc]).T.astype("<u4").tobytes() + data
 
 
 def decompress(frame: bytes) -> np.ndarray:
     """The ids of a frame; raises ``ValueError`` if a block is damaged."""
-    magic, version, total, steps, n = HEADER.unpack_from(frame)
-    if magic != b"TIDS" or version != 1:
+    magic, version, total, steps, n, table = HEADER.unpack_from(frame)
+    if magic != b"TIDS" or version != VERSION:
         raise ValueError("not a frame of token ids")
-    lengths, crc = np.frombuffer(frame, "<u4", 2 * n, HEADER.size).reshape(n, 2).astype(np.int64).T
-    words = np.frombuffer(frame, "<u4", offset=HEADER.size + 8 * n).astype(np.uint64)
+    shares = np.frombuffer(zlib.decompress(frame[HEADER.size : HEADER.size + table]), "<u4").astype(np.int64)
+    id_at = np.repeat(np.arange(len(shares), dtype=np.uint16), shares)  # the id that each order-0 share belongs to
+    blocks = HEADER.size + table
+    lengths, crc = np.frombuffer(frame, "<u4", 2 * n, blocks).reshape(n, 2).astype(np.int64).T
+    words = np.frombuffer(frame, "<u4", offset=blocks + 8 * n).astype(np.uint64)
     words = np.append(words, np.zeros(2, np.uint64))
     at = (np.cumsum(lengths) - lengths) // 4
     end = len(words) - 1
     by_step = np.zeros((steps, n), np.uint16)
-    model, low, size = Model(n), np.zeros(n, np.uint64), np.full(n, ~np.uint64(0))
+    model, low, size = Model(n, shares), np.zeros(n, np.uint64), np.full(n, ~np.uint64(0))
     code = words[np.minimum(at, end)] << WORD | words[np.minimum(at + 1, end)]
     at = at + 2
     for k in range(steps if n else 0):
         unit = unit_of(size, model.total)
-        own = model.find(np.clip(shares_before(code - low, unit), 0, model.total - 1))
-        own = np.minimum(own, 0xFFFF)  # only damaged bytes lead beyond
+        target = shares_before(code - low, unit)
+        own = id_at[np.clip(target - model.guessed, 0, FLOOR - 1)]  # only damaged bytes lead beyond
+        own = np.where(target < model.one, model.guess[0], np.where(target < model.guessed, model.guess[1], own))
         begin, share = model.span(own)
         low += unit * begin.astype(np.uint64)
         small, size = narrow(low, unit * share.astype(np.uint64))
