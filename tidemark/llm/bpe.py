@@ -56,6 +56,8 @@ class MergeRules:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
+        # The library's own normaliser and splitter, for words beyond ASCII: what they do depends on its version of Unicode.
+        self.library = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = [""] * (max([*vocab.values(), *self.special.values()]) + 1)
         if len(self.tokens) > 1 << 16:
@@ -249,11 +251,6 @@ class SpeculativeEncoder(WordEncoder):
     def __init__(self, path: str):
         super().__init__()
         self.rules = MergeRules(path)
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        # The library's own normaliser and splitter, for words beyond ASCII: what they do depends on its version of Unicode.
-        spec |= {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        self.library = Tokenizer.from_str(json.dumps(spec))
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.rules.special)) + ")") if self.rules.special else None
 
     def encode_new(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -276,8 +273,9 @@ class SpeculativeEncoder(WordEncoder):
     def _split(self, word: str) -> list[str]:
         if word.isascii():
             return PIECES.findall(word.lower())
-        word = self.library.normalizer.normalize_str(word)
-        return [word[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(word)]
+        library = self.rules.library
+        word = library.normalizer.normalize_str(word)
+        return [word[a:b] for _, (a, b) in library.pre_tokenizer.pre_tokenize_str(word)]
 
     def _encode_plain(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """As ``encode_new``, for words joined by line feeds."""

@@ -63,7 +63,7 @@ def token_runs(ids: np.ndarray, depth: np.ndarray, n: int) -> tuple[np.ndarray,
 
     ``depth`` counts the tokens before each in its document. Ones fill the bits above the run: no token has such an id.
     """
-    last = np.flatnonzero(depth >= n - 1)
+    last = np.flatnonzero(depth >= n - 1).astype(np.int32)
     keys = np.zeros(len(last), np.uint64)
     for k in range(n - 1, -1, -1):
         keys = keys << np.uint64(16) | ids[last - k]
@@ -80,7 +80,7 @@ def starts_of(*columns: np.ndarray) -> np.ndarray:
 
 
 def depths(sizes: np.ndarray) -> np.ndarray:
-    return np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return np.arange(int(sizes.sum()), dtype=np.int32) - np.repeat((np.cumsum(sizes) - sizes).astype(np.int32), sizes)
 
 
 def score_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
@@ -145,7 +145,7 @@ def score_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", te
             run, last = run[by_key], last[by_key]
             new = starts_of(run)
             own = starts_of(run, doc[last])  # within a run, documents come in order
-            times = np.diff(np.flatnonzero(own), append=len(run))
+            times = np.diff(np.flatnonzero(own), append=len(run)).astype(np.int32)
             found[n] = last, (np.cumsum(new) - 1).astype(np.int32), np.repeat(times, times)
             keys.append(run[new])
         distinct = [len(k) for k in keys]
