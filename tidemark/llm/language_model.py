@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ BACKOFF = 0.4
 #: Tokens in the longest runs counted; a run of up to four fits a 64-bit key.
 ORDER = 3
 #: Tokens of text in a block, on average; a token takes about a hundred bytes of working arrays.
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 20
 #: Tokens of text whose runs one group counts, on average.
 GROUP_TOKENS = 1 << 22
 #: Text encoded at once.
@@ -43,7 +44,7 @@ def planes(values: np.ndarray) -> bytes:
     return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def from_planes(data: bytes, kind: str) -> np.ndarray:
+def from_planes(data: bytes | pa.Buffer, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
@@ -125,14 +126,15 @@ def score_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", te
 
     def answer(asked: pa.Table) -> pa.Table:
         """The same rows with every run's count in the whole corpus, without the keys."""
-        keys = [from_planes(k, "<u8") for k in asked.column("key").to_pylist()]
-        every = np.concatenate(keys)
+        every = np.concatenate([from_planes(k.as_buffer(), "<u8") for k in asked.column("key")])
         by_key = np.argsort(every, kind="stable")
         new = starts_of(every[by_key])
-        sums = np.add.reduceat(np.concatenate([from_planes(c, "<i8") for c in asked.column("count").to_pylist()])[by_key], np.flatnonzero(new))
-        totals = np.empty(len(every), np.int64)
+        del every
+        sums = np.add.reduceat(np.concatenate([from_planes(c.as_buffer(), "<i8") for c in asked.column("count")])[by_key], np.flatnonzero(new))
+        totals = np.empty(len(by_key), np.int64)
         totals[by_key] = sums[np.cumsum(new) - 1]
-        parts = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
+        sizes = pa.compute.binary_length(asked.column("key")).to_numpy() // 8
+        parts = np.split(totals, np.cumsum(sizes)[:-1])
         return pa.table({"block": asked.column("block"), "runs": asked.column("runs"), "total": pa.array([planes(t) for t in parts], pa.binary())})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
