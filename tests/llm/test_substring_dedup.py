@@ -1,7 +1,10 @@
 import re
 from collections import Counter, defaultdict
 
-from tidemark.llm.substring_dedup import WINDOW, remove_repeated_passages
+import pytest
+from pyspark.sql import functions as F
+
+from tidemark.llm.substring_dedup import WINDOW, grouped_texts, remove_repeated_passages, repeated_windows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -38,3 +41,15 @@ def test_white_space_is_kept_if_asked(docs, corpus):
 
 def test_empty_table(no_docs):
     assert remove_repeated_passages(no_docs).collect() == []
+
+
+@pytest.mark.parametrize("n_docs", [60, 600])
+def test_only_shared_windows_are_compared_at_any_size(spark, n_docs):
+    """Made-up texts of 100 different words each; every tenth also has a shared passage of 20."""
+    own = F.expr("concat_ws(' ', transform(sequence(1, 100), k -> concat(id, '-', k)))")
+    shared = " ".join(f"shared{k}" for k in range(20))
+    docs = spark.range(n_docs).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, F.concat_ws(" ", own, F.lit(shared))).otherwise(own).alias("text"))
+    rows, _ = grouped_texts(docs, groups=7)
+    for parts in (1, 50):
+        compared = repeated_windows(rows, parts, groups=7).agg(F.sum(F.octet_length("first") / 4)).first()[0]
+        assert n_docs // 10 * 8 <= compared <= n_docs // 10 * 20 + n_docs  # of 88 windows and more a text

@@ -1,14 +1,15 @@
 """Remove passages that an earlier document already has.
 
 A window is ``WINDOW`` consecutive words. Every word goes that lies in a window
-whose words also follow each other in a document with a smaller id. Three passes
-over the texts:
+whose words also follow each other in a document with a smaller id. Texts are
+dealt out to groups once and passed over three times:
 
 1. Count. Each window is represented by the smallest hash among its
    ``ANCHOR``-word parts, which equal windows share and neighbouring windows
-   mostly do too. Tasks sketch these hashes (count-min, two rows of counters
-   that stop at two) and the sketches are merged part by part. The result has a
-   fixed size, whatever the input's, and never underestimates.
+   mostly do too. Every group sketches these hashes. The sketches are merged
+   (count-min, two rows of counters) in parts, whose number grows with the input so
+   that each counter serves equally few hashes at any size. Estimates are never too low,
+   and each group gets back those of its own hashes: no task or broadcast holds the whole sketch.
 2. Compare. Only windows estimated to repeat are grouped, by 128-bit hash, to
    find the smallest document that has each.
 3. Cut. Removed windows meet the texts again and their words are cut out.
@@ -18,10 +19,9 @@ Windows and their positions travel as packed arrays, not as a row for each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,12 +31,11 @@ from tidemark.llm.words import Words, mix, ragged, text_slices
 
 WINDOW = 13
 ANCHOR = 7
-#: Counters in each of the sketch's two rows: 2**27, of which one bit each is broadcast (32 MB). With
-#: more input the estimates rise and more windows are compared, so give larger corpora more.
-SKETCH_BITS = 27
-PART_BITS = 21
-#: Words of text whose windows or texts one group holds, on average.
-GROUP_WORDS = 1 << 19
+#: Bytes of text whose anchors one part of the sketch counts, on average, and the counters in each of its two rows.
+PART_BYTES = 1 << 24
+COUNTER_BITS = 23
+#: Bytes of text in a group, on average.
+GROUP_BYTES = 6 << 20
 
 _MULTIPLIERS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], dtype=np.uint64)
 NO_ID = np.iinfo(np.int64).min
@@ -66,105 +65,112 @@ class Windows:
             np.minimum(least, parts[k : k + len(least)], out=least)
         self.anchor = least[self.first]
 
-    def cells(self, row: int) -> np.ndarray:
-        return self.cells_of(self.anchor, row)
-
-    @staticmethod
-    def cells_of(anchors: np.ndarray, row: int) -> np.ndarray:
-        return (anchors * _MULTIPLIERS[row]) >> np.uint64(64 - SKETCH_BITS)
-
-
-def repeated_cells(rows: DataFrame) -> tuple[np.ndarray, int]:
-    """The merged sketch as bits (counter of at least two), one row after the other, and the number of words."""
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors, n_words = [], 0
-
-        def parts() -> Iterator[pa.RecordBatch]:
-            found = np.concatenate(anchors) if anchors else np.zeros(0, np.uint64)
-            for row in (0, 1):
-                cells = np.sort(Windows.cells_of(found, row).astype(np.uint32))
-                third = np.zeros(len(cells), dtype=bool)
-                third[2:] = cells[2:] == cells[:-2]
-                cells = cells[~third]  # two of a kind are enough
-                at = np.searchsorted(cells, np.arange((1 << SKETCH_BITS - PART_BITS) + 1) << PART_BITS)
-                data = [cells[a:b].astype("<u4").tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
-                number = [n_words if row == 0 and i == 0 else 0 for i in range(len(data))]
-                part = np.arange(len(data)) + row * len(data)
-                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(number, pa.int64()), pa.array(data, pa.binary())], names=["part", "words", "cells"])
-
-        for batch in batches:
-            for _, _, words in text_slices(batch.column(0)):
-                windows = Windows(words)
-                new = np.ones(len(windows.anchor), dtype=bool)  # neighbouring windows with one anchor count once
-                new[1:] = (windows.anchor[1:] != windows.anchor[:-1]) | (windows.doc[1:] != windows.doc[:-1])
-                anchors.append(windows.anchor[new])
-                n_words += len(words.starts)
-            if sum(map(len, anchors)) > 8_000_000:
-                yield from parts()
-                anchors, n_words = [], 0
-        yield from parts()
-
-    def merge(table: pa.Table) -> pa.Table:
-        count = np.zeros(1 << PART_BITS, np.uint8)
-        for cells in table.column("cells"):
-            own = np.frombuffer(cells.as_buffer(), "<u4") & ((1 << PART_BITS) - 1)
-            count = np.minimum(count + np.bincount(own, minlength=len(count)), 2).astype(np.uint8)
-        bits = np.packbits(count > 1, bitorder="little").tobytes()
-        total = sum(table.column("words").to_pylist())
-        return pa.table({"part": table.column("part")[:1], "words": pa.array([total], pa.int64()), "bits": pa.array([bits], pa.binary())})
-
-    sketches = rows.select("text").mapInArrow(sketch, "part long, words long, cells binary")
-    merged = sketches.groupBy("part").applyInArrow(merge, "part long, words long, bits binary").collect()
-    bits = np.zeros((2 << SKETCH_BITS - PART_BITS, (1 << PART_BITS) // 8), np.uint8)
-    for row in merged:
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.reshape(2, -1), sum(r["words"] for r in merged)
-
-
-def removed_windows(rows: DataFrame, sketch: np.ndarray, groups: int) -> DataFrame:
+    def codes(self, parts: int) -> np.ndarray:
+        """Each window's anchor as a part of the sketch (upper half) and a number there (lower half)."""
+        spread = self.anchor * _MULTIPLIERS[0]
+        return (spread >> np.uint64(32)) % np.uint64(parts) << np.uint64(32) | spread & np.uint64(0xFFFFFFFF)
+
+
+def sketched(slices: list[Windows], parts: int) -> np.ndarray:
+    """Sorted codes of all anchors, each at most twice: two of a kind are enough."""
+    found = [np.zeros(0, np.uint64)]
+    for windows in slices:
+        codes = windows.codes(parts)
+        new = np.ones(len(codes), dtype=bool)  # neighbouring windows with one anchor count once
+        new[1:] = (codes[1:] != codes[:-1]) | (windows.doc[1:] != windows.doc[:-1])
+        found.append(codes[new])
+    codes = np.sort(np.concatenate(found))
+    third = np.zeros(len(codes), dtype=bool)
+    third[2:] = codes[2:] == codes[:-2]
+    return codes[~third]
+
+
+def repeated_anchors(rows: DataFrame, parts: int) -> DataFrame:
+    """For each group in ``texts`` and part of the sketch, a bit for each of the group's codes: whether it is estimated to occur twice."""
+
+    def sketch(texts: pa.Table) -> pa.Table:
+        codes = sketched([Windows(words) for _, words in _slices(texts.column("text"))], parts)
+        block = blocks((codes >> np.uint64(32)).astype(np.int64), {"codes": codes.astype("<u4")}, "part")
+        group = pa.array([texts.column("texts")[0].as_py()] * len(block), pa.int64())
+        return pa.table({"texts": group, "part": block.column(0), "codes": block.column(1)})
+
+    def merge(sketches: pa.Table) -> pa.Table:
+        codes = unpacked(sketches, "codes", "<u4")
+        again = np.ones(len(codes), dtype=bool)
+        for factor in (0x9E3779B1, 0x85EBCA77):
+            cells = codes * np.uint32(factor) >> np.uint32(32 - COUNTER_BITS)
+            again &= np.bincount(cells, minlength=1 << COUNTER_BITS)[cells] > 1
+        ends = np.cumsum(pa.compute.binary_length(sketches.column("codes")).to_numpy() // 4)
+        bits = [np.packbits(own).tobytes() for own in np.split(again, ends[:-1])]
+        return pa.table({"texts": sketches.column("texts"), "part": sketches.column("part"), "again": pa.array(bits, pa.binary())})
+
+    sketches = rows.groupBy("texts").applyInArrow(sketch, "texts long, part long, codes binary")
+    return sketches.groupBy("part").applyInArrow(merge, "texts long, part long, again binary")
+
+
+KINDS = {"one": "<u8", "two": "<u8", "doc": "<i8", "content": "<i8", "first": "<i4"}
+
+
+def repeated_windows(rows: DataFrame, parts: int, groups: int) -> DataFrame:
+    """Windows estimated to repeat, packed by hash: both hashes, document, its ``content`` and the first word.
+
+    Where a smaller document of the same group has the window, its fate is clear, and only ``content`` and first word are given.
+    """
+
+    def suspects(texts: pa.Table, estimates: pa.Table) -> pa.Table:
+        slices = _slices(texts.column("text"))
+        windows_of = [Windows(words) for _, words in slices]
+        codes = sketched(windows_of, parts)
+        bits = dict(zip(estimates.column("part").to_pylist(), estimates.column("again").to_pylist(), strict=True))
+        part, sizes = np.unique(codes >> np.uint64(32), return_counts=True)
+        again = [np.unpackbits(np.frombuffer(bits[p], np.uint8), count=n) for p, n in zip(part.tolist(), sizes.tolist(), strict=True)]
+        codes = codes[np.concatenate([np.zeros(0, np.uint8), *again]).astype(bool)]
+        ids, contents = texts.column("doc_id").fill_null(NO_ID).to_numpy(), texts.column("content").to_numpy()
+        every = {k: [np.zeros(0, kind)] for k, kind in KINDS.items()}
+        for (at, words), windows in zip(slices, windows_of, strict=True):
+            own = windows.codes(parts)
+            found = np.searchsorted(codes, own)
+            found = np.flatnonzero(np.append(codes, np.uint64(0))[found] == own) if len(codes) else found[:0]
+            first, doc = windows.first[found], windows.doc[found]
+            every["one"].append(sequences(windows.hashes, WINDOW, 0)[first])
+            every["two"].append(sequences(windows.hashes, WINDOW, 1)[first])
+            every["doc"].append(ids[at + doc])
+            every["content"].append(contents[at + doc])
+            every["first"].append((first - words.doc_words[doc]).astype(np.int32))
+        values = {k: np.concatenate(v) for k, v in every.items()}
+        known = later(values)
+        open_ = blocks(values["one"][~known] % np.uint64(groups), {k: v[~known] for k, v in values.items()}, "windows")
+        clear = {k: values[k][known] for k in ("content", "first")}
+        clear = blocks(clear["content"].view(np.uint64) % np.uint64(groups), clear, "windows")
+        empty = pa.array([b""] * len(clear), pa.binary())
+        return pa.Table.from_batches([open_, pa.RecordBatch.from_arrays([clear.column(0), empty, empty, empty, *clear.columns[1:]], names=["windows", *KINDS])])
+
+    schema = ", ".join(["windows long", *(f"{k} binary" for k in KINDS)])
+    return rows.groupBy("texts").cogroup(repeated_anchors(rows, parts).groupBy("texts")).applyInArrow(suspects, schema)
+
+
+def removed_windows(repeated: DataFrame, groups: int) -> DataFrame:
     """Windows that a smaller document has, packed by ``texts`` group: the rows' ``content`` and each first word."""
-    shared = rows.sparkSession.sparkContext.broadcast(sketch)
-    kinds = {"one": "<u8", "two": "<u8", "doc": "<i8", "content": "<i8", "first": "<i4"}
-
-    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
-        for batch in batches:
-            ids, contents = batch.column(0).fill_null(NO_ID).to_numpy(), batch.column(1).to_numpy()
-            for a, _, words in text_slices(batch.column(2)):
-                windows = Windows(words)
-                again = np.ones(len(windows.first), dtype=bool)
-                for row in (0, 1):
-                    cell = windows.cells(row)
-                    again &= (bits[row][cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                first, doc = windows.first[again], windows.doc[again]
-                if not len(first):
-                    continue
-                one, two = (sequences(windows.hashes, WINDOW, k)[first] for k in (0, 1))
-                values = {"one": one, "two": two, "doc": ids[a + doc], "content": contents[a + doc]}
-                values["first"] = (first - words.doc_words[doc]).astype(np.int32)
-                # Of a window in many of these documents, those of the smallest go on to be compared; the fate of the others is clear.
-                known = later(values)
-                yield blocks(one[~known] % np.uint64(groups), {k: v[~known] for k, v in values.items()}, "windows")
-                known = np.flatnonzero(known)
-                if len(known):
-                    packed = {k: values[k][known] for k in ("content", "first")}
-                    block = blocks(packed["content"].view(np.uint64) % np.uint64(groups), packed, "windows")
-                    empty = pa.array([b""] * len(block), pa.binary())
-                    yield pa.RecordBatch.from_arrays([block.column(0), empty, empty, empty, *block.columns[1:]], names=["windows", *kinds])
 
     def compare(table: pa.Table) -> pa.Table:
         open_ = table.filter(pa.compute.greater(pa.compute.binary_length(table.column("one")), 0))
         clear = table.filter(pa.compute.equal(pa.compute.binary_length(table.column("one")), 0))
-        values = {k: unpacked(open_, k, kind) for k, kind in kinds.items()}
+        values = {k: unpacked(open_, k, kind) for k, kind in KINDS.items()}
         gone = later(values)
         content = np.concatenate([values["content"][gone], unpacked(clear, "content", "<i8")])
         first = np.concatenate([values["first"][gone], unpacked(clear, "first", "<i4")])
         return pa.Table.from_batches([blocks(content.view(np.uint64) % np.uint64(groups), {"content": content, "first": first}, "texts")])
 
-    schema = ", ".join(["windows long", *(f"{k} binary" for k in kinds)])
-    found = rows.select("doc_id", "content", "text").mapInArrow(suspects, schema)
-    return found.groupBy("windows").applyInArrow(compare, "texts long, content binary, first binary")
+    return repeated.groupBy("windows").applyInArrow(compare, "texts long, content binary, first binary")
+
+
+def _slices(texts: pa.ChunkedArray) -> list[tuple[int, Words]]:
+    """The words of a text column, slice by slice, with the first row of each."""
+    out, before = [], 0
+    for chunk in texts.chunks:
+        out += [(before + a, words) for a, _, words in text_slices(chunk)]
+        before += len(chunk)
+    return out
 
 
 def later(values: dict[str, np.ndarray]) -> np.ndarray:
@@ -206,6 +212,20 @@ def cut_words(words: Words, gone: np.ndarray, one_space: bool) -> list[bytes]:
     return [solid[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
 
 
+def grouped_texts(docs: DataFrame, groups: int, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, T.StructType]:
+    """``doc_id``, ``content`` (a hash of id and text), ``text`` and its group ``texts``; the other columns as one, so that no names clash, and their type."""
+    others = docs.drop(text, "n_words", "n_removed")
+    content = F.xxhash64(F.col(doc_id), F.col(text))
+    rows = docs.select(
+        F.col(doc_id).cast("long").alias("doc_id"),
+        F.struct(*[F.col(f"`{c}`") for c in others.columns]).alias("others"),
+        content.alias("content"),
+        F.col(text).alias("text"),
+        _group_of(content, groups).alias("texts"),
+    )
+    return rows, others.schema
+
+
 def remove_repeated_passages(docs: DataFrame, one_space: bool = True, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut from every text the words in windows that a document with a smaller id also has.
 
@@ -216,11 +236,10 @@ def remove_repeated_passages(docs: DataFrame, one_space: bool = True, doc_id: st
     A null text has no words and becomes empty; a null ``doc_id`` is smaller than any other; rows
     with one ``doc_id`` don't remove from each other. An empty table gives no rows.
     """
-    key = F.xxhash64(F.col(doc_id), F.col(text))
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), key.alias("content"), F.col(text).alias("text"))
-    sketch, n_words = repeated_cells(rows)
-    groups = max(32, n_words // GROUP_WORDS)
-    removed = removed_windows(rows, sketch, groups)
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    groups, parts = max(32, size // GROUP_BYTES), max(8, size // PART_BYTES)
+    rows, others = grouped_texts(docs, groups, doc_id, text)
+    removed = removed_windows(repeated_windows(rows, parts, groups), groups)
 
     def cut(texts: pa.Table, windows: pa.Table) -> pa.Table:
         contents, firsts = unpacked(windows, "content", "<i8"), unpacked(windows, "first", "<i4")
@@ -243,12 +262,8 @@ def remove_repeated_passages(docs: DataFrame, one_space: bool = True, doc_id: st
             texts = texts.append_column(name, pa.array(np.concatenate([np.zeros(0, np.int64), *values]), pa.int64()))
         return texts.append_column("text", pa.array(out, pa.binary()).cast(pa.string()))
 
-    # The other columns travel as one, so that none of their names can clash.
-    others = docs.drop(text, "n_words", "n_removed")
-    marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in others.columns]).alias("others"), key.alias("content"), F.col(text).alias("text"))
-    marked = marked.withColumn("texts", _group_of(F.col("content"), groups))
-    schema = T.StructType([T.StructField("others", others.schema)]).add("n_words", "long").add("n_removed", "long").add("text", "string")
-    done = marked.groupBy("texts").cogroup(removed.groupBy("texts")).applyInArrow(cut, schema)
+    schema = T.StructType([T.StructField("others", others)]).add("n_words", "long").add("n_removed", "long").add("text", "string")
+    done = rows.groupBy("texts").cogroup(removed.groupBy("texts")).applyInArrow(cut, schema)
     return done.select("others.*", "n_words", "n_removed", F.col("text").alias(text))
 
 
