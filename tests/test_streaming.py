@@ -134,6 +134,23 @@ def test_hits_of_a_file_that_lands_days_late_count(spark, scratch):
     assert sorted(r["hit_id"] for r in once.collect()) == [1, 2, 3]
 
 
+def test_merged_batches_give_the_same_hits_and_windows(spark, scratch):
+    landing = os.path.join(scratch, "hits")
+    for i in range(7):  # made-up hits: each file repeats one of the first file, and one arrives late for the first window
+        new = [_hit(10 * i + j, f"u{j}@x.com", _at(10 + i, 1), _at(10 + i, 2)) for j in range(3)]
+        _land_hits(spark, landing, i, [*new, _hit(0, "u0@x.com", _at(10, 1), _at(10, 2)), _hit(10 * i + 5, None, _at(10, 3), _at(10 + i, 4))])
+    found = []
+    for merge_after in (2, 100):
+        store = HitStore(spark, os.path.join(scratch, f"store{merge_after}"))
+        got = _windows(run_hourly_windows(store, landing, os.path.join(scratch, f"cp{merge_after}"), 1, merge_after))
+        found.append((got, _windows(store.emitted_windows()), sorted(r["hit_id"] for r in store.hits().collect())))
+        assert len(store.commits()) == (3 if merge_after == 2 else 7)  # four, two and one batch
+        assert len(store.unused_runs()) == (8 if merge_after == 2 else 0)
+    assert found[0] == found[1]
+    assert found[0][0][_at(10)] == (3 + 3, 3, 4)  # the window takes arrivals until 13:00
+    assert len(found[0][2]) == 7 * 4
+
+
 class _CrashingHitStore(HitStore):
     """Fails at one batch, right before or right after its commit, as a lost driver would."""
 

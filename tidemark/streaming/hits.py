@@ -4,6 +4,10 @@ Every micro-batch is written to folders of its own and counts once its row is
 in ``commits``. A batch that a crash cut short is written again elsewhere, and
 one already committed is skipped, so a restart neither loses nor repeats hits.
 Nothing expires: a hit counts however late its file lands.
+
+Once ``merge_after`` batches have been committed, their folders are merged into one, so many
+merged ones again, and so on. However long a stream lives, a batch reads few folders, and a hit is rewritten
+only a few times. Folders that were merged are no longer read and can be deleted (``HitStore.unused_runs``).
 """
 
 from __future__ import annotations
@@ -23,10 +27,13 @@ HIT_SCHEMA = (
 )
 COUNT_SCHEMA = "window_start timestamp_ntz, email string, hits bigint, late bigint"
 WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, hits bigint, emails bigint, late bigint"
-COMMIT_SCHEMA = "batch bigint, run string, latest timestamp_ntz"
+# ``first`` and ``level`` are set for merged batches: the first of them, and how often they have been merged.
+COMMIT_SCHEMA = "batch bigint, run string, latest timestamp_ntz, first bigint, level int"
 
 # From a window's start until it takes no more hits, by arrival time: its hour and two more.
 OPEN_FOR = dt.timedelta(hours=3)
+# Batches whose folders are merged into one.
+MERGE_AFTER = 32
 
 
 class HitStore:
@@ -36,17 +43,50 @@ class HitStore:
         self.spark = spark
         self.root = root
 
-    def commits(self) -> list[Row]:
-        """Committed batches in order, with the latest arrival time up to each."""
+    def _all_commits(self) -> list[Row]:
         path = os.path.join(self.root, "commits")
         if not path_exists(self.spark, path):
             return []
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(path).orderBy("batch").collect()
+        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
+        return rows.withColumns({"first": F.coalesce("first", "batch"), "level": F.coalesce("level", F.lit(0))}).orderBy("batch", "level").collect()
 
-    def commit(self, batch: int, run: str, latest: dt.datetime) -> None:
-        row = self.spark.createDataFrame([(batch, run, latest)], COMMIT_SCHEMA)
+    def commits(self) -> list[Row]:
+        """Committed batches in order, merged ones as one, with the latest arrival time up to each."""
+        out: list[Row] = []
+        for row in reversed(self._all_commits()):
+            if not out or row["batch"] < out[-1]["first"]:
+                out.append(row)
+        return out[::-1]
+
+    def unused_runs(self) -> list[str]:
+        """Runs whose rows have been merged into others; delete their folders once no reader is left that began before."""
+        used = {c["run"] for c in self.commits()}
+        return [c["run"] for c in self._all_commits() if c["run"] not in used]
+
+    def _record(self, *commit: object) -> None:
+        row = self.spark.createDataFrame([commit], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "commits"))
 
+    def commit(self, batch: int, run: str, latest: dt.datetime) -> None:
+        self._record(batch, run, latest, batch, 0)
+
+    def merge_runs(self, merge_after: int) -> None:
+        """Merge the last runs of one level if there are ``merge_after`` of them. A merge cut short leaves all as it was."""
+        if merge_after < 2:
+            raise ValueError(f"merge_after must be at least 2, not {merge_after}")
+        while commits := self.commits():
+            last = commits[-1]
+            same = [c for c in commits if c["level"] == last["level"]]  # levels only fall from first to last
+            if len(same) < merge_after:
+                return
+            runs, run = [c["run"] for c in same], f"{last['batch']:012d}-{uuid.uuid4().hex}"
+            self.write("hits", self.read("hits", HIT_SCHEMA, runs).drop("run", "day"), "received_ts", run, folders=True)
+            if path_exists(self.spark, os.path.join(self.root, "counts")):
+                counts = self.read("counts", COUNT_SCHEMA, runs).groupBy("window_start", "email")
+                self.write("counts", counts.agg(F.sum("hits").alias("hits"), F.sum("late").alias("late")), "window_start", run)
+                self.write("windows", self._last_emitted(runs), "window_start", run)
+            self._record(last["batch"], run, last["latest"], same[0]["first"], last["level"] + 1)
+
     def read(self, table: str, schema: str, runs: list[str]) -> DataFrame:
         """Rows of the given runs with their ``day`` and ``run``; filters on these skip folders or files."""
         schema = f"{schema}, run string, day date"
@@ -67,7 +107,10 @@ class HitStore:
 
     def emitted_windows(self) -> DataFrame:
         """Closed windows, each as last emitted."""
-        rows = self.read("windows", WINDOW_SCHEMA, [c["run"] for c in self.commits()])
+        return self._last_emitted([c["run"] for c in self.commits()])
+
+    def _last_emitted(self, runs: list[str]) -> DataFrame:
+        rows = self.read("windows", WINDOW_SCHEMA, runs)
         row = F.max_by(F.struct("window_end", "hits", "emails", "late"), "run").alias("row")
         return rows.groupBy("window_start").agg(row).select("window_start", "row.*")
 
@@ -133,10 +176,11 @@ def emit_windows(store: HitStore, run: str, before: dt.datetime | None, latest:
     store.write("windows", window_totals(closed.join(marks, "window_start", "left").where(changed)), "window_start", run)
 
 
-def _run(store: HitStore, source: str, checkpoint: str, columns: list[str], windows: bool, files_per_trigger: int) -> None:
+def _run(store: HitStore, source: str, checkpoint: str, columns: list[str], windows: bool, files_per_trigger: int, merge_after: int) -> None:
     def apply(batch: DataFrame, number: int) -> None:
+        store.merge_runs(merge_after)
         commits = store.commits()
-        if any(c["batch"] == number for c in commits):
+        if commits and number <= commits[-1]["batch"]:
             return
         arrivals = batch.groupBy(F.to_date("received_ts").alias("day")).agg(F.max("received_ts").alias("latest")).collect()
         if not arrivals:
@@ -160,17 +204,17 @@ def _run(store: HitStore, source: str, checkpoint: str, columns: list[str], wind
     query.awaitTermination()
 
 
-def run_dedup(store: HitStore, source: str, checkpoint: str, files_per_trigger: int = 1000) -> DataFrame:
+def run_dedup(store: HitStore, source: str, checkpoint: str, files_per_trigger: int = 1000, merge_after: int = MERGE_AFTER) -> DataFrame:
     """Take in all hits landed since the last run; return every hit so far, once."""
-    _run(store, source, checkpoint, ["*"], False, files_per_trigger)
+    _run(store, source, checkpoint, ["*"], False, files_per_trigger, merge_after)
     return store.hits()
 
 
-def run_hourly_windows(store: HitStore, source: str, checkpoint: str, files_per_trigger: int = 1000) -> DataFrame:
+def run_hourly_windows(store: HitStore, source: str, checkpoint: str, files_per_trigger: int = 1000, merge_after: int = MERGE_AFTER) -> DataFrame:
     """Count all hits landed since the last run; return the windows so far.
 
     A hit is on time if it arrived at most two hours after its window's end. A window is
     emitted once a later arrival has been seen; hits that land after that are added to it.
     """
-    _run(store, source, checkpoint, ["hit_id", "email", "hit_ts", "received_ts"], True, files_per_trigger)
+    _run(store, source, checkpoint, ["hit_id", "email", "hit_ts", "received_ts"], True, files_per_trigger, merge_after)
     return store.windows()
