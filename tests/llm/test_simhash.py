@@ -2,9 +2,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 
-from tidemark.llm.simhash import gray_rank, group_labels, links_within, near_duplicates, near_pairs
+from tidemark.llm.simhash import BUCKET_ROWS, gray_rank, group_labels, links_within, masks_for, near_duplicates, near_pairs, shared_masks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -42,7 +43,8 @@ def test_documents_equal_a_plain_version(docs, corpus):
     assert Counter(tuple(r)[:3] for r in near_duplicates(docs).collect()) == want
 
 
-def test_links_join_all_near_fingerprints(spark):
+@pytest.mark.parametrize("agree", [1, 2, 3])
+def test_links_join_all_near_fingerprints(spark, agree):
     """Made-up fingerprints: scattered ones, chains of small steps and a dense cloud that fills one bucket."""
     rng = np.random.default_rng(5)
     bits = set(rng.integers(0, 1 << 63, 500).tolist())
@@ -54,7 +56,7 @@ def test_links_join_all_near_fingerprints(spark):
     for _ in range(700):
         bits.add(0x1234 << 40 | int(rng.integers(0, 1 << 14)) << 3)
     nodes = spark.createDataFrame([(b,) for b in bits], "fingerprint long")
-    links = links_within(nodes, 3).collect()
+    links = links_within(nodes, 3, shared_masks(3, agree)).collect()
     order = sorted(bits)
     place = {b: i for i, b in enumerate(order)}
     a, b = (np.array([place[r[k]] for r in links]) for k in (0, 1))
@@ -63,6 +65,12 @@ def test_links_join_all_near_fingerprints(spark):
     assert len(set(zip(label.tolist(), (root[x] for x in order), strict=True))) == len(set(label.tolist())) == len(set(root.values()))
 
 
+def test_buckets_stay_small_as_the_corpus_grows():
+    assert [len(masks_for(n, 3)) for n in (0, 10**6, 10**9, 10**11, 10**12)] == [4, 4, 10, 10, 20]
+    for rows in (10**9, 10**12):
+        assert all(rows >> m.bit_count() <= BUCKET_ROWS for m in masks_for(rows, 3))
+
+
 def test_index_finds_every_pair():
     rng = np.random.default_rng(6)
     bits = np.unique(rng.integers(0, 1 << 12, 900).astype(np.uint64) * np.uint64(0x1001001))

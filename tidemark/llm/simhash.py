@@ -1,8 +1,9 @@
 """Near-duplicate documents by SimHash, found with a hierarchical index in Gray order.
 
-Two fingerprints within ``MOST_BITS`` differing bits agree on at least one of
-``MOST_BITS + 1`` equal parts of their bits. Rows are dealt out by each part's
-value, and each such bucket is searched with an index of its own: fingerprints sorted
+Two fingerprints within ``MOST_BITS`` differing bits agree on at least ``k`` of
+``MOST_BITS + k`` parts of their bits. Rows are dealt out by the values of every ``k``
+parts; ``k`` grows with the number of fingerprints, so that the buckets don't.
+Each bucket is searched with an index of its own: fingerprints sorted
 by Gray rank, so that neighbours differ in few bits; nodes over runs of them that
 hold the bits all members share; and nodes over nodes. Two nodes are compared by
 the differences of the bits that both hold. Going down, more shared bits add to
@@ -13,7 +14,7 @@ Pairs of nodes whose members are all linked already are dropped as well.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ MOST_BITS = 3
 SEED = 42
 FAN_OUT = 8  # members of a node
 PAIRS = 1 << 21  # compared at once
+BUCKET_ROWS = 4096  # at most, on average
+TASK_ROWS = 1 << 23  # fingerprints that one task searches, on average
 
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
@@ -141,14 +144,34 @@ def near_pairs(bits: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
-def links_within(fingerprints: DataFrame, most: int) -> DataFrame:
+def shared_masks(most: int, agree: int) -> list[int]:
+    """Bit masks, one of which at least is free of differences between any two patterns within ``most`` bits."""
+    parts = most + agree
+    edges = [64 * k // parts for k in range(parts + 1)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(edges[:-1], edges[1:], strict=True)]
+    return [sum(chosen) for chosen in combinations(masks, agree)]
+
+
+def masks_for(rows: int, most: int) -> list[int]:
+    """The fewest masks whose buckets hold ``BUCKET_ROWS`` of ``rows`` fingerprints or less, on average."""
+    for agree in range(1, 65 - most):
+        masks = shared_masks(most, agree)
+        if rows >> min(m.bit_count() for m in masks) <= BUCKET_ROWS:
+            break
+    return masks
+
+
+def links_within(fingerprints: DataFrame, most: int, masks: list[int] | None = None) -> DataFrame:
     """Links ``a``, ``b`` between different fingerprints that connect all pairs within ``most`` bits.
 
     Every group of a bucket is returned as a star around one member, so there are never more links than rows.
     """
-    width = 64 // (most + 1)
-    parts = [F.struct(F.lit(k).alias("part"), F.shiftrightunsigned("fingerprint", k * width).bitwiseAND(F.lit((1 << width) - 1)).alias("value")) for k in range(most + 1)]
+    rows = fingerprints.count()
+    masks = masks or masks_for(rows, most)
+    parts = [F.struct(F.lit(k).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(m - (m >> 63 << 64))).alias("value")) for k, m in enumerate(masks)]
     dealt = fingerprints.select("fingerprint", F.explode(F.array(*parts)).alias("_p")).select("_p.part", "_p.value", "fingerprint")
+    tasks = rows * len(masks) // TASK_ROWS
+    more = [tasks] if tasks > int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = [tuple(c.to_numpy() for c in batch.columns) for batch in batches]
@@ -156,10 +179,11 @@ def links_within(fingerprints: DataFrame, most: int) -> DataFrame:
             return
         part, value, bits = (np.concatenate(x) for x in zip(*table, strict=True))
         bits = bits.view(np.uint64)
-        bucket = part.astype(np.int64) << 32 | value
-        order = np.lexsort((gray_rank(bits), bucket))
-        bucket, bits = bucket[order], bits[order]
-        begin = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+        order = np.lexsort((gray_rank(bits), value, part))
+        part, value, bits = part[order], value[order], bits[order]
+        new = np.append(True, (part[1:] != part[:-1]) | (value[1:] != value[:-1]))
+        bucket = np.cumsum(new)
+        begin = np.append(np.flatnonzero(new), len(bucket))
         size = np.diff(begin)
         links = [(np.zeros(0, np.int64),) * 2]
         small = np.repeat(size <= 4 * FAN_OUT, size)  # a few neighbours each: all small buckets at once
@@ -176,7 +200,7 @@ def links_within(fingerprints: DataFrame, most: int) -> DataFrame:
         signed = bits.view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(signed[linked]), pa.array(signed[label[linked]])], names=["a", "b"])
 
-    return dealt.repartition("part", "value").mapInArrow(search, "a long, b long").distinct()
+    return dealt.repartition(*more, "part", "value").mapInArrow(search, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MOST_BITS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
