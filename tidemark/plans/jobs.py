@@ -28,6 +28,7 @@ from tidemark.functions import (
 from tidemark.operators import attribution, audit, engagement
 from tidemark.operators import files as files_ops
 from tidemark.operators import hits as hits_ops
+from tidemark.operators.bursts import busiest_windows
 from tidemark.operators.history import file_order, visitor_versions
 from tidemark.operators.mailing import mailing_decisions
 from tidemark.operators.mapping import sort_by_key
@@ -620,6 +621,11 @@ def top_pages(spark: SparkSession, root: str) -> DataFrame:
     return engagement.ranked(hits_ops.page_counts(_hits(spark, root)), "page", "hits", 20)
 
 
+def busiest_minute_by_ip(spark: SparkSession, root: str) -> DataFrame:
+    """Hits of each IP and the most of them within any 60 seconds, to find crawlers and mail scanners."""
+    return busiest_windows(_hits(spark, root), "ip")
+
+
 def visitor_hits_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Stored visitor counters next to the counters the hit log gives, per stored address."""
     derived = hits_ops.visits_from_hits(_hits(spark, root), HITS_AS_OF)
