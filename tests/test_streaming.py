@@ -44,6 +44,34 @@ def test_ingest_each_file_once(spark, scratch):
     assert len(wh.applied_batches("visitor")) == 3
 
 
+def test_waiting_files_load_in_one_run_with_the_result_of_one_load_each(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    largest = str((1 << 63) - 2)  # made-up rows: a counter close to its limit, a rejected row and a name that lands twice
+    files = [
+        ("b.csv", [("s@x.com", 1, "5"), ("u@x.com", 1, largest), ("u@x.com", 2, "7"), ("bad", 1, "1")]),
+        ("a.csv", [("u@x.com", 3, "1"), ("w@x.com", 3, "4")]),
+        ("b.csv", [("s@x.com", 1, "5"), ("u@x.com", 1, largest), ("u@x.com", 2, "7"), ("bad", 1, "1")]),
+        ("c.csv", [("s@x.com", 4, "1"), ("w@x.com", 2, "9"), ("u@x.com", 5, "1")]),
+    ]
+    for i, (name, rows) in enumerate(files):
+        rows = [(e, f"0{d}/01/2024 10:00", f"0{d}/01/2024 11:00", n, n, largest, name, j + 2) for j, (e, d, n) in enumerate(rows)]
+        spark.createDataFrame(rows, feed_row_schema(VISITOR)).coalesce(1).write.parquet(os.path.join(landing, f"a{i}"))
+    stored = os.path.join(scratch, "stored")
+    spark.createDataFrame([("s@x.com", "01/01/2020 10:00", "01/01/2020 10:00", 3, None, 1)], VISITOR.stored_schema).write.parquet(stored)
+    found = []
+    for at_once, alone in ((1, ()), (10, ()), (10, ("a.csv",))):
+        wh = Warehouse(spark, os.path.join(scratch, f"wh{len(found)}"))
+        wh.register("visitor", stored)
+        incremental_ingest(spark, landing, VISITOR, wh, os.path.join(scratch, f"cp{len(found)}"), files_per_trigger=at_once, alone=alone)
+        totals = wh.totals().groupBy("feed", "balanced").agg(*[F.sum(c) for c in ("read", "rejected", "duplicates", "inserted", "updated")])
+        errors = sorted(r["malformacion"] for r in wh.error_log().collect())
+        found.append((sorted(map(tuple, wh.table("visitor", VISITOR.stored_schema).collect())), errors, wh.applied_batches("visitor"), totals.collect()))
+        runs = {r["run_id"] for r in wh._ledger_rows("visitor")} - {"initial"}
+        assert len(runs) == (1 if at_once > 1 and not alone else 3)
+    assert found[0] == found[1] == found[2]
+    assert found[0][0][0] == ("s@x.com", "01/01/2020 10:00", "04/01/2024 11:00", 5, None, 3)
+
+
 class _CrashingWarehouse(Warehouse):
     """Fails once, around the ledger commit of one file, as a lost driver would."""
 

@@ -24,6 +24,7 @@ def mark_kept(
     eligible: Column | None = None,
     row_id: Sequence[str] = ("source_file", "line_no"),
     collation: str | None = None,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``occurrence`` (copy number within ``row_id``) and ``kept`` (one true per key).
 
@@ -33,7 +34,7 @@ def mark_kept(
     columns compared in order, greatest wins; it must end with the ``row_id``
     columns so that ties are broken.  Rows equal in ``row_id`` must be
     identical copies; exactly one copy of the winner is kept.  Rows with a
-    null key are never kept.
+    null key are never kept.  With ``per``, each combination of these columns has its own winners.
     """
     eligible = F.lit(True) if eligible is None else eligible
     names = [f"p{i}" for i in range(len(precedence))]
@@ -45,7 +46,7 @@ def mark_kept(
     id_fields = names[len(names) - len(row_id) :]
     group_key = F.collate(F.col(key), collation) if collation else F.col(key)
     winners = (
-        df.groupBy(group_key.alias("_key"))
+        df.groupBy(group_key.alias("_key"), *per)
         .agg(best)
         .where(F.col("best").isNotNull())
         .select(*[F.col(f"best.{n}").alias(c) for n, c in zip(id_fields, row_id)], F.lit(True).alias("_winner"))

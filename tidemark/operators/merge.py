@@ -23,12 +23,15 @@ def _sides(kept: DataFrame, stored: DataFrame, key: str, how: str, collation: st
     return kept.alias("k").join(stored.alias("s"), _key("k", key, collation) == _key("s", key, collation), how)
 
 
-def _one_more(counter: Column) -> Column:
-    """The counter plus 1; one at the largest value stays there."""
-    return F.coalesce(F.try_add(counter, F.lit(1)), counter)
+LARGEST = (1 << 63) - 1
 
 
-def _visitor_values(merge: str) -> dict[str, Column]:
+def more(counter: Column, loads: Column) -> Column:
+    """The counter plus 1 for each load; it stays at the largest value once there."""
+    return F.coalesce(F.try_add(counter, loads), F.when(counter.isNotNull(), F.lit(LARGEST)))
+
+
+def _visitor_values(merge: str, loads: Column) -> dict[str, Column]:
     """Column values of a visitor row given the joined kept (k) and stored (s) sides."""
     k_missing = F.col("k.email").isNull()
     s_missing = F.col("s.email").isNull()
@@ -36,14 +39,14 @@ def _visitor_values(merge: str) -> dict[str, Column]:
     # A matched key keeps its stored text (they differ only under a collation).
     out: dict[str, Column] = {"email": F.coalesce(F.col("s.email"), F.col("k.email"))}
     if merge == "design":
-        # Matched: first visit stays stored, last visit from the batch, stored counters + 1.
+        # Matched: first visit stays stored, last visit from the batch, stored counters + 1 for each load.
         out[first] = F.when(k_missing | ~s_missing, F.col(f"s.{first}")).otherwise(F.col(f"k.{first}"))
         out[last] = F.when(k_missing, F.col(f"s.{last}")).otherwise(F.col(f"k.{last}"))
         for c in VISITOR.counter_columns:
             out[c] = (
                 F.when(k_missing, F.col(f"s.{c}"))
                 .when(s_missing, F.col(f"k.{c}"))
-                .otherwise(_one_more(F.col(f"s.{c}")))
+                .otherwise(more(F.col(f"s.{c}"), loads))
             )
     elif merge == "script":
         # Matched: first visit from the batch, last visit stays stored, batch counters + 1.
@@ -53,7 +56,7 @@ def _visitor_values(merge: str) -> dict[str, Column]:
             out[c] = (
                 F.when(k_missing, F.col(f"s.{c}"))
                 .when(s_missing, F.col(f"k.{c}"))
-                .otherwise(_one_more(F.col(f"k.{c}")))
+                .otherwise(more(F.col(f"k.{c}"), loads))
             )
     else:
         raise ValueError(f"unknown merge {merge!r}; use 'design' or 'script'")
@@ -72,7 +75,7 @@ def upsert_visitors(
     (inner join) on executors that already hold them, and only the batch's
     new keys are added.  Keys compare exactly unless a ``collation`` is given.
     """
-    values = _visitor_values(merge)
+    values = _visitor_values(merge, F.lit(1))
     if not small_batch:
         return _sides(kept, stored, "email", "full_outer", collation).select(*[v.alias(n) for n, v in values.items()])
     batch_keys = F.broadcast(kept.select(F.col("email").alias("_bk")))
@@ -102,13 +105,15 @@ def visitor_changes(
 
     With ``small_batch`` the stored rows are first cut down to those in the
     (broadcast) batch, so the stored table is scanned but not shuffled.
+    A batch that stands for several loads says in ``loads`` for how many; the column is returned too.
     """
     if small_batch:
         batch_keys = F.broadcast(kept.select(F.col("email").alias("_bk")))
         stored = stored.join(batch_keys, _eq(F.col("email"), F.col("_bk"), collation), "left_semi")
-    values = _visitor_values(merge)
+    loads = [F.col("k.loads")] if "loads" in kept.columns else []
+    values = _visitor_values(merge, *(loads or [F.lit(1)]))
     change = F.when(F.col("s.email").isNull(), F.lit("insert")).otherwise(F.lit("update"))
-    return _sides(kept, stored, "email", "left", collation).select(*[v.alias(n) for n, v in values.items()], change.alias("change"))
+    return _sides(kept, stored, "email", "left", collation).select(*[v.alias(n) for n, v in values.items()], change.alias("change"), *loads)
 
 
 def new_records(kept: DataFrame, stored: DataFrame, key: str = "email", small_batch: bool = False) -> DataFrame:

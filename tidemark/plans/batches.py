@@ -10,11 +10,15 @@ join of this frame, so one plan feeds them all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.contracts import STATISTICS, VISITOR
 from tidemark.functions import date_sort_key
 from tidemark.operators.dedupe import best_rows, mark_kept
+from tidemark.operators.merge import more
 from tidemark.operators.quarantine import error_documents, statistics_payload, visitor_payload
 from tidemark.operators.validate import (
     prepare_statistics,
@@ -33,16 +37,16 @@ def _finish(marked: DataFrame) -> DataFrame:
     return marked.withColumn("reason", reason)
 
 
-def mark_visitors(prepared: DataFrame, collation: str | None = None) -> DataFrame:
-    """Mark prepared visitor rows kept or rejected; latest last visit wins per address."""
+def mark_visitors(prepared: DataFrame, collation: str | None = None, per: Sequence[str] = ()) -> DataFrame:
+    """Mark prepared visitor rows kept or rejected; latest last visit wins per address (and value of ``per``)."""
     precedence = [date_sort_key(F.col("fecha_ultima_vista")), F.col("source_file"), F.col("line_no")]
-    return _finish(mark_kept(prepared, "email", precedence, eligible=F.col("reason").isNull(), collation=collation))
+    return _finish(mark_kept(prepared, "email", precedence, eligible=F.col("reason").isNull(), collation=collation, per=per))
 
 
-def mark_statistics(prepared: DataFrame) -> DataFrame:
-    """Mark prepared engagement rows kept or rejected; latest open date wins per address."""
+def mark_statistics(prepared: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Mark prepared engagement rows kept or rejected; latest open date wins per address (and value of ``per``)."""
     precedence = [date_sort_key(F.col("fecha_open")), F.col("source_file"), F.col("line_no")]
-    return _finish(mark_kept(prepared, "email", precedence, eligible=F.col("reason").isNull()))
+    return _finish(mark_kept(prepared, "email", precedence, eligible=F.col("reason").isNull(), per=per))
 
 
 def visitor_batch(feed: DataFrame, collation: str | None = None) -> DataFrame:
@@ -93,6 +97,37 @@ def statistics_kept(batch: DataFrame) -> DataFrame:
     return statistics_stored_shape(batch.where(F.col("kept")))
 
 
+def _in_order(batch: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Kept rows with their file's place in ``files``."""
+    places = batch.sparkSession.createDataFrame(list(enumerate(files)), "_place int, source_file string")
+    return batch.where(F.col("kept")).join(F.broadcast(places), "source_file")
+
+
+def visitor_kept_in_order(batch: DataFrame, files: Sequence[str]) -> DataFrame:
+    """One row per address for all loads of a batch whose rows are kept per file, and their number as ``loads``.
+
+    It is the row that these loads, one file after the other, leave of an address that wasn't stored before:
+    the first file's, with the last file's last visit and 1 more in the counters for each file after the first.
+    """
+    first, last = VISITOR.date_columns
+    rows = _in_order(batch, files).select(*visitor_stored_columns(), "_place")
+    folded = rows.groupBy("email").agg(
+        F.min_by(F.struct(first, *VISITOR.counter_columns), "_place").alias("_first"),
+        F.max_by(F.struct(last), "_place").alias("_last"),
+        F.count("*").alias("loads"),
+    )
+    counters = [more(F.col(f"_first.{c}"), F.col("loads") - 1).alias(c) for c in VISITOR.counter_columns]
+    values = {first: F.col(f"_first.{first}"), last: F.col(f"_last.{last}")}
+    return folded.select("email", *[v.alias(c) for c, v in values.items()], *counters, "loads").select(*VISITOR.columns, "loads")
+
+
+def statistics_kept_in_order(batch: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Of each address the row kept in the first of ``files`` that has one; later loads never change it."""
+    rows = _in_order(batch, files).select(*statistics_stored_columns(), "_place")
+    first = rows.groupBy("email").agg(F.min_by(F.struct(*STATISTICS.columns), "_place").alias("_first"))
+    return first.select("_first.*")
+
+
 def visitor_errors(batch: DataFrame) -> DataFrame:
     return error_documents(batch.where(~F.col("kept")), "visitor", visitor_payload())
 

@@ -138,6 +138,33 @@ def run_statistics_load(wh: Warehouse, feed: DataFrame, batch_id: str | None = N
     return LoadResult("statistics", batch_id, run_id, True, wh.table("statistics", STATISTICS.stored_schema))
 
 
+def run_loads_together(wh: Warehouse, feed: DataFrame, contract: FeedContract, batch_ids: dict[str, str]) -> None:
+    """Load several feed files in one run, with the same result as one load per file.
+
+    ``batch_ids`` has the id of each file's batch by file name, in the order in which the files apply. Each file has
+    its own kept rows and errors. What the loads do to an address one after the other is worked out in one
+    aggregate, so many small files cost no more than a large one. All batches count at once, or none.
+    """
+    name, run_id = contract.name, wh.new_run_id()
+    visitors, files = name == VISITOR.name, list(batch_ids)
+    prepare, mark = (prepare_visitors, batches.mark_visitors) if visitors else (prepare_statistics, batches.mark_statistics)
+    staged, counts = _staged_batch(wh, wh.new_rows(name, feed), run_id, prepare, lambda p: mark(p, per=["source_file"]))
+    wh.append_errors((batches.visitor_errors if visitors else batches.statistics_errors)(staged), run_id)
+    out, applied = wh.path("tables", name, run_id), Observation()
+    stored, small = wh.table(name, contract.stored_schema), fits_broadcast(counts.get("kept", 0), contract)
+    if visitors:
+        changes = visitor_changes(batches.visitor_kept_in_order(staged, files), stored, small_batch=small)
+        inserted = F.count_if(F.col("change") == "insert")
+        changes = changes.observe(applied, inserted.alias("inserted"), (F.coalesce(F.sum("loads"), F.lit(0)) - inserted).alias("updated"))
+        wh.write_changes(name, changes.drop("change", "loads"), out)
+    else:
+        new = new_records(batches.statistics_kept_in_order(staged, files), stored, small_batch=small)
+        new.observe(applied, F.count("*").alias("inserted")).write.parquet(out)
+    wh.record_totals(batches.control_totals(wh.spark, name, counts, applied.get), run_id)
+    wh.record_files(name, staged, run_id)
+    wh.commit_together(name, batch_ids.values(), run_id, out, "upsert" if visitors else "append")
+
+
 def backup_raw_lines(wh: Warehouse, lines: DataFrame, files: DataFrame) -> DataFrame:
     """Append landed lines not yet backed up, partitioned by their file's run date.
 

@@ -23,6 +23,7 @@ import datetime as dt
 import hashlib
 import os
 import uuid
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -82,8 +83,12 @@ class Warehouse:
 
     def commit(self, feed: str, batch_id: str, run_id: str, path: str, mode: str) -> None:
         """Record one applied batch; ``mode`` is ``snapshot`` (replaces), ``append`` or ``upsert`` (adds a part)."""
+        self.commit_together(feed, [batch_id], run_id, path, mode)
+
+    def commit_together(self, feed: str, batch_ids: Iterable[str], run_id: str, path: str, mode: str) -> None:
+        """Record several batches that one run applied; all count or none."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self._commit_rows([(feed, batch_id, run_id, path, mode, now)])
+        self._commit_rows([(feed, b, run_id, path, mode, now) for b in batch_ids])
 
     def register(self, feed: str, path: str) -> None:
         """Start a feed's table from an existing Parquet table (read in place, never rewritten)."""
@@ -127,7 +132,7 @@ class Warehouse:
         for r in self._ledger_rows(feed):
             if r["mode"] == "snapshot":
                 paths = [r["path"]]
-            else:
+            elif r["path"] not in paths:
                 paths.append(r["path"])
         return paths
 
@@ -135,8 +140,9 @@ class Warehouse:
         """The table's current rows: of a key that later runs changed, the last version."""
         rows = self._ledger_rows(feed)
         last = max((i for i, r in enumerate(rows) if r["mode"] == "snapshot"), default=0)
-        changed = [r["path"] for r in rows[last:] if r["mode"] == "upsert"]
-        paths = [r["path"] for r in rows[last:] if r["mode"] != "upsert"]
+        # Batches applied together share a folder.
+        changed = list(dict.fromkeys(r["path"] for r in rows[last:] if r["mode"] == "upsert"))
+        paths = list(dict.fromkeys(r["path"] for r in rows[last:] if r["mode"] != "upsert"))
         base = self._read(paths, schema, key)
         if not changed:
             return base
