@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.contracts import VISITOR
+from tidemark.contracts import STATISTICS, VISITOR
 from tidemark.plans.warehouse import Warehouse
 from tidemark.streaming.hits import HIT_SCHEMA, HitStore, run_dedup, run_hourly_windows
 from tidemark.streaming.ingest import feed_row_schema, incremental_ingest
@@ -72,6 +72,23 @@ def test_waiting_files_load_in_one_run_with_the_result_of_one_load_each(spark, s
     assert found[0][0][0] == ("s@x.com", "01/01/2020 10:00", "04/01/2024 11:00", 5, None, 3)
 
 
+def test_of_waiting_engagement_files_the_first_with_an_address_counts(spark, scratch):
+    landing, empty = os.path.join(scratch, "landing"), dict.fromkeys(STATISTICS.columns, "")
+    # Made-up rows: an address in three files, one twice in a file, and a rejected one.
+    for i, (name, rows) in enumerate([("b.csv", [("u@x.com", "B1", 1), ("u@x.com", "B2", 2)]), ("a.csv", [("u@x.com", "A", 9), ("w@x.com", "A", 1), ("bad", "A", 1)]), ("c.csv", [("w@x.com", "C", 5)])]):
+        rows = [(*(empty | {"email": e, "jyv": code, "fecha_envio": "01/01/2024 09:00", "fecha_open": f"0{d}/01/2024 10:00"}).values(), name, j + 2) for j, (e, code, d) in enumerate(rows)]
+        spark.createDataFrame(rows, feed_row_schema(STATISTICS)).coalesce(1).write.parquet(os.path.join(landing, f"a{i}"))
+    found = []
+    for at_once in (1, 10):
+        wh = Warehouse(spark, os.path.join(scratch, f"wh{at_once}"))
+        incremental_ingest(spark, landing, STATISTICS, wh, os.path.join(scratch, f"cp{at_once}"), files_per_trigger=at_once)
+        errors = sorted(r["malformacion"] for r in wh.error_log().collect())
+        found.append((sorted(map(tuple, wh.table("statistics", STATISTICS.stored_schema).collect())), errors, wh.applied_batches("statistics")))
+        assert len({r["run_id"] for r in wh._ledger_rows("statistics")}) == (3 if at_once == 1 else 1)
+    assert found[0] == found[1]
+    assert [r[:2] for r in found[0][0]] == [("u@x.com", "B2"), ("w@x.com", "A")]
+
+
 class _CrashingWarehouse(Warehouse):
     """Fails once, around the ledger commit of one file, as a lost driver would."""
 
