@@ -134,6 +134,20 @@ def test_restart_after_a_crash_inside_a_batch(spark, scratch, after_commit):
     assert docs == 1
 
 
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_failing_file_of_its_own_run_holds_back_no_earlier_one(spark, scratch, after_commit):
+    landing, cp, root = (os.path.join(scratch, n) for n in ("landing", "cp", "wh"))
+    for i, name in enumerate(["day1.csv", "day2.csv", "day3.csv"]):
+        _land(spark, landing, i, name)
+    with pytest.raises(Exception):
+        incremental_ingest(spark, landing, VISITOR, _CrashingWarehouse(spark, root, "day2.csv", after_commit), cp, files_per_trigger=10, alone=["day2.csv"])
+    assert len(Warehouse(spark, root).applied_batches("visitor")) == 1 + after_commit
+    wh = Warehouse(spark, root)
+    incremental_ingest(spark, landing, VISITOR, wh, cp, files_per_trigger=10, alone=["day2.csv"])
+    got = {r["email"]: (r["vistas_totales"], r["fecha_ultima_vista"]) for r in wh.table("visitor", VISITOR.stored_schema).collect()}
+    assert got == {"u@example.com": (3, "03/01/2024 10:00"), "w@example.com": (4, "03/01/2024 10:00")}
+
+
 def _at(hour, minute=0, day=1):
     return dt.datetime(2025, 1, day, hour, minute)
 
