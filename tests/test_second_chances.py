@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tidemark.contracts import CONTRACTS
-from tidemark.operators.repair import one_edit_apart
+from tidemark.operators import repair
+from tidemark.operators.repair import maybe_in, one_edit_apart
 from tidemark.plans import jobs
 from tidemark.plans.replay import replay_errors
 from tidemark.plans.warehouse import Warehouse
@@ -33,6 +34,14 @@ def test_one_edit_apart(spark):
     assert sorted(map(tuple, got.collect())) == sorted((a, b) for a in left for b in right if _near(a, b))
 
 
+def test_many_keys_thin_out_the_other_side_and_lose_no_pair(spark, monkeypatch):
+    keys = spark.range(40_000).selectExpr("id", "xxhash64(id) AS key")
+    kept = {r["id"] for r in maybe_in(keys, keys.where("id < 5000").select("key")).collect()}
+    assert kept >= set(range(5000)) and len(kept) < 5200
+    monkeypatch.setattr(repair, "DEFAULT_BROADCAST_ROWS", 0)
+    test_one_edit_apart(spark)
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_rejected_address_repair(spark, data_dir, sf):
     root = os.path.join(data_dir, sf)

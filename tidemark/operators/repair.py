@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.functions import is_valid_address
 from tidemark.operators.util import DEFAULT_BROADCAST_ROWS, rows_at_most
 
+WORDS = 1 << 20  # of 64 bits: with 7 million keys, one in ten of the other rows stays
+
 
 def left_out(rows: DataFrame, text: str) -> DataFrame:
     """``text`` and ``key``: a hash of the text itself and of each text that lacks one of its characters."""
@@ -15,6 +17,17 @@ def left_out(rows: DataFrame, text: str) -> DataFrame:
     return rows.select(text, F.explode(F.expr(keys)).alias("key"))
 
 
+def maybe_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key``, a hash, isn't in ``wanted``; none that is there gets lost.
+
+    Each wanted key sets one bit in a table of at most ``WORDS`` rows, which is broadcast.
+    """
+    word, bit = F.expr(f"key & {WORDS - 1}L"), F.expr("cast(shiftrightunsigned(key, 58) as int)")
+    marks = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    marked = rows.withColumns({"_word": word, "_bit": bit}).join(F.broadcast(marks), "_word")
+    return marked.where("getbit(_bits, _bit) = 1").select(rows.columns)
+
+
 def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs of texts where inserting, deleting or replacing one character turns one into the other.
 
@@ -22,8 +35,8 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     always share a text with one character left out, or one lacks a character of
     the other, so pairs are found by an equality join on those and then verified. Few
     different texts can share a key - no more than there are places and characters to insert - so no
-    group is large, whatever the size of the tables. ``left`` should be the smaller side: if
-    its keys are few, they thin out ``right`` before anything of it is shuffled.
+    group is large, whatever the size of the tables. ``left`` should be the smaller side: its
+    keys thin out ``right`` before anything of it is shuffled, exactly if they are few and else by ``maybe_in``.
     """
     a, b = left.columns[0], right.columns[0]
     # A text can't match one that is over a character longer than the longest text opposite.
@@ -33,6 +46,8 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     wanted = left_keys.select("key").distinct()
     if rows_at_most(wanted, DEFAULT_BROADCAST_ROWS):
         right_keys = right_keys.join(F.broadcast(wanted), "key", "left_semi")
+    else:
+        right_keys = maybe_in(right_keys, wanted)
     pairs = left_keys.join(right_keys, "key").where(F.levenshtein(a, b) == 1)
     return pairs.select(a, b).distinct()
 
