@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import ntz_literal, seconds_between
 from tidemark.operators.components import connected_components
-from tidemark.operators.util import broadcast_if_small
+from tidemark.operators.util import DEFAULT_BROADCAST_ROWS, broadcast_if_small, rows_at_most
 
 # Event types the site and mail trackers emit.
 EVENT_TYPES = ("page_view", "landing", "add_to_cart", "checkout", "purchase", "open", "click", "unsubscribe")
@@ -272,7 +272,9 @@ def shared_ip_clusters(hits: DataFrame) -> DataFrame:
     seen = hits.where(F.col("email").isNotNull())
     edges = seen.where(F.col("ip").isNotNull()).select(F.concat(F.lit("a"), "email").alias("a"), F.concat(F.lit("i"), "ip").alias("b"))
     linked = connected_components(edges).where(F.col("node").startswith("a"))
-    linked = linked.select(F.expr("substring(node, 2)").alias("email"), F.expr("substring(component, 2)").alias("_label"))
-    labels = seen.select("email").distinct().join(linked, "email", "left").select("email", F.coalesce("_label", "email").alias("label"))
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select("email", F.col("label").alias("cluster"), "size")
+    linked = linked.select(F.expr("substring(node, 2)").alias("email"), F.expr("substring(component, 2)").alias("cluster"))
+    # One row a cluster, looked up while the addresses stream past: a cluster can hold most of them.
+    sizes = linked.groupBy("cluster").agg(F.count("*").alias("size"))
+    sizes = F.broadcast(sizes) if rows_at_most(sizes, DEFAULT_BROADCAST_ROWS) else sizes.hint("shuffle_hash")
+    found = seen.select("email").distinct().join(linked.join(sizes, "cluster"), "email", "left")
+    return found.select("email", F.coalesce("cluster", "email").alias("cluster"), F.coalesce("size", F.lit(1)).cast("long").alias("size"))
