@@ -1,10 +1,13 @@
 """Column rules on hand-picked edge cases."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.contracts import SENTINEL
+from tidemark.contracts import SENTINEL, STATISTICS, VISITOR
 from tidemark.functions import coerce_date, counter_ok, counter_or_zero, is_valid_address, normalize_date, parse_counter
+from tidemark.operators.validate import prepare_statistics, prepare_visitors
 
 # Made-up addresses, dates and counters for the tests.
 ADDRESSES = [
@@ -86,3 +89,12 @@ def test_statistics_counters(spark):
              "1.0": (None, False), "1e3": (None, False), "9223372036854775808": (None, False), "-2": (-2, True)}
     df = _one_col(spark, list(cases)).select("v", parse_counter("v").alias("n"), counter_ok("v").alias("ok"))
     assert {r["v"]: (r["n"], r["ok"]) for r in df.collect()} == cases
+
+
+@pytest.mark.parametrize("contract, prepare", [(VISITOR, prepare_visitors), (STATISTICS, prepare_statistics)])
+def test_validation_is_short_enough_to_be_compiled(spark, capsys, contract, prepare):
+    """Java interprets methods of more than 8,000 bytes, which takes several times as long."""
+    row = tuple("x" for _ in contract.columns)
+    prepare(spark.createDataFrame([row], contract.feed_schema)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 7500  # an ingest adds the code of its joins

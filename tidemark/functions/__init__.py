@@ -9,22 +9,22 @@ from tidemark.functions.address import address_domain, fold_address, is_valid_ad
 from tidemark.functions.counters import counter_or_zero, parse_counter, counter_ok
 from tidemark.functions.dates import (
     coerce_date,
-    coerce_parts,
-    date_parts,
+    coerce_value,
+    date_value,
     date_sort_key,
     normalize_date,
-    normalize_parts,
-    with_date_parts,
+    normalize_value,
+    with_date_values,
 )
 from tidemark.functions.lists import list_items
 
 __all__ = [
     "address_domain",
     "coerce_date",
-    "coerce_parts",
-    "date_parts",
-    "normalize_parts",
-    "with_date_parts",
+    "coerce_value",
+    "date_value",
+    "normalize_value",
+    "with_date_values",
     "counter_ok",
     "counter_or_zero",
     "date_sort_key",

@@ -7,10 +7,10 @@ digits, '/', a four-digit year, white space, an hour of one or two digits,
 proleptic-Gregorian date-time (years 1-9999).  Valid text is rewritten
 zero-padded; anything else becomes the sentinel.
 
-The fields are pulled out with one regular expression and checked with
-integer arithmetic, and the output is built from the padded fields.  No
+Valid text becomes a ``timestamp_ntz`` and is written back from it. No
 step parses through the session time zone, so results are the same under
-any ``spark.sql.session.timeZone``.
+any ``spark.sql.session.timeZone``. The expressions are kept short on purpose:
+a table has several date columns, and Java leaves the code of a long projection uncompiled.
 """
 
 from __future__ import annotations
@@ -20,87 +20,51 @@ from pyspark.sql import functions as F
 
 from tidemark.contracts import SENTINEL
 
-DATE_PATTERN = r"^([0-9]{1,2}| [1-9])/([0-9]{1,2})/([0-9]{4})[ \t\n\x0B\f\r]+([0-9]{1,2}):([0-9]{1,2})\z"
-SEPARATORS = r"[/: \t\n\x0B\f\r]+"
+DATE_PATTERN = r"^(?: (?=[1-9]/))?([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})[ \t\n\x0B\f\r]+([0-9]{1,2}):([0-9]{1,2})\z"
+SENTINEL_TIME = "1000-01-01 00:00"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def date_parts(c: Column | str) -> Column:
-    """``struct<day, month, year, hour, minute>`` of text with the date shape, else null.
-
-    Only the shape is checked here; ``parts_valid`` checks the calendar.
-    """
+def date_value(c: Column | str) -> Column:
+    """``timestamp_ntz`` of a valid date text (the sentinel included), else null."""
     c = _col(c)
-    matched = F.coalesce(c.rlike(DATE_PATTERN), F.lit(False))
-    # Text of the date shape splits into exactly five digit runs once the
-    # optional leading space of the day is dropped.
-    packed = F.split(F.ltrim(c), SEPARATORS)
-    names = ("day", "month", "year", "hour", "minute")
-    # Only evaluated for text of the date shape, where every piece is 1-4 ASCII digits.
-    fields = [F.element_at(packed, i + 1).cast("int").alias(n) for i, n in enumerate(names)]
-    return F.when(matched, F.struct(*fields))
-
-
-def parts_valid(p: Column) -> Column:
-    """The parts form a real proleptic-Gregorian date-time (years 1-9999); null parts are invalid."""
-    day, month, year, hour, minute = p["day"], p["month"], p["year"], p["hour"], p["minute"]
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    last_day = (
-        F.when(month == 2, F.when(leap, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-    ok = (
-        year.between(1, 9999)
-        & month.between(1, 12)
-        & (day >= 1)
-        & (day <= last_day)
-        & hour.between(0, 23)
-        & minute.between(0, 59)
-    )
-    return F.coalesce(ok, F.lit(False))
-
+    # Only text of the date shape is rewritten; the cast then checks the calendar.
+    return F.when(c.rlike(DATE_PATTERN), F.regexp_replace(c, DATE_PATTERN, "$3-$2-$1 $4:$5").try_cast("timestamp_ntz"))
 
-def normalize_parts(p: Column) -> Column:
-    """Zero-padded text of valid parts, else the sentinel."""
-    def pad(c: Column, n: int) -> Column:
-        return F.lpad(c.cast("string"), n, "0")
 
-    text = F.concat(
-        pad(p["day"], 2), F.lit("/"), pad(p["month"], 2), F.lit("/"), pad(p["year"], 4), F.lit(" "),
-        pad(p["hour"], 2), F.lit(":"), pad(p["minute"], 2),
-    )
-    return F.when(parts_valid(p), text).otherwise(F.lit(SENTINEL))
+def normalize_value(value: Column) -> Column:
+    """Zero-padded text of a date value, the sentinel for null."""
+    iso = value.cast("string")  # yyyy-MM-dd HH:mm:ss
+    day, month, year, time = (F.substring(iso, at, n) for at, n in ((9, 2), (6, 2), (1, 4), (11, 6)))
+    return F.coalesce(F.concat(day, F.lit("/"), month, F.lit("/"), year, time), F.lit(SENTINEL))
 
 
-def coerce_parts(p: Column) -> Column:
-    """``timestamp_ntz`` of valid parts; null when invalid or the sentinel date-time itself."""
-    is_sentinel = (p["day"] == 1) & (p["month"] == 1) & (p["year"] == 1000) & (p["hour"] == 0) & (p["minute"] == 0)
-    ts = F.try_make_timestamp_ntz(p["year"], p["month"], p["day"], p["hour"], p["minute"], F.lit(0))
-    return F.when(parts_valid(p) & ~is_sentinel, ts)
+def coerce_value(value: Column) -> Column:
+    """The date value, null for the sentinel date-time."""
+    return F.when(value != F.lit(SENTINEL_TIME).cast("timestamp_ntz"), value)
 
 
 def normalize_date(c: Column | str) -> Column:
     """Zero-padded ``dd/MM/yyyy HH:mm``, or the sentinel for null or invalid text."""
-    return normalize_parts(date_parts(c))
+    return normalize_value(date_value(c))
 
 
 def coerce_date(c: Column | str) -> Column:
     """Minute-precision ``timestamp_ntz`` of a valid date text; null when invalid or the sentinel."""
-    return coerce_parts(date_parts(c))
+    return coerce_value(date_value(c))
 
 
-def with_date_parts(df: DataFrame, columns: dict[str, Column | str]) -> DataFrame:
-    """Add one parts column per entry, so later expressions parse each text only once.
+def with_date_values(df: DataFrame, columns: dict[str, Column | str]) -> DataFrame:
+    """Add one date value per entry, so later expressions parse each text only once.
 
     The optimizer keeps a projection of a non-trivial expression that is used
     several times apart from its consumers, so the regular expression runs
     once per cell instead of once per reference.
     """
-    return df.withColumns({name: date_parts(src) for name, src in columns.items()})
+    return df.withColumns({name: date_value(src) for name, src in columns.items()})
 
 
 def date_sort_key(normalized: Column | str) -> Column:

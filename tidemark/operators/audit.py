@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.contracts import SENTINEL, STATISTICS, VISITOR
-from tidemark.functions import counter_ok, fold_address, is_valid_address, normalize_parts, with_date_parts
+from tidemark.functions import counter_ok, fold_address, is_valid_address, normalize_value, with_date_values
 
 
 def _problems(table: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
@@ -23,11 +23,11 @@ def _any(conds: list[Column]) -> Column:
 
 
 def _bad_date(c: str) -> Column:
-    return F.col(c).isNotNull() & (F.col(c) != normalize_parts(F.col(f"_dp_{c}")))
+    return F.col(c).isNotNull() & (F.col(c) != normalize_value(F.col(f"_dp_{c}")))
 
 
 def _with_parts(table: DataFrame, columns) -> DataFrame:
-    return with_date_parts(table, {f"_dp_{c}": c for c in columns})
+    return with_date_values(table, {f"_dp_{c}": c for c in columns})
 
 
 def audit_visitor_table(table: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def file_quality(feed: DataFrame, feed_name: str) -> DataFrame:
     contract = VISITOR if feed_name == "visitor" else STATISTICS
     feed = _with_parts(feed, contract.date_columns)
     sentinel_cells = sum(
-        (F.when(normalize_parts(F.col(f"_dp_{c}")) == F.lit(SENTINEL), 1).otherwise(0) for c in contract.date_columns),
+        (F.when(normalize_value(F.col(f"_dp_{c}")) == F.lit(SENTINEL), 1).otherwise(0) for c in contract.date_columns),
         F.lit(0),
     )
     bad_cells = sum((F.when(~counter_ok(F.col(c)), 1).otherwise(0) for c in contract.counter_columns), F.lit(0))

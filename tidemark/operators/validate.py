@@ -18,9 +18,9 @@ from tidemark.functions import (
     counter_ok,
     counter_or_zero,
     is_valid_address,
-    normalize_parts,
+    normalize_value,
     parse_counter,
-    with_date_parts,
+    with_date_values,
 )
 
 VALUE_SUFFIX = "_value"
@@ -42,8 +42,8 @@ def prepare_visitors(feed: DataFrame) -> DataFrame:
     parse become 0 once stored.
     """
     c = VISITOR
-    feed = with_date_parts(feed, {f"_dp_{d}": d for d in c.date_columns})
-    dates = {d: normalize_parts(F.col(f"_dp_{d}")) for d in c.date_columns}
+    feed = with_date_values(feed, {f"_dp_{d}": d for d in c.date_columns})
+    dates = {d: normalize_value(F.col(f"_dp_{d}")) for d in c.date_columns}
     values = {f"{k}{VALUE_SUFFIX}": counter_or_zero(F.col(k)) for k in c.counter_columns}
     reason = _first_reason(
         [
@@ -65,9 +65,9 @@ def prepare_statistics(feed: DataFrame) -> DataFrame:
     c = STATISTICS
     # First projection: parse each date and counter once; the second refers to the results.
     values = {f"{k}{VALUE_SUFFIX}": parse_counter(F.col(k)) for k in c.counter_columns}
-    feed = with_date_parts(feed, {f"_dp_{d}": d for d in c.date_columns}).withColumns(values)
+    feed = with_date_values(feed, {f"_dp_{d}": d for d in c.date_columns}).withColumns(values)
     valid = is_valid_address(F.col("email"))
-    dates = {d: normalize_parts(F.col(f"_dp_{d}")) for d in c.date_columns}
+    dates = {d: normalize_value(F.col(f"_dp_{d}")) for d in c.date_columns}
     too_long = F.lit(False)
     for col_name, width in c.widths.items():
         too_long = too_long | F.coalesce(F.char_length(col_name) > width, F.lit(False))
@@ -122,9 +122,9 @@ def strict_split(feed: DataFrame, key: str, date_columns: tuple[str, ...]) -> Da
     There is no address-shape test.
     """
     bad = F.col(key).isNull() | (F.col(key) == F.lit(""))
-    parts = with_date_parts(feed, {f"_dp_{d}": d for d in date_columns})
+    parts = with_date_values(feed, {f"_dp_{d}": d for d in date_columns})
     for d in date_columns:
-        bad = bad | (normalize_parts(F.col(f"_dp_{d}")) == F.lit(SENTINEL))
+        bad = bad | (normalize_value(F.col(f"_dp_{d}")) == F.lit(SENTINEL))
     return parts.withColumn("accepted", ~bad).drop(*[f"_dp_{d}" for d in date_columns])
 
 
