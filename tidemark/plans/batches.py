@@ -20,6 +20,7 @@ from tidemark.functions import date_sort_key
 from tidemark.operators.dedupe import best_rows, mark_kept
 from tidemark.operators.merge import more
 from tidemark.operators.quarantine import error_documents, statistics_payload, visitor_payload
+from tidemark.operators.util import short_table
 from tidemark.operators.validate import (
     prepare_statistics,
     prepare_visitors,
@@ -99,7 +100,7 @@ def statistics_kept(batch: DataFrame) -> DataFrame:
 
 def _in_order(batch: DataFrame, files: Sequence[str]) -> DataFrame:
     """Kept rows with their file's place in ``files``."""
-    places = batch.sparkSession.createDataFrame(list(enumerate(files)), "_place int, source_file string")
+    places = short_table(batch.sparkSession, enumerate(files), "_place int, source_file string")
     return batch.where(F.col("kept")).join(F.broadcast(places), "source_file")
 
 
@@ -159,4 +160,4 @@ def control_totals(spark: SparkSession, feed: str, batch: dict[str, int], applie
     skipped = kept - inserted if feed == "statistics" else 0
     balanced = read == rejected + duplicates + inserted + updated + skipped
     row = (feed, read, rejected, duplicates, inserted, updated, skipped, balanced)
-    return spark.createDataFrame([row], TOTALS_SCHEMA)
+    return short_table(spark, [row], TOTALS_SCHEMA)

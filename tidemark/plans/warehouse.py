@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.contracts import ERROR_LOG_SCHEMA
-from tidemark.operators.util import DEFAULT_BROADCAST_ROWS, broadcast_if_small, rows_at_most
+from tidemark.operators.util import DEFAULT_BROADCAST_ROWS, broadcast_if_small, rows_at_most, short_table
 
 LEDGER_SCHEMA = (
     "feed string, batch_id string, run_id string, path string, mode string, committed_at timestamp_ntz"
@@ -61,7 +61,7 @@ class Warehouse:
     def _stored(self, name: str, schema: str) -> DataFrame:
         """A table of the warehouse; only a missing folder is an empty table, any other failure is an error."""
         if not path_exists(self.spark, self.path(name)):
-            return self.spark.createDataFrame([], schema)
+            return short_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     # -- ledger --------------------------------------------------------------------------
@@ -76,7 +76,7 @@ class Warehouse:
         return sorted(rows, key=lambda r: (r["committed_at"], r["run_id"]))
 
     def _commit_rows(self, rows: list[tuple]) -> None:
-        df = self.spark.createDataFrame(rows, LEDGER_SCHEMA)
+        df = short_table(self.spark, rows, LEDGER_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self.path("ledger"))
         names = [f.split()[0] for f in LEDGER_SCHEMA.split(", ")]
         self._all_ledger_rows().extend(Row(**dict(zip(names, r))) for r in rows)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.contracts import FeedContract
+from tidemark.operators.util import short_table
 from tidemark.plans.loads import run_loads_together, run_statistics_load, run_visitor_load
 from tidemark.plans.warehouse import Warehouse
 
@@ -51,7 +52,7 @@ def _apply_files(wh: Warehouse, contract: FeedContract, order: Callable[[list[st
         names = [n for n in names if file_batch_id(feed, n) not in applied]
         for _, run in groupby(enumerate(names), lambda x: x[0] if x[1] in alone else None):
             ids = {n: file_batch_id(feed, n) for _, n in run}
-            deliveries = batch.sparkSession.createDataFrame([(n, first[n]["_path"]) for n in ids], "source_file string, _path string")
+            deliveries = short_table(batch.sparkSession, [(n, first[n]["_path"]) for n in ids], "source_file string, _path string")
             rows = batch.join(F.broadcast(deliveries), ["source_file", "_path"], "left_semi").select(feed_row_schema(contract).names)
             if len(ids) == 1:
                 load(wh, rows, batch_id=next(iter(ids.values())))
