visit_sessions: shuffle the hits once, then split them into visits

Symptom: visit_sessions shuffled about nine times the size of the table it reads.
Evidence: On 2.2 million hits (55 MB) it wrote and read 496 MB of shuffle data in 8 exchanges. Nearly every hit went through each of them: to drop copies, to form half-hour pieces, to order these, to join them back and to sum them.
Fix: Hits are dealt out by address and day, where copies are dropped and visits are found without moving rows again. Only days with hits in their first or last half-hour are compared with the days around them.
Effect: at 1 GB of input CPU 708 -> 518 s, shuffle 5.14 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 503 -> 671 MB; at 6 GB of input CPU 2868 -> 1823 s, shuffle 31.17 -> 10.91 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 537 -> 772 MB; with hot keys, at 1 GB of input CPU 633 -> 444 s, shuffle 4.53 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 503 -> 671 MB.

@@ -3,9 +3,8 @@
 Hits are deduplicated on ``hit_id`` first (re-delivered copies are
 identical).  Every grouping by address aggregates partially on the map side,
 so an address holding a large share of the log is summed in pieces rather
-than in one task; sessions are built from half-hour slices of each address
-(shorter than the session gap, so never cut inside) and stitched afterwards
-for the same reason.
+than in one task; sessions are built within each day of an address and joined
+across midnight afterwards for the same reason.
 """
 
 from __future__ import annotations
@@ -87,49 +86,56 @@ PIECE = ("email", "_day", "_hour", "_half")
 
 
 def with_pieces(hits: DataFrame) -> DataFrame:
-    """Hits with the half-hour of their address that they fall in (see ``visit_sessions``)."""
+    """Hits with the half-hour of their address that they fall in. It is no longer than the session gap, so no session ends inside."""
     # From the timestamp's own fields, so no time zone is involved.
     return hits.withColumns({"_day": F.to_date("hit_ts"), "_hour": F.hour("hit_ts"), "_half": (F.minute("hit_ts") >= 30).cast("int")})
 
 
-def session_starts(pieces: DataFrame) -> DataFrame:
-    """The session that each piece belongs to, given the pieces' first and last hits (``_start``, ``_end``)."""
-    w2 = Window.partitionBy("email").orderBy("_start")
-    prev_end = F.max("_end").over(w2.rowsBetween(Window.unboundedPreceding, -1))
-    starts_new = F.when(prev_end.isNull() | (F.col("_start") > prev_end + F.expr(SESSION_GAP)), F.col("_start"))
-    return pieces.withColumn("_new", starts_new).select(
-        *PIECE, F.max("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)).alias("session_start")
+def session_starts(rows: DataFrame, start: str, end: str, *within: str) -> DataFrame:
+    """Add the ``session_start`` of rows that each span an address's hits from ``start`` to ``end``.
+
+    No row may hold a gap that splits a session. With ``within`` (such as the day), sessions also end where these columns change.
+    """
+    w2 = Window.partitionBy("email", *within).orderBy(start)
+    prev_end = F.max(end).over(w2.rowsBetween(Window.unboundedPreceding, -1))
+    starts_new = F.when(prev_end.isNull() | (F.col(start) > prev_end + F.expr(SESSION_GAP)), F.col(start))
+    return (
+        rows.withColumn("_new", starts_new)
+        .withColumn("session_start", F.max("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+        .drop("_new")
     )
 
 
 def visit_sessions(hits: DataFrame) -> DataFrame:
     """Sessions per address: a new one starts after more than 30 minutes without a hit.
 
-    1. Hits fall into (address, half-hour) slices.  A slice is shorter than
-       the gap, so no session can break inside one: each non-empty slice is
-       one piece, reduced to one row per piece and page by a hash aggregate
-       (combined on the map side, so a busy address is summed in pieces and
-       the raw hits are never sorted).
-    2. The pieces (at most 48 per address and day) are ordered per address
-       and merged across slice borders by the gap rule, giving each piece
-       its session start.
-    3. The piece-page rows take their session's start and are summed; the
-       distinct pages are counted as a two-level aggregate.
-
-    Both later steps read the checkpointed piece-page aggregate, so the hits
-    are read and deduplicated once.
+    1. Hits are dealt out once, by address and day, so a busy address is
+       spread over its days.  Copies are dropped and each day is split into
+       sessions where the hits then lie.
+    2. A session can only go on past midnight if the address has hits in the
+       last half-hour of a day and in the first of the next.  Only days with
+       hits in these half-hours are compared with their neighbours, by one row
+       per session.
+    3. Hits are summed per session and page, then per session, both combined
+       on the map side, so a session of any length is summed in pieces.
+
+    The later steps read the checkpointed hits, so these are read, dealt out
+    and deduplicated once.
     """
-    h = with_pieces(distinct_hits(hits.select("hit_id", "email", "hit_ts", "page")).where(F.col("email").isNotNull()))
-    piece_pages = (
-        h.groupBy(*PIECE, "page")
-        .agg(F.min("hit_ts").alias("_first"), F.max("hit_ts").alias("_last"), F.count("*").alias("_hits"))
-        .checkpoint()
-    )
-    pieces = piece_pages.groupBy(*PIECE).agg(F.min("_first").alias("_start"), F.max("_last").alias("_end"))
+    h = hits.select("hit_id", "email", "hit_ts", "page", F.to_date("hit_ts").alias("day"))
+    h = distinct_hits(h.where(F.col("email").isNotNull() & F.col("hit_ts").isNotNull()).repartition("email", "day"))
+    h = with_pieces(session_starts(h, "hit_ts", "hit_ts", "day"))
+    near_midnight = (2 * F.col("_hour") + F.col("_half")).isin(0, 47)
+    h = h.withColumn("_open", F.max(near_midnight).over(Window.partitionBy("email", "day")))
+    h = h.select("email", "session_start", "hit_ts", "page", "_open").checkpoint()
+
+    parts = h.where("_open").withColumnRenamed("session_start", "_part")
+    spans = parts.groupBy("email", "_part").agg(F.max("hit_ts").alias("_end"))
+    joined = parts.join(session_starts(spans, "_part", "_end").drop("_end"), ["email", "_part"])
     return (
-        piece_pages.join(session_starts(pieces), list(PIECE))
+        h.where(~F.col("_open")).unionByName(joined.drop("_part"))
         .groupBy("email", "session_start")
-        .agg(F.max("_last").alias("session_end"), F.sum("_hits").alias("hits"), F.count_distinct("page").alias("pages"))
+        .agg(F.max("hit_ts").alias("session_end"), F.count("*").alias("hits"), F.count_distinct("page").alias("pages"))
     )
 
 
@@ -145,7 +151,7 @@ def purchase_funnel(hits: DataFrame) -> DataFrame:
     """
     seen = with_pieces(hits.where(F.col("email").isNotNull()).select("email", "hit_ts", F.lower(F.trim("event_type")).alias("kind")))
     pieces = seen.groupBy(*PIECE).agg(F.min("hit_ts").alias("_start"), F.max("hit_ts").alias("_end"))
-    visits = session_starts(pieces).checkpoint()
+    visits = session_starts(pieces, "_start", "_end").select(*PIECE, "session_start").checkpoint()
     steps = seen.where(F.col("kind").isin(*FUNNEL.values())).distinct().join(visits, list(PIECE)).select("email", "session_start", "kind", "hit_ts").checkpoint()
     reached = visits.select("email", "session_start").distinct()
     parts = [reached.select("session_start", F.lit("visits").alias("step"))]
