@@ -210,6 +210,24 @@ def test_hourly_windows_close_once_a_later_arrival_is_seen(spark, scratch):
     assert _windows(store.emitted_windows()) == {_at(10): (3, 2, 1), _at(12): (2, 2, 0)}
 
 
+def test_a_first_batch_is_read_once_and_the_commits_once_per_batch(spark, scratch, monkeypatch):
+    landing, cp = os.path.join(scratch, "hits"), os.path.join(scratch, "cp")
+    store, reads, collect = HitStore(spark, os.path.join(scratch, "store")), [], type(spark.range(1)).collect
+    monkeypatch.setattr(type(spark.range(1)), "collect", lambda frame: reads.append(frame.columns) or collect(frame))
+    _land_hits(spark, landing, 0, [])  # an empty file commits nothing
+    run_dedup(store, landing, cp)
+    assert reads == []
+    commits, arrivals = ["batch", "run", "latest", "first", "level"], ["day", "latest"]
+    for i, expected in enumerate([[commits], [commits, arrivals, commits]], 1):
+        # Made-up hits: the second file repeats the one of the first.
+        _land_hits(spark, landing, i, [_hit(j, "a@x.com", _at(10 + j), _at(10 + j, 1)) for j in range(i)])
+        found = run_dedup(store, landing, cp)
+        assert reads == expected
+        assert sorted(r["hit_id"] for r in found.collect()) == list(range(i))
+        assert store.commits()[-1]["latest"] == _at(9 + i, 1)
+        reads.clear()
+
+
 def test_hits_of_a_file_that_lands_days_late_count(spark, scratch):
     landing, cp = os.path.join(scratch, "hits"), os.path.join(scratch, "cp")
     windows, hits = (HitStore(spark, os.path.join(scratch, n)) for n in ("windows", "hits-store"))

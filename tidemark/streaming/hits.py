@@ -16,7 +16,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.warehouse import path_exists
@@ -48,7 +48,8 @@ class HitStore:
         if not path_exists(self.spark, path):
             return []
         rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
-        return rows.withColumns({"first": F.coalesce("first", "batch"), "level": F.coalesce("level", F.lit(0))}).orderBy("batch", "level").collect()
+        rows = rows.withColumns({"first": F.coalesce("first", "batch"), "level": F.coalesce("level", F.lit(0))})
+        return sorted(rows.collect(), key=lambda c: (c["batch"], c["level"]))
 
     def commits(self) -> list[Row]:
         """Committed batches in order, merged ones as one, with the latest arrival time up to each."""
@@ -70,15 +71,18 @@ class HitStore:
     def commit(self, batch: int, run: str, latest: dt.datetime) -> None:
         self._record(batch, run, latest, batch, 0)
 
-    def merge_runs(self, merge_after: int) -> None:
-        """Merge the last runs of one level if there are ``merge_after`` of them. A merge cut short leaves all as it was."""
+    def merge_runs(self, merge_after: int) -> list[Row]:
+        """Merge the last runs of one level if there are ``merge_after`` of them, and return the commits that then hold.
+
+        A merge cut short leaves all as it was.
+        """
         if merge_after < 2:
             raise ValueError(f"merge_after must be at least 2, not {merge_after}")
         while commits := self.commits():
             last = commits[-1]
             same = [c for c in commits if c["level"] == last["level"]]  # levels only fall from first to last
             if len(same) < merge_after:
-                return
+                break
             runs, run = [c["run"] for c in same], f"{last['batch']:012d}-{uuid.uuid4().hex}"
             self.write("hits", self.read("hits", HIT_SCHEMA, runs).drop("run", "day"), "received_ts", run, folders=True)
             if path_exists(self.spark, os.path.join(self.root, "counts")):
@@ -86,6 +90,7 @@ class HitStore:
                 self.write("counts", counts.agg(F.sum("hits").alias("hits"), F.sum("late").alias("late")), "window_start", run)
                 self.write("windows", self._last_emitted(runs), "window_start", run)
             self._record(last["batch"], run, last["latest"], same[0]["first"], last["level"] + 1)
+        return commits
 
     def read(self, table: str, schema: str, runs: list[str]) -> DataFrame:
         """Rows of the given runs with their ``day`` and ``run``; filters on these skip folders or files."""
@@ -132,12 +137,12 @@ def _from(counts: DataFrame, start: dt.datetime) -> DataFrame:
     return counts.where((F.col("day") >= F.lit(start.date())) & (F.col("window_start") >= _wall_clock(start)))
 
 
-def add_new_hits(store: HitStore, batch: DataFrame, days: list[dt.date], run: str) -> None:
-    """Write the hits of a batch that no earlier one had.
+def add_new_hits(store: HitStore, batch: DataFrame, days: list[dt.date], earlier: list[str], run: str) -> None:
+    """Write the hits of a batch that no earlier run had.
 
     Copies of a hit agree in all columns, so only stored hits of the same arrival days are compared.
     """
-    stored = store.read("hits", HIT_SCHEMA, [c["run"] for c in store.commits()])
+    stored = store.read("hits", HIT_SCHEMA, earlier)
     known = stored.where(F.col("day").isin(days)).select("hit_id")
     store.write("hits", batch.dropDuplicates(["hit_id"]).join(known, "hit_id", "left_anti"), "received_ts", run, folders=True)
 
@@ -161,10 +166,9 @@ def window_totals(counts: DataFrame) -> DataFrame:
     return totals.select("window_start", end, "hits", "emails", "late")
 
 
-def emit_windows(store: HitStore, run: str, before: dt.datetime | None, latest: dt.datetime) -> None:
+def emit_windows(store: HitStore, earlier: list[str], run: str, before: dt.datetime | None, latest: dt.datetime) -> None:
     """Emit the windows that this batch closed, and again those closed earlier that it added hits to."""
-    runs = [c["run"] for c in store.commits()] + [run]
-    counts = store.read("counts", COUNT_SCHEMA, runs)
+    counts = store.read("counts", COUNT_SCHEMA, [*earlier, run])
     touched = counts.where(F.col("run") == run).select("window_start", "day").distinct()
     days = F.col("day").isin([r["day"] for r in touched.select("day").distinct().collect()])
     changed = F.col("touched").isNotNull()
@@ -178,20 +182,26 @@ def emit_windows(store: HitStore, run: str, before: dt.datetime | None, latest:
 
 def _run(store: HitStore, source: str, checkpoint: str, columns: list[str], windows: bool, files_per_trigger: int, merge_after: int) -> None:
     def apply(batch: DataFrame, number: int) -> None:
-        store.merge_runs(merge_after)
-        commits = store.commits()
+        commits = store.merge_runs(merge_after)
         if commits and number <= commits[-1]["batch"]:
             return
-        arrivals = batch.groupBy(F.to_date("received_ts").alias("day")).agg(F.max("received_ts").alias("latest")).collect()
-        if not arrivals:
-            return
+        earlier, run = [c["run"] for c in commits], f"{number:012d}-{uuid.uuid4().hex}"
         before = commits[-1]["latest"] if commits else None
-        latest = max([a["latest"] for a in arrivals] + [before] * bool(commits))
-        run = f"{number:012d}-{uuid.uuid4().hex}"
-        add_new_hits(store, batch.select(columns), [a["day"] for a in arrivals], run)
+        if before is None:  # nothing to compare with, so the batch is read only once
+            seen = Observation()
+            add_new_hits(store, batch.observe(seen, F.max("received_ts").cast("string").alias("latest")), [], earlier, run)
+            if seen.get["latest"] is None:
+                return
+            latest = dt.datetime.fromisoformat(seen.get["latest"])
+        else:
+            arrivals = batch.groupBy(F.to_date("received_ts").alias("day")).agg(F.max("received_ts").alias("latest")).collect()
+            if not arrivals:
+                return
+            latest = max(before, *[a["latest"] for a in arrivals])
+            add_new_hits(store, batch, [a["day"] for a in arrivals], earlier, run)
         if windows:
             store.write("counts", window_counts(store.read("hits", HIT_SCHEMA, [run])), "window_start", run)
-            emit_windows(store, run, before, latest)
+            emit_windows(store, earlier, run, before, latest)
         store.commit(number, run, latest)
 
     hits = (
@@ -199,6 +209,7 @@ def _run(store: HitStore, source: str, checkpoint: str, columns: list[str], wind
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("recursiveFileLookup", "true")
         .parquet(source)
+        .select(columns)
     )
     query = hits.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
