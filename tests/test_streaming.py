@@ -10,7 +10,7 @@ from tidemark.contracts import STATISTICS, VISITOR
 from tidemark.plans import rollback
 from tidemark.plans.rollback import undo_visitor_file
 from tidemark.plans.warehouse import Warehouse
-from tidemark.streaming.hits import HIT_SCHEMA, HitStore, run_dedup, run_hourly_windows
+from tidemark.streaming.hits import HIT_SCHEMA, WINDOW_SCHEMA, HitStore, run_dedup, run_hourly_windows
 from tidemark.streaming.ingest import feed_row_schema, incremental_ingest
 
 # Made-up feed files for the test.
@@ -228,6 +228,22 @@ def test_a_first_batch_is_read_once_and_the_commits_once_per_batch(spark, scratc
         reads.clear()
 
 
+def test_counts_are_looked_through_once_for_windows_to_emit_again(spark, scratch, monkeypatch):
+    landing, cp = os.path.join(scratch, "hits"), os.path.join(scratch, "cp")
+    store, reads, collect = HitStore(spark, os.path.join(scratch, "store")), [], type(spark.range(1)).collect
+    # Made-up hits: the last file has one for a window closed days ago and none for its neighbour.
+    _land_hits(spark, landing, 0, [_hit(1, "a@x.com", _at(10), _at(10, 1)), _hit(2, "a@x.com", _at(11), _at(11, 1)), _hit(3, "a@x.com", _at(20), _at(20, 1))])
+    _land_hits(spark, landing, 1, [_hit(4, "a@x.com", _at(9, day=3), _at(9, 1, day=3))])
+    _land_hits(spark, landing, 2, [_hit(5, "b@x.com", _at(10, 5), _at(10, 6)), _hit(6, "b@x.com", _at(10, day=4), _at(10, day=4))])
+    monkeypatch.setattr(type(spark.range(1)), "collect", lambda frame: reads.append(frame.columns) or collect(frame))
+    got = run_hourly_windows(store, landing, cp, files_per_trigger=1)
+    assert reads.count(["window_start"]) == 2 and ["day"] not in reads  # none for the first batch
+    assert _windows(got) == {_at(10): (2, 2, 0), _at(11): (1, 1, 0), _at(20): (1, 1, 0), _at(9, day=3): (1, 1, 0), _at(10, day=4): (1, 1, 0)}
+    runs = [c["run"] for c in store.commits()]
+    emitted = [sorted(r["window_start"] for r in store.read("windows", WINDOW_SCHEMA, [run]).collect()) for run in runs]
+    assert emitted == [[_at(10), _at(11)], [_at(20)], [_at(10), _at(9, day=3)]]
+
+
 def test_hits_of_a_file_that_lands_days_late_count(spark, scratch):
     landing, cp = os.path.join(scratch, "hits"), os.path.join(scratch, "cp")
     windows, hits = (HitStore(spark, os.path.join(scratch, n)) for n in ("windows", "hits-store"))

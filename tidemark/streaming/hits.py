@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.util import short_table
 from tidemark.plans.warehouse import path_exists
 
 HIT_SCHEMA = (
@@ -122,11 +123,12 @@ class HitStore:
     def windows(self) -> DataFrame:
         """Closed windows as emitted, and those still open as they stand."""
         commits = self.commits()
-        counts = self.read("counts", COUNT_SCHEMA, [c["run"] for c in commits])
+        runs = [c["run"] for c in commits]
+        counts = self.read("counts", COUNT_SCHEMA, runs)
         if not commits:
             return window_totals(counts)
         closed_before = commits[-1]["latest"] - OPEN_FOR
-        return self.emitted_windows().unionByName(window_totals(_from(counts, closed_before)))
+        return self._last_emitted(runs).unionByName(window_totals(_from(counts, closed_before)))
 
 
 def _wall_clock(value: dt.datetime) -> Column:
@@ -169,15 +171,16 @@ def window_totals(counts: DataFrame) -> DataFrame:
 def emit_windows(store: HitStore, earlier: list[str], run: str, before: dt.datetime | None, latest: dt.datetime) -> None:
     """Emit the windows that this batch closed, and again those closed earlier that it added hits to."""
     counts = store.read("counts", COUNT_SCHEMA, [*earlier, run])
-    touched = counts.where(F.col("run") == run).select("window_start", "day").distinct()
-    days = F.col("day").isin([r["day"] for r in touched.select("day").distinct().collect()])
-    changed = F.col("touched").isNotNull()
-    if before is not None:
-        days |= F.col("day").between((before - OPEN_FOR).date(), (latest - OPEN_FOR).date())
-        changed |= F.col("window_start") >= _wall_clock(before - OPEN_FOR)
-    closed = counts.where(days & (F.col("window_start") < _wall_clock(latest - OPEN_FOR)))
-    marks = touched.select("window_start", F.lit(True).alias("touched"))
-    store.write("windows", window_totals(closed.join(marks, "window_start", "left").where(changed)), "window_start", run)
+    closed = counts.where(F.col("window_start") < _wall_clock(latest - OPEN_FOR))
+    if before is not None:  # else all counts are of this batch
+        new_from = before - OPEN_FOR
+        late = counts.where((F.col("run") == run) & (F.col("window_start") < _wall_clock(new_from))).select("window_start").distinct()
+        hours = [r["window_start"] for r in late.collect()]
+        days = F.col("day").isin({h.date() for h in hours}) | F.col("day").between(new_from.date(), (latest - OPEN_FOR).date())
+        again = short_table(store.spark, [(h, True) for h in hours], "window_start timestamp_ntz, again boolean")
+        closed = closed.where(days).join(F.broadcast(again), "window_start", "left")
+        closed = closed.where(F.col("again").isNotNull() | (F.col("window_start") >= _wall_clock(new_from)))
+    store.write("windows", window_totals(closed), "window_start", run)
 
 
 def _run(store: HitStore, source: str, checkpoint: str, columns: list[str], windows: bool, files_per_trigger: int, merge_after: int) -> None:
